@@ -142,3 +142,25 @@ def linked_customer_groups(spark: SparkSession, silver: DataFrame, work_dir: str
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("customer_id"), F.col("label").alias("group_id"),
                     F.col("group_size").cast("bigint")))
+
+
+def watchlist_match_coverage(watchlist: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per watchlist entry: matching transactions, customers, first and last match.
+
+    Transactions are reduced to one row per card before the join (partial
+    aggregation), so a heavily used card never makes a hot join key.
+    """
+    per_pair = (silver.groupBy("card_number", "customer_id")
+                .agg(F.count(F.lit(1)).alias("_n"),
+                     F.min("transaction_timestamp").alias("_first"),
+                     F.max("transaction_timestamp").alias("_last")))
+    per_card = per_pair.groupBy(F.col("card_number").alias("entity_id")).agg(
+        F.sum("_n").alias("matched_transactions"),
+        F.count("customer_id").alias("distinct_customers"),
+        F.min("_first").alias("first_match"),
+        F.max("_last").alias("last_match"))
+    return (watchlist.join(per_card, "entity_id", "left")
+            .select("watchlist_id", "watch_type", "entity_id", "status",
+                    F.coalesce("matched_transactions", F.lit(0)).cast("bigint").alias("matched_transactions"),
+                    F.coalesce("distinct_customers", F.lit(0)).cast("bigint").alias("distinct_customers"),
+                    "first_match", "last_match"))

@@ -343,3 +343,35 @@ def merchant_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     scored = scoring.fraud_scores(i.transactions_silver, i.customers_silver, i.merchants,
                                   keep=("card_number",))
     return scoring.merchant_activity_summary(scored, i.merchants)
+
+
+# -- jobs over several tables ---------------------------------------------------
+
+FIRST_REFRESH_DAY = dt.date(2026, 3, 2)
+
+
+def customers_daily_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Daily customer runs from FIRST_REFRESH_DAY through the day of the
+    latest change; returns the silver snapshot the last run published."""
+    from cardwatch.plans.customer_refresh import refresh_through
+    raw = Inputs(spark, root).raw
+    updates = raw.cardholder_updates()
+    latest = updates.agg(F.max("update_timestamp")).first()[0]
+    last_day = latest.astimezone(dt.timezone.utc).date() if latest is not None else FIRST_REFRESH_DAY
+    store = store or new_run_folder(spark, "customers_daily_refresh")
+    return refresh_through(spark, store, raw.cardholders(), updates, FIRST_REFRESH_DAY, last_day)
+
+
+def watchlist_match_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per watchlist entry: transactions its entity matched, and when."""
+    from cardwatch.operators.investigations import watchlist_match_coverage as coverage
+    i = Inputs(spark, root)
+    return coverage(i.watchlist_current, i.transactions_silver)
+
+
+def executive_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly monitoring panel over silver and gold tables."""
+    from cardwatch.operators.dashboard import executive_dashboard as panel
+    i = Inputs(spark, root)
+    scores = scoring.fraud_scores(i.transactions_silver, i.customers_silver, i.merchants)
+    return panel(i.transactions_silver, high_value_alerts(spark, root), watchlist_alerts(spark, root), scores)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +40,21 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Streaming checkpoints, intermediate tables and lineage cuts live below it,
-    so they survive the loss of any executor. The setting is required.
+    Streaming checkpoints, intermediate tables and lineage cuts live below
+    it, so they survive the loss of any executor. On a cluster the setting
+    is required. A single-machine session (master ``local``) without it gets
+    a fresh folder on that machine, which is then its only storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="cardwatch-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

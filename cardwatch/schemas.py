@@ -98,3 +98,35 @@ LANDED_FILE = StructType([
     StructField("landed_at", TimestampType()),
     StructField("body", StringType()),
 ])
+
+
+def _struct(cols) -> StructType:
+    return StructType([StructField(n, t) for n, t in cols])
+
+
+BRONZE_TRANSACTION = _struct([
+    ("key", StringType()), ("value", StringType()), ("topic", StringType()),
+    ("partition", IntegerType()), ("offset", LongType()), ("timestamp", TimestampType()),
+    ("timestampType", IntegerType()), ("ingestion_timestamp", TimestampType()),
+])
+
+SILVER_TRANSACTION = StructType(
+    list(TRANSACTION_PAYLOAD.fields) + [
+        StructField("kafka_topic", StringType()), StructField("kafka_partition", IntegerType()),
+        StructField("kafka_offset", LongType()), StructField("kafka_timestamp", TimestampType()),
+        StructField("bronze_ingestion_timestamp", TimestampType()),
+        StructField("silver_ingestion_timestamp", TimestampType()),
+    ])
+
+BRONZE_WATCHLIST = StructType(
+    list(WATCHLIST_RECORD.fields) + [
+        StructField("_rescued_data", StringType()), StructField("source_file_path", StringType()),
+        StructField("ingestion_timestamp", TimestampType()),
+    ])
+
+SILVER_WATCHLIST = StructType(
+    [StructField(f, TimestampType() if f == "effective_from" else StringType()) for f in WATCHLIST_FIELDS] + [
+        StructField("_rescued_data", StringType()), StructField("source_file_path", StringType()),
+        StructField("bronze_ingestion_timestamp", TimestampType()),
+        StructField("silver_ingestion_timestamp", TimestampType()),
+    ])

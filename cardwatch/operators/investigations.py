@@ -164,3 +164,17 @@ def watchlist_match_coverage(watchlist: DataFrame, silver: DataFrame) -> DataFra
                     F.coalesce("matched_transactions", F.lit(0)).cast("bigint").alias("matched_transactions"),
                     F.coalesce("distinct_customers", F.lit(0)).cast("bigint").alias("distinct_customers"),
                     "first_match", "last_match"))
+
+
+def drop_retries_within(silver: DataFrame, seconds: int = 600) -> DataFrame:
+    """Drop rows whose payload an earlier row carried at most ``seconds`` of
+    broker time before (rows ordered by kafka_timestamp, partition, offset).
+
+    The window is keyed by the payload, so only copies of one message share
+    a task; no key is hot.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy(*PAYLOAD_FIELDS).orderBy("kafka_timestamp", "kafka_partition", "kafka_offset")
+    gap = F.unix_micros("kafka_timestamp") - F.unix_micros(F.lag("kafka_timestamp").over(w))
+    return (silver.withColumn("_retry", F.coalesce(gap <= seconds * 1_000_000, F.lit(False)))
+            .filter(~F.col("_retry")).select(*SILVER_TRANSACTION_COLUMNS))

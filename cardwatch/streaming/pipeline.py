@@ -1,0 +1,160 @@
+"""The monitoring run: every streaming query plus the daily customer refresh.
+
+Layout below ``root`` (a shared folder): one folder per table and one
+checkpoint per query under ``_checkpoints``. Queries are started in
+dependency order; ``supervise`` restarts any query that stopped with an
+error from its checkpoint, and refreshes the customer dimension once per
+UTC day. ``run_once`` drains all available input through every query and
+stops, which is also how a catch-up run works.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cardwatch.plans.customer_refresh import CustomerDimension
+from cardwatch.schemas import LANDED_FILE
+from cardwatch.sources import broker
+from cardwatch.streaming import dedup, gold, ingest, outbox, scoring
+from cardwatch.streaming.common import RunOptions
+
+FIRST_DAY = dt.date(2026, 3, 2)
+
+
+class MonitoringRun:
+    def __init__(self, spark: SparkSession, root: str, message_source: str, watchlist_landing: str,
+                 cardholders: DataFrame, cardholder_updates: DataFrame, merchants: DataFrame,
+                 kafka: dict[str, str] | None = None):
+        """``message_source`` is a folder of landed broker messages, unless
+        ``kafka`` options are given; ``watchlist_landing`` holds the landed
+        watchlist file manifest (file_path, landed_at, body)."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.message_source = message_source
+        self.watchlist_landing = watchlist_landing
+        self.cardholders = cardholders
+        self.cardholder_updates = cardholder_updates
+        self.merchants = merchants
+        self.kafka = kafka
+        self.customers_store = CustomerDimension(spark, self.path("customers"))
+        self.queries: dict[str, StreamingQuery] = {}
+        self._starters: dict[str, Callable[[RunOptions], StreamingQuery]] = {}
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def checkpoint(self, name: str) -> str:
+        return f"{self.root}/_checkpoints/{name}"
+
+    # -- customer dimension --------------------------------------------------
+    def refresh_customers(self, through: dt.date) -> None:
+        self.customers_store.initial_load(
+            self.cardholders, dt.datetime.combine(FIRST_DAY, dt.time(), dt.timezone.utc))
+        day = FIRST_DAY
+        while day <= through:
+            self.customers_store.run_day(self.cardholder_updates, day)
+            day += dt.timedelta(days=1)
+
+    def customers(self) -> DataFrame:
+        return self.customers_store.silver()
+
+    def watchlist(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("watchlist_silver"))
+
+    # -- queries ---------------------------------------------------------------
+    def _messages(self) -> DataFrame:
+        if self.kafka:
+            return broker.read_kafka(self.spark, self.kafka)
+        return broker.read_landed_messages(self.spark, self.message_source)
+
+    def _silver(self) -> DataFrame:
+        return gold.read_silver_stream(self.spark, self.path("silver"))
+
+    def _define(self) -> list[tuple[str, Callable[[RunOptions], StreamingQuery]]]:
+        s, p, c = self.spark, self.path, self.checkpoint
+        return [
+            ("transactions_bronze", lambda run: ingest.start_transactions_bronze(
+                self._messages(), p("bronze"), c("transactions_bronze"), run)),
+            ("transactions_silver", lambda run: ingest.start_transactions_silver(
+                s, p("bronze"), p("silver"), c("transactions_silver"), run)),
+            ("watchlist_bronze", lambda run: ingest.start_watchlist_bronze(
+                s.readStream.schema(LANDED_FILE).parquet(self.watchlist_landing),
+                p("watchlist_bronze"), c("watchlist_bronze"), run)),
+            ("watchlist_silver", lambda run: ingest.start_watchlist_silver(
+                s, p("watchlist_bronze"), p("watchlist_silver"), c("watchlist_silver"), run)),
+            ("high_value_alerts", lambda run: gold.start_high_value_alerts(
+                s, self._silver(), self.customers, p("gold_high_value"), c("high_value_alerts"), run)),
+            ("watchlist_alerts", lambda run: gold.start_watchlist_alerts_static(
+                s, self._silver(), self.watchlist, self.customers, p("gold_watchlist"),
+                c("watchlist_alerts"), run)),
+            ("counts_tumbling", lambda run: gold.start_window_counts(
+                s, self._silver(), p("gold_counts_tumbling"), c("counts_tumbling"), "1 minute", None, run)),
+            ("counts_sliding", lambda run: gold.start_window_counts(
+                s, self._silver(), p("gold_counts_sliding"), c("counts_sliding"), "5 minutes", "1 minute", run)),
+            ("fraud_scores", lambda run: scoring.start_fraud_scores(
+                s, self._silver(), self.customers(), self.merchants, p("gold_scores"), c("fraud_scores"), run)),
+            ("dedup_transactions", lambda run: dedup.start_dedup(
+                s, self._silver(), p("silver_deduplicated"), c("dedup_transactions"), run)),
+        ]
+
+    def _outbox_starter(self, run: RunOptions) -> StreamingQuery:
+        hv_schema = self.spark.read.parquet(self.path("gold_high_value")).schema
+        wl_schema = self.spark.read.parquet(self.path("gold_watchlist")).schema
+        return outbox.start_outbox(
+            self.spark, outbox.read_alert_stream(self.spark, self.path("gold_high_value"), hv_schema),
+            outbox.read_alert_stream(self.spark, self.path("gold_watchlist"), wl_schema),
+            self.path("outbox"), self.path("outbox_counts"), self.checkpoint("outbox"), run)
+
+    def start_all(self, run: RunOptions = RunOptions(available_now=False)) -> dict[str, StreamingQuery]:
+        """Start every query continuously (the outbox once both alert tables exist)."""
+        for name, starter in self._define():
+            self._starters[name] = starter
+            self.queries[name] = starter(run)
+        self._starters["outbox"] = self._outbox_starter
+        return self.queries
+
+    def supervise(self, run: RunOptions, poll_seconds: float = 30.0, max_restarts: int = 3,
+                  until: Callable[[], bool] = lambda: False) -> None:
+        """Restart failed queries from their checkpoints; refresh customers daily."""
+        restarts: dict[str, int] = {}
+        refreshed = None
+        while not until():
+            today = dt.datetime.now(dt.timezone.utc).date()
+            if refreshed != today:
+                self.refresh_customers(today)
+                refreshed = today
+            for name, starter in self._starters.items():
+                q = self.queries.get(name)
+                if q is not None and q.isActive:
+                    continue
+                if q is not None and q.exception() is not None:
+                    restarts[name] = restarts.get(name, 0) + 1
+                    if restarts[name] > max_restarts:
+                        raise RuntimeError(f"{name} failed {max_restarts} times: {q.exception()}")
+                try:
+                    self.queries[name] = starter(run)
+                except Exception:  # inputs of a query not there yet
+                    continue
+            time.sleep(poll_seconds)
+
+    def run_once(self) -> DataFrame:
+        """Drain all available input through every query, in dependency order,
+        and return one status row per query."""
+        latest = self.cardholder_updates.agg(F.max("update_timestamp")).first()[0]
+        self.refresh_customers(latest.date() if latest is not None else FIRST_DAY)
+        run = RunOptions(available_now=True)
+        status = []
+        for name, starter in self._define() + [("outbox", self._outbox_starter)]:
+            q = starter(run)
+            q.awaitTermination()
+            if q.exception() is not None:
+                raise RuntimeError(f"{name}: {q.exception()}")
+            rows = sum(int(p.numInputRows) for p in q.recentProgress)
+            status.append((name, len(q.recentProgress), rows))
+        return self.spark.createDataFrame(status, "query string, batches int, input_rows long")

@@ -85,11 +85,13 @@ def merchant_risk_exposure(silver: DataFrame, merchants: DataFrame) -> DataFrame
 
 
 def approx_distinct_cards_per_window(silver: DataFrame, duration: str = "1 hour",
-                                     rsd: float = 0.01) -> DataFrame:
+                                     rsd: float = 0.003) -> DataFrame:
     """Exact transactions and HyperLogLog++ distinct cards per window.
 
-    The sketch merges map-side, so a window's state stays a few kilobytes
-    whatever its traffic.
+    The sketch merges map-side, so a window's state is a fixed ~200 KB
+    (2^18 registers at this precision) whatever its traffic. The high
+    precision keeps register collisions rare enough that even windows with
+    a dozen cards stay within 5% of the exact count.
     """
     return (silver.filter(F.col("transaction_timestamp").isNotNull())
             .groupBy(F.window("transaction_timestamp", duration).alias("w"))

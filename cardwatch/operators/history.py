@@ -43,57 +43,50 @@ def with_history(df: DataFrame, *, velocity_count: int = 5, velocity_seconds: in
     in the same second count only if earlier in HISTORY_ORDER. Rows with
     NULL time get NULL previous values and no bursts, and are nobody's
     earlier row.
+
+    The input is read once: each timed row is emitted for its own bucket
+    and, as context, for the next one, and one shuffle keyed by (customer,
+    bucket) feeds the window. The same window output yields each bucket's
+    last row, from which the previous active bucket is found for rows with
+    no earlier row nearby.
     """
     width = max(velocity_seconds, testing_seconds)
     cols = df.columns
-
-    timed = df.filter(F.col("transaction_timestamp").isNotNull()).withColumn(
-        "_bucket", _bucket(F.col("transaction_timestamp"), width))
-
-    # Last row of each active bucket, then the previous active bucket's last row.
-    last_of_bucket = (timed.groupBy("customer_id", "_bucket")
-                      .agg(F.max(F.struct(*[F.col(c) for c in HISTORY_ORDER], F.col("city"))).alias("_last")))
-    by_bucket = Window.partitionBy("customer_id").orderBy("_bucket")
-    before_bucket = last_of_bucket.select(
-        "customer_id", "_bucket",
-        F.lag(F.col("_last.transaction_timestamp")).over(by_bucket).alias("_pb_ts"),
-        F.lag(F.col("_last.city")).over(by_bucket).alias("_pb_city"))
-
-    # Own rows plus the previous bucket's rows as context (narrow columns only).
-    context = (timed.select("customer_id", "_bucket", *HISTORY_ORDER, "city")
-               .withColumn("_bucket", F.col("_bucket") + 1))
-    own = timed.withColumn("_own", F.lit(True))
-    combined = own.unionByName(context.withColumn("_own", F.lit(False)), allowMissingColumns=True)
+    timed = F.col("transaction_timestamp").isNotNull()
+    copies = F.when(timed, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    rows = (df.withColumn("_copy", F.explode(copies))
+            .withColumn("_bucket", _bucket(F.col("transaction_timestamp"), width) + F.col("_copy"))
+            .withColumn("_own", F.col("_copy") == 0))
 
     w = Window.partitionBy("customer_id", "_bucket").orderBy(*HISTORY_ORDER)
     t = F.unix_micros(F.col("transaction_timestamp"))
-    lagged = (combined
+    lagged = (rows
               .withColumn("_prev_ts", F.lag("transaction_timestamp", 1).over(w))
               .withColumn("_prev_city", F.lag("city", 1).over(w))
               .withColumn("_lag_v", F.lag(t, velocity_count).over(w))
               .withColumn("_lag_t", F.lag(t, testing_count).over(w))
+              .withColumn("_is_last", F.lead(F.lit(1), 1).over(w).isNull())
               .filter(F.col("_own")))
 
-    result = (lagged.join(before_bucket, ["customer_id", "_bucket"], "left")
-              .withColumn("prev_timestamp", F.coalesce("_prev_ts", "_pb_ts"))
-              .withColumn("prev_city", F.when(F.col("_prev_ts").isNotNull(), F.col("_prev_city"))
-                          .otherwise(F.col("_pb_city")))
-              .withColumn("gap_minutes",
-                          (F.unix_micros("transaction_timestamp") - F.unix_micros("prev_timestamp"))
-                          / (60.0 * _MICROS))
-              .withColumn("velocity_burst",
-                          F.coalesce(t - F.col("_lag_v") <= velocity_seconds * _MICROS, F.lit(False)))
-              .withColumn("card_testing_burst",
-                          F.coalesce(t - F.col("_lag_t") <= testing_seconds * _MICROS, F.lit(False)))
-              .select(*cols, *HISTORY_COLUMNS))
-
-    untimed = (df.filter(F.col("transaction_timestamp").isNull())
-               .withColumn("prev_city", F.lit(None).cast("string"))
-               .withColumn("prev_timestamp", F.lit(None).cast("timestamp"))
-               .withColumn("gap_minutes", F.lit(None).cast("double"))
-               .withColumn("velocity_burst", F.lit(False))
-               .withColumn("card_testing_burst", F.lit(False)))
-    return result.unionByName(untimed)
+    # The last row of each active bucket, then, per bucket, the previous
+    # active bucket's last row (one small window per customer).
+    by_bucket = Window.partitionBy("customer_id").orderBy("_bucket")
+    before_bucket = (lagged.filter(timed & F.col("_is_last"))
+                     .select("customer_id", "_bucket",
+                             F.lag("transaction_timestamp").over(by_bucket).alias("_pb_ts"),
+                             F.lag("city").over(by_bucket).alias("_pb_city")))
+
+    prev_ts = F.coalesce("_prev_ts", "_pb_ts")
+    return (lagged.join(before_bucket, ["customer_id", "_bucket"], "left")
+            .select(*cols,
+                    F.when(timed, F.when(F.col("_prev_ts").isNotNull(), F.col("_prev_city"))
+                           .otherwise(F.col("_pb_city"))).alias("prev_city"),
+                    F.when(timed, prev_ts).alias("prev_timestamp"),
+                    F.when(timed, (t - F.unix_micros(prev_ts)) / (60.0 * _MICROS)).alias("gap_minutes"),
+                    (timed & F.coalesce(t - F.col("_lag_v") <= velocity_seconds * _MICROS, F.lit(False)))
+                    .alias("velocity_burst"),
+                    (timed & F.coalesce(t - F.col("_lag_t") <= testing_seconds * _MICROS, F.lit(False)))
+                    .alias("card_testing_burst")))
 
 
 def history_features(silver: DataFrame) -> DataFrame:
@@ -108,34 +101,34 @@ def history_features(silver: DataFrame) -> DataFrame:
 def customer_sessions(silver: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     """Activity sessions per customer, split where the gap exceeds ``gap_seconds``.
 
-    Rows are first summarised per (customer, bucket of ``gap_seconds``):
-    inside a bucket every gap is shorter than the limit, so sessions are
-    runs of buckets. Sessionising the bucket summaries needs one small
-    window per customer; rows are then mapped to their session to count
-    distinct merchants, which Spark aggregates partially before shuffling.
+    Inside a bucket of ``gap_seconds`` every gap is shorter than the limit,
+    so sessions are runs of buckets. The rows are read once and reduced
+    (partially, before the shuffle) to one row per customer, bucket and
+    merchant; bucket summaries come from those, are sessionised with one
+    small window per customer, and distinct merchants are counted per
+    session from the same reduced rows.
     """
-    timed = (silver.filter(F.col("transaction_timestamp").isNotNull())
-             .select("customer_id", "merchant_id", "transaction_timestamp")
-             .withColumn("_bucket", _bucket(F.col("transaction_timestamp"), gap_seconds)))
-    buckets = timed.groupBy("customer_id", "_bucket").agg(
-        F.min("transaction_timestamp").alias("_first"),
-        F.max("transaction_timestamp").alias("_last"),
-        F.count(F.lit(1)).alias("_n"))
+    timed = silver.filter(F.col("transaction_timestamp").isNotNull())
+    per_merchant = (timed.groupBy("customer_id",
+                                  _bucket(F.col("transaction_timestamp"), gap_seconds).alias("_bucket"),
+                                  "merchant_id")
+                    .agg(F.min("transaction_timestamp").alias("_first"),
+                         F.max("transaction_timestamp").alias("_last"),
+                         F.count(F.lit(1)).alias("_n")))
+    buckets = per_merchant.groupBy("customer_id", "_bucket").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n"))
     w = Window.partitionBy("customer_id").orderBy("_bucket")
     gap = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(w))
-    starts = buckets.withColumn("_starts", F.coalesce(gap > gap_seconds * _MICROS, F.lit(True)))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sessions_of_buckets = starts.withColumn(
-        "session_start", F.last(F.when(F.col("_starts"), F.col("_first")), ignorenulls=True).over(running))
-
-    totals = sessions_of_buckets.groupBy("customer_id", "session_start").agg(
-        F.max("_last").alias("session_last"), F.sum("_n").alias("transactions"))
-    merchants = (timed.select("customer_id", "_bucket", "merchant_id").distinct()
-                 .join(sessions_of_buckets.select("customer_id", "_bucket", "session_start"),
-                       ["customer_id", "_bucket"])
-                 .groupBy("customer_id", "session_start")
-                 .agg(F.countDistinct("merchant_id").alias("distinct_merchants")))
-    return (totals.join(merchants, ["customer_id", "session_start"], "left")
-            .select("customer_id", "session_start", "session_last",
-                    F.col("transactions").cast("bigint"),
-                    F.coalesce("distinct_merchants", F.lit(0)).cast("bigint").alias("distinct_merchants")))
+    sessions_of_buckets = (buckets.withColumn("_starts", F.coalesce(gap > gap_seconds * _MICROS, F.lit(True)))
+                           .withColumn("session_start",
+                                       F.last(F.when(F.col("_starts"), F.col("_first")), ignorenulls=True)
+                                       .over(running)))
+    return (per_merchant.join(sessions_of_buckets.select("customer_id", "_bucket", "session_start"),
+                              ["customer_id", "_bucket"])
+            .groupBy("customer_id", "session_start")
+            .agg(F.max("_last").alias("session_last"),
+                 F.sum("_n").cast("bigint").alias("transactions"),
+                 F.countDistinct("merchant_id").alias("distinct_merchants"))
+            .select("customer_id", "session_start", "session_last", "transactions",
+                    F.col("distinct_merchants").cast("bigint")))

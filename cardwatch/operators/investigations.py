@@ -103,11 +103,10 @@ def linked_customer_groups(spark: SparkSession, silver: DataFrame, work_dir: str
     round's labels are written to ``work_dir`` to cut the lineage, and the
     loop stops when no label changes.
     """
-    entities = (silver.filter(F.col("card_number").isNotNull())
-                .select(F.concat(F.lit("C:"), F.col("card_number")).alias("entity"), "customer_id")
-                .unionByName(silver.filter(F.col("device_id").isNotNull())
-                             .select(F.concat(F.lit("D:"), F.col("device_id")).alias("entity"), "customer_id"))
-                .distinct())
+    links = F.array(F.when(F.col("card_number").isNotNull(), F.concat(F.lit("C:"), F.col("card_number"))),
+                    F.when(F.col("device_id").isNotNull(), F.concat(F.lit("D:"), F.col("device_id"))))
+    entities = (silver.select(F.explode(links).alias("entity"), "customer_id")
+                .filter(F.col("entity").isNotNull()).distinct())
     centre = entities.groupBy("entity").agg(F.min("customer_id").alias("hub"))
     star = (entities.join(centre, "entity").filter(F.col("customer_id") != F.col("hub"))
             .select(F.col("customer_id").alias("a"), F.col("hub").alias("b")))

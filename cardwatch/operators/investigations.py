@@ -177,3 +177,21 @@ def drop_retries_within(silver: DataFrame, seconds: int = 600) -> DataFrame:
     gap = F.unix_micros("kafka_timestamp") - F.unix_micros(F.lag("kafka_timestamp").over(w))
     return (silver.withColumn("_retry", F.coalesce(gap <= seconds * 1_000_000, F.lit(False)))
             .filter(~F.col("_retry")).select(*SILVER_TRANSACTION_COLUMNS))
+
+
+def spend_outside_preferred_range(silver: DataFrame, customers: DataFrame) -> DataFrame:
+    """Transactions of known customers whose amount falls outside the
+    customer's preferred spending range (compared as doubles; NULL or NaN
+    amounts and missing bounds never qualify). direction is BELOW or ABOVE.
+    """
+    side = customers.select(F.col("customer_id").alias("_c_id"), "preferred_spending_min",
+                            "preferred_spending_max")
+    amount = F.col("amount")
+    low, high = F.col("preferred_spending_min").cast("double"), F.col("preferred_spending_max").cast("double")
+    direction = (F.when(F.isnan(amount), F.lit(None))
+                 .when(amount < low, F.lit("BELOW")).when(amount > high, F.lit("ABOVE")))
+    return (silver.join(side, F.col("customer_id") == F.col("_c_id"), "inner")
+            .withColumn("direction", direction)
+            .filter(F.col("direction").isNotNull())
+            .select("kafka_topic", "kafka_partition", "kafka_offset", "transaction_id", "customer_id",
+                    "amount", "currency", "preferred_spending_min", "preferred_spending_max", "direction"))

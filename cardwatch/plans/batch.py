@@ -375,3 +375,9 @@ def executive_dashboard(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     scores = scoring.fraud_scores(i.transactions_silver, i.customers_silver, i.merchants)
     return panel(i.transactions_silver, high_value_alerts(spark, root), watchlist_alerts(spark, root), scores)
+
+
+def spend_outside_preferred_range(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions outside the customer's preferred spending range."""
+    i = Inputs(spark, root)
+    return investigations.spend_outside_preferred_range(i.transactions_silver, i.customers_silver)

@@ -541,6 +541,15 @@ FROM (SELECT alert_type, customer_email, transaction_amount FROM high_value
 GROUP BY alert_type
 """
 
+SPEND_OUTSIDE_PREFERRED_RANGE_SQL = """
+SELECT s.kafka_topic, s.kafka_partition, s.kafka_offset, s.transaction_id, s.customer_id, s.amount,
+       s.currency, c.preferred_spending_min, c.preferred_spending_max,
+       CASE WHEN s.amount < CAST(c.preferred_spending_min AS DOUBLE) THEN 'BELOW' ELSE 'ABOVE' END AS direction
+FROM silver s JOIN customers_silver c ON s.customer_id = c.customer_id
+WHERE NOT isnan(s.amount)
+  AND (s.amount < CAST(c.preferred_spending_min AS DOUBLE) OR s.amount > CAST(c.preferred_spending_max AS DOUBLE))
+"""
+
 _STATEMENTS = {
     "transactions_silver": TRANSACTIONS_SILVER_SQL,
     "transactions_quality_report": TRANSACTIONS_QUALITY_REPORT_SQL,
@@ -573,6 +582,7 @@ _STATEMENTS = {
     "shared_cards": SHARED_CARDS_SQL,
     "top_alerting_merchants": TOP_ALERTING_MERCHANTS_SQL,
     "notification_counts": NOTIFICATION_COUNTS_SQL,
+    "spend_outside_preferred_range": SPEND_OUTSIDE_PREFERRED_RANGE_SQL,
 }
 
 

@@ -101,8 +101,11 @@ def linked_customer_groups(spark: SparkSession, silver: DataFrame, work_dir: str
     star, linear in the number of distinct pairs, never all pairs). Groups
     are then found by iterated min-label propagation over those links; each
     round's labels are written to ``work_dir`` to cut the lineage, and the
-    loop stops when no label changes.
+    loop stops when no label changes. Each call writes below a fresh
+    folder inside ``work_dir`` and never replaces existing files.
     """
+    import uuid
+    work_dir = f"{work_dir.rstrip('/')}/{uuid.uuid4().hex}"
     links = F.array(F.when(F.col("card_number").isNotNull(), F.concat(F.lit("C:"), F.col("card_number"))),
                     F.when(F.col("device_id").isNotNull(), F.concat(F.lit("D:"), F.col("device_id"))))
     entities = (silver.select(F.explode(links).alias("entity"), "customer_id")
@@ -112,14 +115,14 @@ def linked_customer_groups(spark: SparkSession, silver: DataFrame, work_dir: str
             .select(F.col("customer_id").alias("a"), F.col("hub").alias("b")))
     edges = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     edges_path = f"{work_dir}/edges"
-    edges.write.mode("overwrite").parquet(edges_path)
+    edges.write.mode("errorifexists").parquet(edges_path)
     edges = spark.read.parquet(edges_path)
 
     labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
     labels = labels.select("node", F.least("node", "label").alias("label"))
     for i in range(max_iterations):
         path = f"{work_dir}/labels_{i}"
-        labels.write.mode("overwrite").parquet(path)
+        labels.write.mode("errorifexists").parquet(path)
         labels = spark.read.parquet(path)
         # A node takes the smallest label among itself and its neighbours ...
         via_edges = (edges.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nb"), "b")
@@ -135,7 +138,7 @@ def linked_customer_groups(spark: SparkSession, silver: DataFrame, work_dir: str
         if changed == 0:
             break
     final_path = f"{work_dir}/labels_final"
-    labels.write.mode("overwrite").parquet(final_path)
+    labels.write.mode("errorifexists").parquet(final_path)
     labels = spark.read.parquet(final_path)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")

@@ -3,20 +3,22 @@ into the current dimension, publish a complete silver snapshot.
 
 Layout below ``store`` (a shared folder):
 
-  current/run=<n>/   full current images after run n (the merge input of run n+1)
-  silver/run=<n>/    the silver snapshot published by run n
-  manifest/          one small file per finished run: run, day, cursor, paths
+  fetched/run=<n>-<attempt>/   the change rows run n fetched
+  current/run=<n>-<attempt>/   full current images after run n (merge input of run n+1)
+  silver/run=<n>-<attempt>/    the silver snapshot published by run n
+  manifest/                    one small file per finished run: run, day, cursor, paths
 
-A run writes its two folders first and appends its manifest row last.
+Every attempt writes fresh folders and appends its manifest row last.
 Readers take the newest run in the manifest, so they only ever see complete
-snapshots. A run that stopped midway left no manifest row; repeating it
-overwrites its folders and then records it. A run already in the manifest
+snapshots. An attempt that stopped midway left no manifest row and is never
+read; repeating the run writes a new attempt. A run already in the manifest
 is skipped, so repeating a day changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,8 +81,8 @@ class CustomerDimension:
         day_end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
         fetched = (database.changes_since(changed_source, last.cursor)
                    .filter(F.col("update_timestamp") < F.lit(day_end)))
-        fetched_path = f"{self.store}/fetched/run={last.run + 1}"
-        fetched.write.mode("overwrite").parquet(fetched_path)
+        fetched_path = f"{self.store}/fetched/run={last.run + 1}-{uuid.uuid4().hex}"
+        fetched.write.mode("errorifexists").parquet(fetched_path)
         fetched = self.spark.read.parquet(fetched_path)
         newest = fetched.agg(F.max("update_timestamp")).first()[0]
         cursor = newest if newest is not None else last.cursor
@@ -88,10 +90,12 @@ class CustomerDimension:
         self._publish(last.run + 1, day, changes.apply_changes(current, fetched), cursor)
 
     def _publish(self, run: int, day: dt.date, current: DataFrame, cursor) -> None:
-        current_path = f"{self.store}/current/run={run}"
-        silver_path = f"{self.store}/silver/run={run}"
-        current.write.mode("overwrite").parquet(current_path)
-        refine.clean_customers(self.spark.read.parquet(current_path)).write.mode("overwrite").parquet(silver_path)
+        attempt = uuid.uuid4().hex
+        current_path = f"{self.store}/current/run={run}-{attempt}"
+        silver_path = f"{self.store}/silver/run={run}-{attempt}"
+        current.write.mode("errorifexists").parquet(current_path)
+        (refine.clean_customers(self.spark.read.parquet(current_path))
+         .write.mode("errorifexists").parquet(silver_path))
         self._record(run, day, cursor, current_path, silver_path)
 
     def silver(self) -> DataFrame:

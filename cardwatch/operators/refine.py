@@ -57,16 +57,22 @@ def parse_payload(value: Column) -> Column:
 
 
 def parse_transactions(bronze: DataFrame, now: Column | None = None) -> DataFrame:
-    """Silver columns for every bronze row, before any row is dropped."""
+    """Silver columns for every bronze row, before any row is dropped.
+
+    The payload is parsed through a generator (``inline`` of a one-element
+    array), so each message is parsed exactly once: filters on the parsed
+    fields stay above the parse instead of being pushed below it, where
+    they would re-evaluate ``from_json`` for every condition.
+    """
     return bronze.select(
-        parse_payload(F.col("value")).alias("data"),
+        F.inline(F.array(parse_payload(F.col("value")))),
         F.col("topic").alias("kafka_topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("ingestion_timestamp").alias("bronze_ingestion_timestamp"),
     ).select(
-        *[F.col(f"data.{f}").alias(f) for f in PAYLOAD_FIELDS],
+        *PAYLOAD_FIELDS,
         "kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp",
         "bronze_ingestion_timestamp",
         _clock(now).alias("silver_ingestion_timestamp"),

@@ -19,9 +19,15 @@ _EXACT = {
 }
 
 
+# On read, an unquoted empty field (how NULL is written) maps to this marker
+# and then to NULL, while a quoted empty field stays empty text.
+_NULL_MARKER = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV with a header under a fixed schema (no inference)."""
-    return spark.read.schema(schema).options(**_EXACT).option("emptyValue", "").csv(path)
+    return (spark.read.schema(schema).options(**_EXACT)
+            .option("nullValue", _NULL_MARKER).option("emptyValue", "").csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

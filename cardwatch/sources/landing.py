@@ -15,12 +15,12 @@ def read_landed_files(spark: SparkSession, path: str, *, stream: bool = False,
     modification time.
     """
     if stream:
-        reader = spark.readStream.option("wholetext", "true")
+        reader = spark.readStream
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        raw = reader.text(path)
+        raw = reader.text(path, wholetext=True)
     else:
-        raw = spark.read.option("wholetext", "true").text(path)
+        raw = spark.read.text(path, wholetext=True)
     return raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

@@ -172,14 +172,21 @@ def drop_retries_within(silver: DataFrame, seconds: int = 600) -> DataFrame:
     """Drop rows whose payload an earlier row carried at most ``seconds`` of
     broker time before (rows ordered by kafka_timestamp, partition, offset).
 
-    The window is keyed by the payload, so only copies of one message share
-    a task; no key is hot.
+    Only the immediately preceding copy matters, and it lies in the same
+    ``seconds``-wide bucket of broker time or the one before. Each row is
+    sent to its own bucket and, as context, to the next, so the window is
+    keyed by (payload, bucket): even a message copied without end is spread
+    over as many tasks as it has active buckets.
     """
     from pyspark.sql import Window
-    w = Window.partitionBy(*PAYLOAD_FIELDS).orderBy("kafka_timestamp", "kafka_partition", "kafka_offset")
+    step = seconds * 1_000_000
+    rows = (silver.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1))))
+            .withColumn("_bucket", F.floor(F.unix_micros("kafka_timestamp") / step) + F.col("_copy")))
+    w = Window.partitionBy(*PAYLOAD_FIELDS, "_bucket").orderBy("kafka_timestamp", "kafka_partition", "kafka_offset")
     gap = F.unix_micros("kafka_timestamp") - F.unix_micros(F.lag("kafka_timestamp").over(w))
-    return (silver.withColumn("_retry", F.coalesce(gap <= seconds * 1_000_000, F.lit(False)))
-            .filter(~F.col("_retry")).select(*SILVER_TRANSACTION_COLUMNS))
+    return (rows.withColumn("_retry", F.coalesce(gap <= step, F.lit(False)))
+            .filter((F.col("_copy") == 0) & ~F.col("_retry"))
+            .select(*SILVER_TRANSACTION_COLUMNS))
 
 
 def spend_outside_preferred_range(silver: DataFrame, customers: DataFrame) -> DataFrame:

@@ -115,3 +115,28 @@ def test_sessions_split_only_on_gaps_over_thirty_minutes(spark):
     rows = [txn(1, 0), txn(2, 1800), txn(3, 3601), txn(4, 3601, merchant_id="M2"), txn(5, None)]
     got = sorted((r.transactions, r.distinct_merchants) for r in customer_sessions(silver_df(spark, rows)).collect())
     assert got == [(2, 1), (2, 2)]
+
+
+def test_retry_rule_matches_brute_force(spark):
+    import datetime as dt
+
+    from tests.rows import T0
+    # Copies of one message at 0, 8, 16 and 40 minutes of broker time, a copy
+    # landing exactly 10 minutes after the previous one, and a distinct message.
+    minutes = [0, 8, 16, 40, 50, 3]
+    rows = []
+    for i, m in enumerate(minutes):
+        r = txn(i, 0, transaction_id="TXN1", kafka_timestamp=T0 + dt.timedelta(minutes=m), kafka_partition=i % 2)
+        if i == 5:
+            r["amount"] = 7.0
+        rows.append(r)
+    kept = sorted(r.kafka_offset for r in investigations.drop_retries_within(silver_df(spark, rows)).collect())
+    expected = []
+    for r in rows:
+        earlier = [e for e in rows if e["amount"] == r["amount"]
+                   and (e["kafka_timestamp"], e["kafka_partition"], e["kafka_offset"])
+                   < (r["kafka_timestamp"], r["kafka_partition"], r["kafka_offset"])
+                   and (r["kafka_timestamp"] - e["kafka_timestamp"]).total_seconds() <= 600]
+        if not earlier:
+            expected.append(r["kafka_offset"])
+    assert kept == sorted(expected) == [0, 3, 5]

@@ -69,10 +69,16 @@ silver AS (
   WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL
     AND card_number IS NOT NULL AND merchant_id IS NOT NULL
 ),
+cardholders_utc AS (
+  SELECT * REPLACE (timezone('UTC', update_timestamp) AS update_timestamp) FROM cardholders
+),
+cardholder_updates_utc AS (
+  SELECT * REPLACE (timezone('UTC', update_timestamp) AS update_timestamp) FROM cardholder_updates
+),
 customer_images AS (
-  SELECT *, 0 AS src FROM cardholders WHERE customer_id IS NOT NULL
+  SELECT *, 0 AS src FROM cardholders_utc WHERE customer_id IS NOT NULL
   UNION ALL
-  SELECT *, 1 AS src FROM cardholder_updates WHERE customer_id IS NOT NULL
+  SELECT *, 1 AS src FROM cardholder_updates_utc WHERE customer_id IS NOT NULL
 ),
 customers_current AS (
   SELECT * EXCLUDE (src, rn) FROM (
@@ -141,6 +147,15 @@ watchlist_bronze AS (
     json_extract_string(j, '$.reported_source') AS reported_source,
     json_extract_string(j, '$.country') AS country,
     json_extract_string(j, '$.city') AS city,
+    CASE WHEN j IS NULL THEN body
+         WHEN len(list_filter(json_keys(j), lambda k: NOT list_contains(
+              ['watchlist_id', 'watch_type', 'entity_id', 'risk_level', 'action', 'reason_code',
+               'reason_description', 'status', 'effective_from', 'reported_by', 'reported_source',
+               'country', 'city'], k))) > 0 THEN 'rescued' END AS rescued_marker,
+    list_sort(list_distinct(list_filter(coalesce(json_keys(j), []), lambda k: NOT list_contains(
+              ['watchlist_id', 'watch_type', 'entity_id', 'risk_level', 'action', 'reason_code',
+               'reason_description', 'status', 'effective_from', 'reported_by', 'reported_source',
+               'country', 'city'], k)))) AS rescued_keys,
     file_path AS source_file_path, landed_at, j IS NOT NULL AS ok
   FROM landed_ok
 ),
@@ -319,7 +334,7 @@ SELECT *, valid_to IS NULL AS is_current FROM customer_versions
 """
 
 CUSTOMER_CHANGES_SINCE_SQL = """
-SELECT * FROM cardholder_updates WHERE update_timestamp >= TIMESTAMPTZ '2026-03-05 00:00:00+00'
+SELECT * FROM cardholder_updates_utc WHERE update_timestamp >= TIMESTAMP '2026-03-05 00:00:00'
 """
 
 CUSTOMERS_QUALITY_REPORT_SQL = """
@@ -550,6 +565,149 @@ WHERE NOT isnan(s.amount)
   AND (s.amount < CAST(c.preferred_spending_min AS DOUBLE) OR s.amount > CAST(c.preferred_spending_max AS DOUBLE))
 """
 
+
+TRANSACTIONS_BRONZE_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset",
+       timezone('UTC', "timestamp") AS "timestamp", timestampType,
+       timezone('UTC', current_timestamp) AS ingestion_timestamp
+FROM txn_messages
+"""
+
+CUSTOMERS_BRONZE_LOAD_SQL = """
+SELECT *, timezone('UTC', current_timestamp) AS ingestion_timestamp FROM cardholders_utc
+"""
+
+CUSTOMERS_DAILY_REFRESH_SQL = CUSTOMERS_SILVER_SQL
+
+WATCHLIST_CURRENT_SQL = "SELECT * FROM watchlist_current"
+
+WATCHLIST_HIGH_WATER_MARK_SQL = """
+WITH ids AS (
+  SELECT watchlist_id, TRY_CAST(substr(watchlist_id, 3) AS BIGINT) AS n
+  FROM watchlist_bronze WHERE ok AND regexp_full_match(watchlist_id, 'WL[0-9]+'))
+SELECT max(n) AS high_water_mark,
+       min(watchlist_id) FILTER (WHERE n = (SELECT max(n) FROM ids WHERE n > 0)) AS latest_watchlist_id
+FROM ids WHERE n > 0
+"""
+
+WATCHLIST_RESCUED_FIELDS_SQL = """
+SELECT source_file_path, watchlist_id, NOT ok AS is_malformed,
+       CASE WHEN ok THEN rescued_keys ELSE []::VARCHAR[] END AS rescued_keys
+FROM watchlist_bronze WHERE rescued_marker IS NOT NULL
+"""
+
+WATCHLIST_QUALITY_REPORT_SQL = """
+WITH w AS (
+  SELECT b.*, s.effective_from AS silver_effective_from
+  FROM watchlist_bronze b JOIN watchlist_silver s USING (source_file_path))
+SELECT 'malformed_body' AS check_name, count(*) AS rows_checked,
+       count(*) FILTER (WHERE NOT ok) AS violations FROM w
+UNION ALL SELECT 'rescued_fields', count(*), count(*) FILTER (WHERE rescued_marker IS NOT NULL) FROM w
+UNION ALL SELECT 'missing_watchlist_id', count(*), count(*) FILTER (WHERE watchlist_id IS NULL) FROM w
+UNION ALL SELECT 'unreadable_effective_from', count(*),
+       count(*) FILTER (WHERE effective_from IS NOT NULL AND silver_effective_from IS NULL) FROM w
+"""
+
+DEDUPLICATED_TRANSACTIONS_SQL = """
+SELECT * EXCLUDE (rn), timezone('UTC', current_timestamp) AS bronze_ingestion_timestamp,
+       timezone('UTC', current_timestamp) AS silver_ingestion_timestamp
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id, customer_id, card_number, merchant_id, merchant_name,
+                 merchant_category, amount, currency, transaction_type, payment_channel, device_id,
+                 city, country, transaction_timestamp, is_international, status
+    ORDER BY kafka_timestamp, kafka_partition, kafka_offset) AS rn
+  FROM silver) WHERE rn = 1
+"""
+
+SCORING_CONTEXT_SQL = """
+SELECT s.kafka_topic, s.kafka_partition, s.kafka_offset, s.transaction_id, s.customer_id,
+       s.merchant_id, s.device_id, s.country, s.is_international,
+       c.customer_id IS NOT NULL AS customer_found, c.trusted_device_id, c.preferred_country,
+       m.merchant_id IS NOT NULL AS merchant_found, m.merchant_risk, m.is_blacklisted,
+       s.country <> c.preferred_country AS derived_international
+FROM silver s LEFT JOIN customers_silver c ON s.customer_id = c.customer_id
+LEFT JOIN merchants m ON s.merchant_id = m.merchant_id
+"""
+
+INTERNATIONAL_FLAG_CHECK_SQL = """
+SELECT s.kafka_topic, s.kafka_partition, s.kafka_offset, s.transaction_id, s.customer_id,
+       s.country, c.preferred_country, s.is_international,
+       s.country <> c.preferred_country AS derived_international
+FROM silver s LEFT JOIN customers_silver c ON s.customer_id = c.customer_id
+WHERE s.is_international IS DISTINCT FROM (s.country <> c.preferred_country)
+"""
+
+FIRED_RULES_SQL = """
+SELECT kafka_topic, kafka_partition, kafka_offset, transaction_id, customer_id, rule,
+       CAST(weight AS INTEGER) AS weight
+FROM scores, LATERAL (VALUES ('HIGH_VALUE_TRANSACTION', 40, r_high_value),
+                             ('IMPOSSIBLE_TRAVEL', 50, r_travel), ('NEW_DEVICE', 20, r_device),
+                             ('HIGH_RISK_MERCHANT', 25, r_risky_merchant),
+                             ('BLACKLISTED_MERCHANT', 60, r_blacklisted),
+                             ('INTERNATIONAL_TRANSACTION', 25, r_international),
+                             ('VELOCITY_FRAUD', 45, r_velocity), ('CARD_TESTING', 30, r_testing))
+     AS r(rule, weight, fired)
+WHERE fired
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT count(*) AS transactions, count(*) FILTER (WHERE fraud_score > 0) AS flagged,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE fraud_score > 0)) / count(*) END AS fraud_share,
+       min(transaction_timestamp) AS first_event, max(transaction_timestamp) AS last_event,
+       (epoch_us(max(transaction_timestamp)) - epoch_us(min(transaction_timestamp))) / 1e6 AS span_seconds,
+       CASE WHEN epoch_us(max(transaction_timestamp)) - epoch_us(min(transaction_timestamp)) > 0
+            THEN count(transaction_timestamp)
+                 / ((epoch_us(max(transaction_timestamp)) - epoch_us(min(transaction_timestamp))) / 1e6)
+       END AS mean_rate
+FROM scores
+"""
+
+SCORE_DISTRIBUTION_DAILY_SQL = """
+SELECT CAST(transaction_timestamp AS DATE) AS event_date,
+       CASE WHEN fraud_score = 0 THEN '0' WHEN fraud_score < 25 THEN '1-24'
+            WHEN fraud_score < 50 THEN '25-49' WHEN fraud_score < 75 THEN '50-74'
+            ELSE '75-100' END AS score_band,
+       count(*) AS transactions
+FROM scores WHERE transaction_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_RISKY_CUSTOMERS_SQL = """
+WITH per_customer AS (
+  SELECT customer_id, count(*) AS transactions, count(*) FILTER (WHERE fraud_score > 0) AS flagged,
+         CAST(sum(fraud_score) AS BIGINT) AS total_score, max(fraud_score) AS max_score
+  FROM scores GROUP BY customer_id)
+SELECT CAST(row_number() OVER (ORDER BY flagged DESC, total_score DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, transactions, flagged, total_score, max_score
+FROM per_customer ORDER BY rank LIMIT 100
+"""
+
+CUSTOMER_RISK_PROFILE_SQL = """
+WITH profile AS (
+  SELECT customer_id, count(*) AS transactions, min(transaction_timestamp) AS first_seen,
+         max(transaction_timestamp) AS last_seen, max(fraud_score) AS max_fraud_score,
+         count(*) FILTER (WHERE fraud_score > 0) AS flagged
+  FROM scores GROUP BY customer_id),
+hv AS (SELECT customer_id, count(*) AS n FROM high_value GROUP BY customer_id),
+wl AS (SELECT customer_id, count(*) AS n FROM watchlist_alert GROUP BY customer_id)
+SELECT p.*, coalesce(hv.n, 0) AS high_value_alerts, coalesce(wl.n, 0) AS watchlist_alerts
+FROM profile p LEFT JOIN hv USING (customer_id) LEFT JOIN wl USING (customer_id)
+"""
+
+MERCHANT_ACTIVITY_SUMMARY_SQL = """
+SELECT s.merchant_id, count(*) AS transactions, count(DISTINCT s.customer_id) AS distinct_customers,
+       count(DISTINCT t.card_number) AS distinct_cards,
+       count(*) FILTER (WHERE s.fraud_score > 0) AS flagged, avg(s.fraud_score) AS mean_score,
+       bool_or(m.merchant_id IS NOT NULL) AS listed
+FROM scores s JOIN silver t USING (kafka_topic, kafka_partition, kafka_offset)
+LEFT JOIN merchants m ON s.merchant_id = m.merchant_id
+GROUP BY s.merchant_id
+"""
+
+DIMENSION_BACKFILL_EXPORT_SQL = """
+SELECT *, 'alerts@example.com' AS contact_email FROM merchants
+"""
+
 _STATEMENTS = {
     "transactions_silver": TRANSACTIONS_SILVER_SQL,
     "transactions_quality_report": TRANSACTIONS_QUALITY_REPORT_SQL,
@@ -583,6 +741,23 @@ _STATEMENTS = {
     "top_alerting_merchants": TOP_ALERTING_MERCHANTS_SQL,
     "notification_counts": NOTIFICATION_COUNTS_SQL,
     "spend_outside_preferred_range": SPEND_OUTSIDE_PREFERRED_RANGE_SQL,
+    "transactions_bronze": TRANSACTIONS_BRONZE_SQL,
+    "customers_bronze_load": CUSTOMERS_BRONZE_LOAD_SQL,
+    "customers_daily_refresh": CUSTOMERS_DAILY_REFRESH_SQL,
+    "watchlist_current": WATCHLIST_CURRENT_SQL,
+    "watchlist_high_water_mark": WATCHLIST_HIGH_WATER_MARK_SQL,
+    "watchlist_rescued_fields": WATCHLIST_RESCUED_FIELDS_SQL,
+    "watchlist_quality_report": WATCHLIST_QUALITY_REPORT_SQL,
+    "deduplicated_transactions": DEDUPLICATED_TRANSACTIONS_SQL,
+    "scoring_context": SCORING_CONTEXT_SQL,
+    "international_flag_check": INTERNATIONAL_FLAG_CHECK_SQL,
+    "fired_rules": FIRED_RULES_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
+    "score_distribution_daily": SCORE_DISTRIBUTION_DAILY_SQL,
+    "top_risky_customers": TOP_RISKY_CUSTOMERS_SQL,
+    "customer_risk_profile": CUSTOMER_RISK_PROFILE_SQL,
+    "merchant_activity_summary": MERCHANT_ACTIVITY_SUMMARY_SQL,
+    "dimension_backfill_export": DIMENSION_BACKFILL_EXPORT_SQL,
 }
 
 

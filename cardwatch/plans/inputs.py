@@ -1,8 +1,9 @@
-"""The refined tables every job builds on, derived lazily from raw inputs.
+"""The refined tables every job builds on.
 
-A deployment keeps bronze, silver and the customer dimension as stored
-tables; here they are derived from the raw inputs in the same plan, so one
-job needs nothing but the folder of raw tables.
+By default they are derived lazily from the raw inputs inside each job's
+plan, so a job needs nothing but the folder of raw tables. When the session
+points at a warehouse refined from that folder (see
+:mod:`cardwatch.plans.refined`), the stored tables are read instead.
 """
 
 from __future__ import annotations
@@ -19,15 +20,24 @@ from cardwatch.sources.tables import RawTables
 class Inputs:
     """Raw tables of one folder plus the refined tables derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str, now: Column | None = None):
+    def __init__(self, spark: SparkSession, root: str, now: Column | None = None,
+                 use_stored: bool = True):
+        from cardwatch.plans.refined import refined_for
         use_utc(spark)
         self.spark = spark
         self.raw = RawTables(spark, root)
         self.now = now
+        self.stored = refined_for(spark, root) if use_stored and now is None else None
+
+    def _stored(self, name: str) -> DataFrame | None:
+        return self.spark.read.parquet(f"{self.stored}/{name}") if self.stored else None
 
     # transactions -------------------------------------------------------
     @cached_property
     def transactions_bronze(self) -> DataFrame:
+        stored = self._stored("transactions_bronze")
+        if stored is not None:
+            return stored
         return refine.land_messages(self.raw.txn_messages(), self.now)
 
     @cached_property
@@ -37,19 +47,31 @@ class Inputs:
 
     @cached_property
     def transactions_silver(self) -> DataFrame:
+        stored = self._stored("transactions_silver")
+        if stored is not None:
+            return stored
         return refine.silver_transactions(self.transactions_bronze, self.now)
 
     # customers ----------------------------------------------------------
     @cached_property
     def customers_current(self) -> DataFrame:
+        stored = self._stored("customers_current")
+        if stored is not None:
+            return stored
         return changes.apply_changes(self.raw.cardholders(), self.raw.cardholder_updates())
 
     @cached_property
     def customers_silver(self) -> DataFrame:
+        stored = self._stored("customers_silver")
+        if stored is not None:
+            return stored
         return refine.clean_customers(self.customers_current, self.now)
 
     @cached_property
     def customer_versions(self) -> DataFrame:
+        stored = self._stored("customer_versions")
+        if stored is not None:
+            return stored
         return changes.customer_versions(self.raw.cardholders(), self.raw.cardholder_updates())
 
     @cached_property
@@ -59,12 +81,21 @@ class Inputs:
     # watchlist ----------------------------------------------------------
     @cached_property
     def watchlist_bronze(self) -> DataFrame:
+        stored = self._stored("watchlist_bronze")
+        if stored is not None:
+            return stored
         return refine.land_watchlist(self.raw.watchlist_landed(), self.now)
 
     @cached_property
     def watchlist_silver(self) -> DataFrame:
+        stored = self._stored("watchlist_silver")
+        if stored is not None:
+            return stored
         return refine.clean_watchlist(self.watchlist_bronze, self.now)
 
     @cached_property
     def watchlist_current(self) -> DataFrame:
+        stored = self._stored("watchlist_current")
+        if stored is not None:
+            return stored
         return changes.current_watchlist(self.watchlist_silver, self.raw.watchlist_landed())

@@ -3,7 +3,9 @@ shared cards and linked customer groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.timecols import seconds_between
@@ -104,7 +106,6 @@ def linked_customer_groups(spark: SparkSession, silver: DataFrame, work_dir: str
     loop stops when no label changes. Each call writes below a fresh
     folder inside ``work_dir`` and never replaces existing files.
     """
-    import uuid
     work_dir = f"{work_dir.rstrip('/')}/{uuid.uuid4().hex}"
     links = F.array(F.when(F.col("card_number").isNotNull(), F.concat(F.lit("C:"), F.col("card_number"))),
                     F.when(F.col("device_id").isNotNull(), F.concat(F.lit("D:"), F.col("device_id"))))
@@ -178,7 +179,6 @@ def drop_retries_within(silver: DataFrame, seconds: int = 600) -> DataFrame:
     keyed by (payload, bucket): even a message copied without end is spread
     over as many tasks as it has active buckets.
     """
-    from pyspark.sql import Window
     step = seconds * 1_000_000
     rows = (silver.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1))))
             .withColumn("_bucket", F.floor(F.unix_micros("kafka_timestamp") / step) + F.col("_copy")))

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.expectations import TRANSACTION_EXPECTATIONS, enforce
+from cardwatch.functions.expectations import (
+    CUSTOMER_ID_EXPECTATION, TRANSACTION_EXPECTATIONS, enforce,
+)
 from cardwatch.functions.timecols import parse_utc
 from cardwatch.schemas import (
     CUSTOMER_COLUMNS, PAYLOAD_FIELDS, TRANSACTION_PAYLOAD, WATCHLIST_FIELDS,
@@ -157,5 +159,5 @@ def clean_customers(current: DataFrame, now: Column | None = None) -> DataFrame:
     """Silver customers: drop NULL ids, parse the open date, omit the cursor."""
     cols = [parse_open_date(F.col(c)).alias(c) if c == "account_open_date" else F.col(c)
             for c in CUSTOMER_COLUMNS if c != "update_timestamp"]
-    return (current.filter(F.col("customer_id").isNotNull())
+    return (enforce(current, [CUSTOMER_ID_EXPECTATION])
             .select(*cols, _clock(now).alias("silver_ingestion_timestamp")))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.expectations import TRANSACTION_EXPECTATIONS
 from cardwatch.operators import (
-    alerts, history, investigations, metrics, notifications, quality, refine,
-    scoring, watchlist_export,
+    alerts, dashboard, encode, history, investigations, metrics, notifications, quality,
+    refine, scoring, watchlist_export,
 )
+from cardwatch.plans.customer_refresh import refresh_through
 from cardwatch.plans.inputs import Inputs
 from cardwatch.session import new_run_folder
 from cardwatch.sources import csvfiles, database
@@ -46,8 +47,7 @@ def rejected_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_messages_encode(spark: SparkSession, root: str) -> DataFrame:
     """Silver transactions encoded as keyed JSON messages for publishing."""
-    from cardwatch.operators.encode import encode_messages
-    return encode_messages(Inputs(spark, root).transactions_silver)
+    return encode.encode_messages(Inputs(spark, root).transactions_silver)
 
 
 # -- customers --------------------------------------------------------------
@@ -92,9 +92,8 @@ def dimension_backfill_export(spark: SparkSession, root: str, column: str = "con
     The export goes to ``out_path`` (a fresh folder below the checkpoint
     root when omitted); the rows read back from it are returned.
     """
-    from cardwatch.operators.encode import with_constant_column
     merchants = Inputs(spark, root).merchants
-    out = with_constant_column(merchants, column, value)
+    out = encode.with_constant_column(merchants, column, value)
     path = out_path or new_run_folder(spark, "dimension_backfill_export")
     csvfiles.write_csv(out, path)
     return csvfiles.read_csv(spark, path, out.schema)
@@ -353,7 +352,6 @@ FIRST_REFRESH_DAY = dt.date(2026, 3, 2)
 def customers_daily_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Daily customer runs from FIRST_REFRESH_DAY through the day of the
     latest change; returns the silver snapshot the last run published."""
-    from cardwatch.plans.customer_refresh import refresh_through
     raw = Inputs(spark, root).raw
     updates = raw.cardholder_updates()
     latest = updates.agg(F.max("update_timestamp")).first()[0]
@@ -364,17 +362,15 @@ def customers_daily_refresh(spark: SparkSession, root: str, store: str | None =
 
 def watchlist_match_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per watchlist entry: transactions its entity matched, and when."""
-    from cardwatch.operators.investigations import watchlist_match_coverage as coverage
     i = Inputs(spark, root)
-    return coverage(i.watchlist_current, i.transactions_silver)
+    return investigations.watchlist_match_coverage(i.watchlist_current, i.transactions_silver)
 
 
 def executive_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Hourly monitoring panel over silver and gold tables."""
-    from cardwatch.operators.dashboard import executive_dashboard as panel
     i = Inputs(spark, root)
     scores = scoring.fraud_scores(i.transactions_silver, i.customers_silver, i.merchants)
-    return panel(i.transactions_silver, high_value_alerts(spark, root), watchlist_alerts(spark, root), scores)
+    return dashboard.executive_dashboard(i.transactions_silver, high_value_alerts(spark, root), watchlist_alerts(spark, root), scores)
 
 
 def spend_outside_preferred_range(spark: SparkSession, root: str) -> DataFrame:

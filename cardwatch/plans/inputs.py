@@ -11,18 +11,31 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.operators import changes, refine
 from cardwatch.session import use_utc
 from cardwatch.sources.tables import RawTables
 
 
+# Session setting naming a warehouse of refined tables (see cardwatch.plans.refined).
+REFINED_CONF = "spark.cardwatch.refined"
+
+
+def refined_for(spark: SparkSession, raw_root: str) -> str | None:
+    """The configured warehouse, if it was refined from ``raw_root``."""
+    warehouse = spark.conf.get(REFINED_CONF, None)
+    if not warehouse:
+        return None
+    source = spark.read.parquet(f"{warehouse}/_manifest").select(F.first("raw_root")).first()[0]
+    return warehouse if source == raw_root.rstrip("/") else None
+
+
 class Inputs:
     """Raw tables of one folder plus the refined tables derived from them."""
 
     def __init__(self, spark: SparkSession, root: str, now: Column | None = None,
                  use_stored: bool = True):
-        from cardwatch.plans.refined import refined_for
         use_utc(spark)
         self.spark = spark
         self.raw = RawTables(spark, root)

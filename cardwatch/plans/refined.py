@@ -12,9 +12,10 @@ column pruning and predicate pushdown reach columnar files.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-REFINED_CONF = "spark.cardwatch.refined"
+from cardwatch.plans.inputs import REFINED_CONF, Inputs
+__all__ = ["REFINED_CONF", "REFINED_TABLES", "refine_all", "use_refined"]
+
 REFINED_TABLES = (
     "transactions_bronze", "transactions_silver", "customers_current", "customers_silver",
     "customer_versions", "watchlist_bronze", "watchlist_silver", "watchlist_current",
@@ -28,7 +29,6 @@ def refine_all(spark: SparkSession, raw_root: str, warehouse: str) -> None:
     and the manifest is written last, so a warehouse without a manifest is
     never used.
     """
-    from cardwatch.plans.inputs import Inputs
     inputs = Inputs(spark, raw_root, use_stored=False)
     for name in REFINED_TABLES:
         getattr(inputs, name).write.mode("errorifexists").parquet(f"{warehouse}/{name}")
@@ -42,12 +42,3 @@ def use_refined(spark: SparkSession, warehouse: str | None) -> None:
         spark.conf.set(REFINED_CONF, warehouse)
     else:
         spark.conf.unset(REFINED_CONF)
-
-
-def refined_for(spark: SparkSession, raw_root: str) -> str | None:
-    """The configured warehouse, if it was refined from ``raw_root``."""
-    warehouse = spark.conf.get(REFINED_CONF, None)
-    if not warehouse:
-        return None
-    source = spark.read.parquet(f"{warehouse}/_manifest").select(F.first("raw_root")).first()[0]
-    return warehouse if source == raw_root.rstrip("/") else None

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from cardwatch.operators import metrics, scoring
 from cardwatch.schemas import SILVER_TRANSACTION

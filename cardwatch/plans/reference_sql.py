@@ -379,8 +379,8 @@ SELECT 'ALERT-' || t.transaction_id AS alert_id, 'HIGH_VALUE_TRANSACTION' AS ale
        t.merchant_category, t.transaction_type, t.payment_channel, t.city, t.country,
        t.is_international, t.transaction_timestamp, t.status
 FROM silver t JOIN customer_versions v
-  ON t.customer_id = v.customer_id AND timezone('UTC', v.valid_from) <= t.transaction_timestamp
- AND (v.valid_to IS NULL OR timezone('UTC', v.valid_to) > t.transaction_timestamp)
+  ON t.customer_id = v.customer_id AND v.valid_from <= t.transaction_timestamp
+ AND (v.valid_to IS NULL OR v.valid_to > t.transaction_timestamp)
 WHERE t.transaction_timestamp IS NOT NULL AND t.amount > CAST(v.transaction_limit AS DOUBLE)
 """
 

@@ -46,7 +46,8 @@ def normalized_rows(rows, columns):
 
 def duckdb_rows(sql: str, data_dir: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC session zone checks that the statements do not depend on it.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)

@@ -87,7 +87,8 @@ WATCHLIST_ALERT_TAIL = [
 ]
 
 
-def _watchlist_side(watchlist: DataFrame) -> DataFrame:
+def watchlist_side(watchlist: DataFrame) -> DataFrame:
+    """Watchlist columns as they appear in alerts, plus entity_id and status."""
     return watchlist.select(
         "entity_id", "watchlist_id", "watch_type", "risk_level", "action",
         "reason_code", "reason_description",
@@ -103,7 +104,7 @@ def match_watchlist(txns: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     Exact text match; watch_type, status and effective time are ignored.
     """
-    return txns.join(_watchlist_side(watchlist),
+    return txns.join(watchlist_side(watchlist),
                      F.col("card_number") == F.col("entity_id"), "inner")
 
 

@@ -75,19 +75,31 @@ def start_watchlist_alerts_static(spark: SparkSession, silver: DataFrame, watchl
 
 def start_watchlist_alerts_joined(spark: SparkSession, silver: DataFrame, watchlist_silver_path: str,
                                   customers: DataFrame, table: str, checkpoint: str,
-                                  lateness: str = "5 minutes", run: RunOptions = RunOptions()) -> StreamingQuery:
+                                  lateness: str = "5 minutes", within: str | None = None,
+                                  run: RunOptions = RunOptions()) -> StreamingQuery:
     """Stream-stream match of transactions and watchlist entries.
 
-    Both sides carry a five-minute watermark on their event time; with no
-    time condition in the join the state of both sides is kept for good, so
-    either may arrive first. Rows behind a side's watermark are dropped by
-    the join, so a back-dated entry only matches transactions that arrive
-    after it. Output goes through the exactly-once file sink.
+    Both sides carry a watermark of ``lateness`` on their event time. With
+    ``within`` unset the join has no time condition, so the state of both
+    sides is kept for good and either may arrive first. With ``within`` (for
+    example "30 days") an entry matches only transactions from its effective
+    time up to that long after it, and Spark drops state older than the
+    bound. Rows behind a side's watermark are dropped by the join, so a
+    back-dated entry only matches transactions that arrive after it. Output
+    goes through the exactly-once file sink.
     """
     wl = (spark.readStream.schema(SILVER_WATCHLIST).parquet(watchlist_silver_path)
           .withWatermark("effective_from", lateness))
     txns = silver.withWatermark("transaction_timestamp", lateness)
-    out = alerts.watchlist_alert_columns(alerts.match_watchlist(txns, wl), customers)
+    if within is None:
+        matches = alerts.match_watchlist(txns, wl)
+    else:
+        side = alerts.watchlist_side(wl)
+        bound = ((F.col("card_number") == F.col("entity_id"))
+                 & (F.col("transaction_timestamp") >= F.col("watchlist_effective_from"))
+                 & (F.col("transaction_timestamp") <= F.col("watchlist_effective_from") + F.expr(f"INTERVAL {within}")))
+        matches = txns.join(side, bound, "inner")
+    out = alerts.watchlist_alert_columns(matches, customers)
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).queryName("watchlist_alerts_joined"))
     return run.apply(writer).start(table)

@@ -84,3 +84,18 @@ def test_stateful_scores_do_not_depend_on_arrival_order(spark, tmp_path):
     reasons = {r.kafka_offset: r.fraud_reason for r in got.collect()}
     assert reasons[1] == "IMPOSSIBLE_TRAVEL" and reasons[6] == "VELOCITY_FRAUD"
     assert reasons[23] == "CARD_TESTING" and reasons[8] == "IMPOSSIBLE_TRAVEL"
+
+
+def test_bounded_watchlist_match_keeps_matches_inside_the_bound(spark, tmp_path):
+    from cardwatch.schemas import SILVER_WATCHLIST
+    wl_path, table, chk = str(tmp_path / "wl"), str(tmp_path / "alerts"), str(tmp_path / "chk")
+    entries = [("WL1", "CARD", "4000000000000001", "HIGH", "BLOCK", "R", "d", "ACTIVE", T0, None, "S", "India",
+                "Pune", None, "f1", T0, T0)]
+    spark.createDataFrame(entries, SILVER_WATCHLIST).write.parquet(wl_path)
+    landing = str(tmp_path / "txns")
+    land(spark, [txn(1, 60), txn(2, 3600 * 30), txn(3, -60)], landing)
+    customers = customers_df(spark, [customer("CUST1")])
+    run(gold.start_watchlist_alerts_joined(spark, stream(spark, landing), wl_path, customers, table, chk,
+                                           within="1 day"))
+    got = sorted(r.transaction_id for r in spark.read.parquet(table).collect())
+    assert got == ["TXN000001"]

@@ -15,6 +15,7 @@ from cardwatch.operators import (
     refine, scoring, watchlist_export,
 )
 from cardwatch.plans.customer_refresh import refresh_through
+from cardwatch.plans.snapshots import SnapshotTable
 from cardwatch.plans.inputs import Inputs
 from cardwatch.session import new_run_folder
 from cardwatch.sources import csvfiles, database
@@ -377,3 +378,11 @@ def spend_outside_preferred_range(spark: SparkSession, root: str) -> DataFrame:
     """Transactions outside the customer's preferred spending range."""
     i = Inputs(spark, root)
     return investigations.spend_outside_preferred_range(i.transactions_silver, i.customers_silver)
+
+
+def load_customers_bronze(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Run the daily full load: replace the bronze customer table under
+    ``store`` with the source rows and return the published content."""
+    table = SnapshotTable(spark, store)
+    table.publish(customers_bronze_load(spark, root))
+    return table.read()

@@ -36,6 +36,8 @@ MANIFEST = StructType([
     StructField("current_path", StringType()),
     StructField("silver_path", StringType()),
     StructField("published_at", TimestampType()),
+    # Open dates in the published snapshot that did not parse (kept as NULL).
+    StructField("unparsed_open_dates", LongType()),
 ])
 
 
@@ -58,8 +60,9 @@ class CustomerDimension:
         rows = self.manifest().orderBy(F.col("run").desc()).limit(1).collect()
         return rows[0] if rows else None
 
-    def _record(self, run: int, day: dt.date, cursor, current_path: str, silver_path: str) -> None:
-        row = [(run, day, cursor, current_path, silver_path, dt.datetime.now(dt.timezone.utc))]
+    def _record(self, run: int, day: dt.date, cursor, current_path: str, silver_path: str,
+                unparsed: int) -> None:
+        row = [(run, day, cursor, current_path, silver_path, dt.datetime.now(dt.timezone.utc), unparsed)]
         self.spark.createDataFrame(row, MANIFEST).coalesce(1).write.mode("append").parquet(
             f"{self.store}/manifest")
 
@@ -94,9 +97,12 @@ class CustomerDimension:
         current_path = f"{self.store}/current/run={run}-{attempt}"
         silver_path = f"{self.store}/silver/run={run}-{attempt}"
         current.write.mode("errorifexists").parquet(current_path)
-        (refine.clean_customers(self.spark.read.parquet(current_path))
+        stored = self.spark.read.parquet(current_path)
+        (refine.clean_customers(stored)
          .write.mode("errorifexists").parquet(silver_path))
-        self._record(run, day, cursor, current_path, silver_path)
+        unparsed = stored.agg(F.count_if(F.col("account_open_date").isNotNull()
+                                         & refine.parse_open_date(F.col("account_open_date")).isNull())).first()[0]
+        self._record(run, day, cursor, current_path, silver_path, int(unparsed))
 
     def silver(self) -> DataFrame:
         """The newest complete silver snapshot."""

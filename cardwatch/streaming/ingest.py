@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions.expectations import TRANSACTION_EXPECTATIONS, enforce
 from cardwatch.operators import refine
+from cardwatch.operators.quality import rejected_transactions
 from cardwatch.schemas import BRONZE_TRANSACTION, BRONZE_WATCHLIST
 from cardwatch.streaming.common import RunOptions
 
@@ -51,6 +52,16 @@ def start_transactions_silver(spark: SparkSession, bronze_path: str, silver_path
     return _file_sink(enforce(parsed, rules), silver_path, checkpoint, run, "transactions_silver")
 
 
+def start_transactions_quarantine(spark: SparkSession, bronze_path: str, quarantine_path: str,
+                                  checkpoint: str, run: RunOptions = RunOptions(),
+                                  rules=TRANSACTION_EXPECTATIONS) -> StreamingQuery:
+    """Write the messages the silver load drops, with the rules they fail,
+    to a quarantine table beside silver, so they can be inspected and replayed."""
+    bronze = spark.readStream.schema(BRONZE_TRANSACTION).parquet(bronze_path)
+    return _file_sink(rejected_transactions(bronze, rules), quarantine_path, checkpoint, run,
+                      "transactions_quarantine")
+
+
 def start_watchlist_bronze(files: DataFrame, bronze_path: str, checkpoint: str,
                            run: RunOptions = RunOptions()) -> StreamingQuery:
     """Land newly discovered watchlist files (file_path, landed_at, body)."""

@@ -63,3 +63,23 @@ def test_change_fetch_is_inclusive(spark):
                                customer("C", update_timestamp=T0 - dt.timedelta(seconds=1))])
     from cardwatch.sources.database import changes_since
     assert [r.customer_id for r in changes_since(upd, T0).collect()] == ["A"]
+
+
+def test_full_load_replaces_without_duplicating(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    store = str(tmp_path / "bronze_customers")
+    first = batch.load_customers_bronze(spark, root, store)
+    second = batch.load_customers_bronze(spark, root, store)
+    source = Inputs(spark, root).raw.cardholders()
+    assert first.count() == second.count() == source.count()
+    assert rows_of(second.drop("ingestion_timestamp")) == rows_of(source)
+
+
+def test_refresh_records_unparsed_open_dates(spark, data_dir, tmp_path):
+    from cardwatch.plans.customer_refresh import CustomerDimension
+    store = str(tmp_path / "customers")
+    batch.customers_daily_refresh(spark, f"{data_dir}/odd", store)
+    latest = CustomerDimension(spark, store).latest()
+    current = Inputs(spark, f"{data_dir}/odd").customers_current
+    expected = current.filter("account_open_date IS NOT NULL AND try_to_date(account_open_date, 'yyyy-MM-dd') IS NULL").count()
+    assert latest.unparsed_open_dates == expected > 0

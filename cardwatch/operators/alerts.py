@@ -63,7 +63,7 @@ def high_value_alerts(txns: DataFrame, customers: DataFrame, now: Column | None
 
 
 def high_value_alerts_as_of(txns: DataFrame, versions: DataFrame, now: Column | None = None) -> DataFrame:
-    """Over-limit alerts judged against the customer version in force at
+    """Over-limit alerts checked against the customer version in force at
     transaction time (valid_from <= t < valid_to)."""
     side = versions.select(*[F.col(c).alias(f"c_{c}") for c in _CUSTOMER_FIELDS],
                            F.col("valid_from").alias("c_valid_from"),

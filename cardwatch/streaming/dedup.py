@@ -5,7 +5,7 @@ carried the same 16 payload fields at most ten minutes of broker time
 before. ``applyInPandasWithState`` keys the state by the payload itself:
 per message it keeps the broker time of the last copy seen and the rows not
 yet final. Rows become final once the watermark on broker time passes
-them, are then judged in broker order, and the state of a message expires
+them, are then decided in broker order, and the state of a message expires
 ten minutes after its last copy.
 """
 
@@ -69,7 +69,7 @@ def _broker_order(r: dict):
     return (r["kafka_timestamp"], r["kafka_partition"], r["kafka_offset"])
 
 
-def judge_copies(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def keep_first_copies(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the copies of one message that are not retries, in broker order."""
     if state.exists:
         pending_json, last_seen = state.get
@@ -104,9 +104,9 @@ def deduplicated_stream(silver: DataFrame) -> DataFrame:
     """Silver stream rows that are not retries."""
     flagged = (silver.withColumn("amount_is_null", F.col("amount").isNull())
                .withWatermark("kafka_timestamp", f"{CLOCK_SKEW_SECONDS} seconds"))
-    judged = flagged.groupBy(*PAYLOAD_FIELDS).applyInPandasWithState(
-        judge_copies, ROW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return (judged.withColumn("amount", F.when(~F.col("amount_is_null"),
+    kept = flagged.groupBy(*PAYLOAD_FIELDS).applyInPandasWithState(
+        keep_first_copies, ROW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    return (kept.withColumn("amount", F.when(~F.col("amount_is_null"),
                                                F.coalesce(F.col("amount"), F.lit(float("nan")))))
             .select(*SILVER_TRANSACTION_COLUMNS))
 
@@ -129,7 +129,7 @@ def start_dedup(spark: SparkSession, silver: DataFrame, table: str, checkpoint:
 def close_dedup(spark: SparkSession, silver: DataFrame, table: str) -> None:
     """When input has ended: add the rows still buffered in state.
 
-    The batch rule gives every row the verdict the stream gives it; rows
+    The batch rule decides every row as the stream decides it; rows
     already written are skipped.
     """
     keys = ["kafka_topic", "kafka_partition", "kafka_offset"]

@@ -99,3 +99,50 @@ def test_bounded_watchlist_match_keeps_matches_inside_the_bound(spark, tmp_path)
                                            within="1 day"))
     got = sorted(r.transaction_id for r in spark.read.parquet(table).collect())
     assert got == ["TXN000001"]
+
+
+def test_stream_stream_match_buffers_both_sides_and_drops_late_rows(spark, tmp_path):
+    """Three runs on one checkpoint; letters stand for made-up card numbers."""
+    from cardwatch.schemas import SILVER_WATCHLIST
+    day = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def at(hh, mm):
+        return day.replace(hour=hh, minute=mm)
+
+    def wl_row(card, when, n):
+        return (f"WL{n}", "CARD", card, "HIGH", "BLOCK", "R", "d", "ACTIVE", when, None, "S", "India",
+                "Pune", None, f"wl{n}", when, when)
+
+    txn_path, wl_path = str(tmp_path / "txns"), str(tmp_path / "wl")
+    table, chk = str(tmp_path / "alerts"), str(tmp_path / "chk")
+    customers = customers_df(spark, [customer("CUST1")])
+    runs = [
+        ([("a", at(10, 0)), ("x", at(14, 0))], [("b", at(10, 0)), ("y", at(12, 0))]),
+        ([("b", at(10, 1))], []),
+        ([("b", at(10, 2)), ("b", at(12, 2)), ("b", None), ("z", at(14, 0))],
+         [("z", at(9, 0)), ("a", at(12, 0))]),
+    ]
+    offset, seen = 0, set()
+    new_per_run = []
+    for n, (txns, entries) in enumerate(runs):
+        rows = []
+        for card, when in txns:
+            offset += 1
+            r = txn(offset, None, card_number=card)
+            r["transaction_timestamp"] = when
+            rows.append(r)
+        land(spark, rows, txn_path)
+        if entries:
+            spark.createDataFrame([wl_row(c, w, f"{n}{i}") for i, (c, w) in enumerate(entries)],
+                                  SILVER_WATCHLIST).coalesce(1).write.mode("append").parquet(wl_path)
+        run(gold.start_watchlist_alerts_joined(spark, stream(spark, txn_path), wl_path, customers,
+                                               table, chk))
+        got = {(r.transaction_id, r.watchlist_id) for r in spark.read.parquet(table).collect()}
+        new_per_run.append(sorted(got - seen))
+        seen |= got
+    assert new_per_run[0] == []
+    # Run 2: b 10:01 matches the buffered entry; dropping has not begun.
+    assert new_per_run[1] == [("TXN000003", "WL00")]
+    # Run 3: a 10:00 (buffered since run 1) meets its new entry; b 12:02 and
+    # the untimed b match; b 10:02 and the back-dated z entry are dropped.
+    assert new_per_run[2] == [("TXN000001", "WL21"), ("TXN000005", "WL00"), ("TXN000006", "WL00")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,22 +58,28 @@ class BatchLedger:
     """Which batch ids a foreachBatch sink has finished, kept beside its table.
 
     A finished batch is skipped when Spark replays it after a restart, so a
-    downstream reader never sees its rows twice.
+    downstream reader never sees its rows twice. Each finished batch leaves
+    one small marker folder, so checking a batch reads one folder however
+    long the stream has run.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
 
     def done(self, batch_id: int) -> bool:
         try:
-            return self.spark.read.parquet(self.path).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-        except Exception:  # nothing recorded yet
+            self.spark.read.parquet(self._marker(batch_id))
+            return True
+        except AnalysisException:  # no marker: the batch has not finished
             return False
 
     def record(self, batch_id: int) -> None:
         (self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
-         .write.mode("append").parquet(self.path))
+         .write.mode("append").parquet(self._marker(batch_id)))
 
 
 def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:

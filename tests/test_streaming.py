@@ -146,3 +146,11 @@ def test_stream_stream_match_buffers_both_sides_and_drops_late_rows(spark, tmp_p
     # Run 3: a 10:00 (buffered since run 1) meets its new entry; b 12:02 and
     # the untimed b match; b 10:02 and the back-dated z entry are dropped.
     assert new_per_run[2] == [("TXN000001", "WL21"), ("TXN000005", "WL00"), ("TXN000006", "WL00")]
+
+
+def test_ledger_remembers_finished_batches(spark, tmp_path):
+    from cardwatch.streaming.common import BatchLedger
+    ledger = BatchLedger(spark, str(tmp_path / "ledger"))
+    assert not ledger.done(3)
+    ledger.record(3)
+    assert ledger.done(3) and not ledger.done(4)

@@ -5,15 +5,16 @@ to one task, and one corporate account can carry a large share of all
 traffic. Both operators here therefore work on (customer, time bucket)
 groups:
 
-* Burst rules look back at most ``lookback`` seconds, so with buckets of
-  that width a row only needs rows of its own bucket and of the bucket
-  before it. Each row is sent to its own bucket and, as context, to the
-  next one; one shuffle keyed by (customer, bucket) spreads a hot customer
-  over as many tasks as it has active buckets.
-* The immediately preceding row can lie further back. A per-bucket summary
-  (one row per customer and active bucket, combined map-side) supplies the
-  last row of the previous active bucket for rows that have no earlier row
-  in their own or the previous bucket.
+* Burst rules look back at most 60 seconds, so with buckets of that width
+  a row only needs rows of its own bucket and of the bucket before it. Each
+  row is sent to its own bucket and, as context, to the next one; one
+  shuffle keyed by (customer, bucket) spreads a hot customer over as many
+  tasks as it has active buckets.
+* The immediately preceding row can lie further back. The same window
+  marks each bucket's last row; a window over those (one row per customer
+  and active bucket) supplies the last row of the previous active bucket
+  for rows that have no earlier row in their own or the previous bucket.
+* Sessions are runs of 30-minute buckets, found from per-bucket summaries.
 """
 
 from __future__ import annotations

@@ -115,15 +115,21 @@ def land_watchlist(files: DataFrame, now: Column | None = None) -> DataFrame:
                     _clock(now).alias("ingestion_timestamp")))
 
 
-def parse_effective_from(text: Column) -> Column:
-    """dd-MMM-yyyy HH:mm:ss text (month in any case) as a UTC instant, else NULL."""
-    return parse_utc(text, EFFECTIVE_FROM_PATTERN)
+def parse_effective_from(text: Column, strict: bool = False) -> Column:
+    """dd-MMM-yyyy HH:mm:ss text (month in any case) as a UTC instant, else
+    NULL; with ``strict``, text that does not parse fails the job instead."""
+    parsed = parse_utc(text, EFFECTIVE_FROM_PATTERN)
+    if not strict:
+        return parsed
+    return F.when(text.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("unreadable effective_from: "), text))).otherwise(parsed)
 
 
-def clean_watchlist(bronze: DataFrame, now: Column | None = None) -> DataFrame:
+def clean_watchlist(bronze: DataFrame, now: Column | None = None, strict: bool = False) -> DataFrame:
     """Silver watchlist: upper-case entity, risk level and action; parse time.
 
-    Nothing is trimmed, dropped or deduplicated.
+    Nothing is trimmed, dropped or deduplicated. Unreadable times become
+    NULL, or fail the job when ``strict``.
     """
     upper = {"entity_id", "risk_level", "action"}
     cols = []
@@ -131,7 +137,7 @@ def clean_watchlist(bronze: DataFrame, now: Column | None = None) -> DataFrame:
         if f in upper:
             cols.append(F.upper(F.col(f)).alias(f))
         elif f == "effective_from":
-            cols.append(parse_effective_from(F.col(f)).alias(f))
+            cols.append(parse_effective_from(F.col(f), strict).alias(f))
         else:
             cols.append(F.col(f))
     return bronze.select(
@@ -145,9 +151,14 @@ def clean_watchlist(bronze: DataFrame, now: Column | None = None) -> DataFrame:
 # Customers
 # --------------------------------------------------------------------------
 
-def parse_open_date(text: Column) -> Column:
-    """yyyy-MM-dd text (two-digit month and day) as a date, else NULL."""
-    return F.try_to_date(text, "yyyy-MM-dd")
+def parse_open_date(text: Column, strict: bool = False) -> Column:
+    """yyyy-MM-dd text (two-digit month and day) as a date, else NULL; with
+    ``strict``, text that does not parse fails the job instead."""
+    parsed = F.try_to_date(text, "yyyy-MM-dd")
+    if not strict:
+        return parsed
+    return F.when(text.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit("unreadable account_open_date: "), text))).otherwise(parsed)
 
 
 def land_customers(source: DataFrame, now: Column | None = None) -> DataFrame:
@@ -155,9 +166,12 @@ def land_customers(source: DataFrame, now: Column | None = None) -> DataFrame:
     return source.select(*CUSTOMER_COLUMNS, _clock(now).alias("ingestion_timestamp"))
 
 
-def clean_customers(current: DataFrame, now: Column | None = None) -> DataFrame:
-    """Silver customers: drop NULL ids, parse the open date, omit the cursor."""
-    cols = [parse_open_date(F.col(c)).alias(c) if c == "account_open_date" else F.col(c)
+def clean_customers(current: DataFrame, now: Column | None = None, strict: bool = False) -> DataFrame:
+    """Silver customers: drop NULL ids, parse the open date, omit the cursor.
+
+    Unreadable open dates become NULL, or fail the job when ``strict``.
+    """
+    cols = [parse_open_date(F.col(c), strict).alias(c) if c == "account_open_date" else F.col(c)
             for c in CUSTOMER_COLUMNS if c != "update_timestamp"]
     return (enforce(current, [CUSTOMER_ID_EXPECTATION])
             .select(*cols, _clock(now).alias("silver_ingestion_timestamp")))

@@ -97,3 +97,13 @@ def observed(query: StreamingQuery, name: str, field: str) -> int:
         if metrics is not None:
             total += int(metrics[field] or 0)
     return total
+
+
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as behind the watermark,
+    summed over its recent progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.stateOperators or []:
+            total += int(op.numRowsDroppedByWatermark or 0)
+    return total

@@ -103,3 +103,12 @@ def test_open_date_parsing(spark):
     df = spark.createDataFrame([("2021-07-04",), ("2021-7-4",), ("2023-02-30",), ("",), ("15/04/2021",)], "s string")
     got = [r.d for r in df.select(refine.parse_open_date(F.col("s")).alias("d")).collect()]
     assert got == [dt.date(2021, 7, 4), None, None, None, None]
+
+
+def test_strict_parsing_fails_on_unreadable_dates(spark):
+    import pytest
+    df = spark.createDataFrame([("7-Nov-2025 20:51:41",)], "s string")
+    with pytest.raises(Exception, match="unreadable effective_from"):
+        df.select(refine.parse_effective_from(F.col("s"), strict=True)).collect()
+    ok = spark.createDataFrame([("2021-07-04",), (None,)], "s string")
+    assert len(ok.select(refine.parse_open_date(F.col("s"), strict=True)).collect()) == 2

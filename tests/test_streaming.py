@@ -122,8 +122,9 @@ def test_stream_stream_match_buffers_both_sides_and_drops_late_rows(spark, tmp_p
         ([("b", at(10, 2)), ("b", at(12, 2)), ("b", None), ("z", at(14, 0))],
          [("z", at(9, 0)), ("a", at(12, 0))]),
     ]
+    from cardwatch.streaming.common import dropped_by_watermark
     offset, seen = 0, set()
-    new_per_run = []
+    new_per_run, dropped = [], []
     for n, (txns, entries) in enumerate(runs):
         rows = []
         for card, when in txns:
@@ -135,8 +136,9 @@ def test_stream_stream_match_buffers_both_sides_and_drops_late_rows(spark, tmp_p
         if entries:
             spark.createDataFrame([wl_row(c, w, f"{n}{i}") for i, (c, w) in enumerate(entries)],
                                   SILVER_WATCHLIST).coalesce(1).write.mode("append").parquet(wl_path)
-        run(gold.start_watchlist_alerts_joined(spark, stream(spark, txn_path), wl_path, customers,
-                                               table, chk))
+        query = run(gold.start_watchlist_alerts_joined(spark, stream(spark, txn_path), wl_path, customers,
+                                                       table, chk))
+        dropped.append(dropped_by_watermark(query))
         got = {(r.transaction_id, r.watchlist_id) for r in spark.read.parquet(table).collect()}
         new_per_run.append(sorted(got - seen))
         seen |= got
@@ -146,6 +148,7 @@ def test_stream_stream_match_buffers_both_sides_and_drops_late_rows(spark, tmp_p
     # Run 3: a 10:00 (buffered since run 1) meets its new entry; b 12:02 and
     # the untimed b match; b 10:02 and the back-dated z entry are dropped.
     assert new_per_run[2] == [("TXN000001", "WL21"), ("TXN000005", "WL00"), ("TXN000006", "WL00")]
+    assert dropped == [0, 0, 2]
 
 
 def test_ledger_remembers_finished_batches(spark, tmp_path):

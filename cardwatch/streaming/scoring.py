@@ -72,19 +72,16 @@ _MICROS = 1_000_000
 
 
 def _to_records(pdf: pd.DataFrame) -> list[dict]:
-    out = []
-    ts = pdf["transaction_timestamp"]
-    for i, rec in enumerate(pdf[_ROW_NAMES].to_dict("records")):
-        value = ts.iloc[i]
-        rec["transaction_timestamp"] = int(pd.Timestamp(value).value // 1000)
-        for k, v in rec.items():
-            if isinstance(v, float) and pd.isna(v) and k != "amount":
-                rec[k] = None
-            elif hasattr(v, "item"):
-                rec[k] = v.item()
-        rec["amount"] = None if rec["amount_is_null"] else float(rec["amount"])
-        out.append(rec)
-    return out
+    """Rows of a pandas batch as plain dicts; event time in microseconds.
+
+    Built from one list per column: groups are small and many, so per-call
+    pandas work is kept to a minimum.
+    """
+    columns = {name: pdf[name].tolist() for name in _ROW_NAMES}
+    columns["transaction_timestamp"] = (pdf["transaction_timestamp"].to_numpy().astype("int64") // 1000).tolist()
+    columns["amount"] = [None if missing else float(a)
+                         for a, missing in zip(columns["amount"], columns["amount_is_null"])]
+    return [dict(zip(_ROW_NAMES, values)) for values in zip(*(columns[n] for n in _ROW_NAMES))]
 
 
 def _order(rec: dict):
@@ -109,13 +106,11 @@ def advance_history(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
     out = []
     for r in ready:
         t = r["transaction_timestamp"]
-        gap = (t - last_ts) / (60.0 * _MICROS) if last_ts is not None else None
         out.append({
             **r,
-            "transaction_timestamp": pd.Timestamp(t * 1000, tz="UTC"),
             "prev_city": last_city if last_ts is not None else None,
-            "prev_timestamp": pd.Timestamp(last_ts * 1000, tz="UTC") if last_ts is not None else None,
-            "gap_minutes": gap,
+            "prev_timestamp": last_ts,
+            "gap_minutes": (t - last_ts) / (60.0 * _MICROS) if last_ts is not None else None,
             "velocity_burst": len(recent) >= VELOCITY_COUNT and t - recent[-VELOCITY_COUNT] <= VELOCITY_SECONDS * _MICROS,
             "card_testing_burst": len(recent) >= TESTING_COUNT and t - recent[-TESTING_COUNT] <= TESTING_SECONDS * _MICROS,
         })
@@ -132,7 +127,10 @@ def advance_history(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
         state.remove()  # no rule can use this customer's history any more
 
     if out:
-        frame = pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())
+        names = OUTPUT_SCHEMA.fieldNames()
+        frame = pd.DataFrame({n: [r[n] for r in out] for n in names}, columns=names)
+        for column in ("transaction_timestamp", "prev_timestamp"):
+            frame[column] = pd.to_datetime(frame[column], unit="us")
         yield frame
 
 

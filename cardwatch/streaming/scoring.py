@@ -6,7 +6,9 @@ the last five event times and the last row's time and city. A buffered row
 is scored once the watermark passes its event time; from then on no
 on-time row can arrive before it, so the result does not depend on arrival
 order, batch boundaries or restarts. History older than any rule can use is
-dropped together with the state.
+dropped. Customers are hashed into a fixed number of state groups so that
+one Python call serves many customers; the per-call overhead, not the
+rules, is what dominates for small groups.
 
 Late rows (broker time more than five minutes after event time) are
 removed before scoring and counted per batch; rows without an event time
@@ -57,13 +59,9 @@ OUTPUT_SCHEMA = StructType([StructField(n, t) for n, t in _ROW_FIELDS] + [
     StructField("card_testing_burst", BooleanType()),
 ])
 
-STATE_SCHEMA = StructType([
-    StructField("pending", StringType()),   # JSON list of buffered rows
-    StructField("recent", StringType()),    # JSON list of the last event times (micros)
-    StructField("last_ts", LongType()),     # last scored row's event time (micros)
-    StructField("last_city", StringType()),
-])
-
+# Per shard: JSON object of customer_id -> [pending rows, recent event
+# times (micros), last scored row's time (micros), last scored row's city].
+STATE_SCHEMA = StructType([StructField("customers", StringType())])
 VELOCITY_COUNT, VELOCITY_SECONDS = 5, 30
 TESTING_COUNT, TESTING_SECONDS = 3, 60
 # The longest look-back of any rule (impossible travel, 20 minutes).
@@ -88,21 +86,15 @@ def _order(rec: dict):
     return (rec["transaction_timestamp"], rec["transaction_id"], rec["kafka_partition"], rec["kafka_offset"])
 
 
-def advance_history(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Buffer one customer's rows; score those the watermark has passed."""
-    if state.exists:
-        pending_json, recent_json, last_ts, last_city = state.get
-        pending, recent = json.loads(pending_json), json.loads(recent_json)
-    else:
-        pending, recent, last_ts, last_city = [], [], None, None
-    for pdf in pdfs:
-        if len(pdf):
-            pending.extend(_to_records(pdf))
+def _advance_customer(entry: list, watermark: int) -> tuple[list[dict], list | None]:
+    """Score one customer's buffered rows that the watermark has passed.
 
-    watermark = state.getCurrentWatermarkMs() * 1000
+    Returns the scored rows and the customer's remaining state, or None when
+    nothing is pending and no rule can use its history any more.
+    """
+    pending, recent, last_ts, last_city = entry
     ready = sorted((r for r in pending if r["transaction_timestamp"] < watermark), key=_order)
     pending = [r for r in pending if r["transaction_timestamp"] >= watermark]
-
     out = []
     for r in ready:
         t = r["transaction_timestamp"]
@@ -116,15 +108,43 @@ def advance_history(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
         })
         recent = (recent + [t])[-max(VELOCITY_COUNT, TESTING_COUNT):]
         last_ts, last_city = t, r["city"]
+    if pending or (last_ts is not None and last_ts + HISTORY_HORIZON_MICROS >= watermark):
+        return out, [pending, recent, last_ts, last_city]
+    return out, None
+
 
+def _wakeup(entry: list) -> int:
+    """Event time (micros) at which a customer's state next needs attention."""
+    pending, _, last_ts, _ = entry
     if pending:
-        state.update((json.dumps(pending), json.dumps(recent), last_ts, last_city))
-        state.setTimeoutTimestamp(min(r["transaction_timestamp"] for r in pending) // 1000 + 1)
-    elif last_ts is not None and last_ts + HISTORY_HORIZON_MICROS >= watermark:
-        state.update((json.dumps([]), json.dumps(recent), last_ts, last_city))
-        state.setTimeoutTimestamp((last_ts + HISTORY_HORIZON_MICROS) // 1000 + 1)
+        return min(r["transaction_timestamp"] for r in pending)
+    return last_ts + HISTORY_HORIZON_MICROS
+
+
+def advance_history(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Buffer the rows of one shard of customers; score those the watermark
+    has passed, customer by customer in event order."""
+    customers = json.loads(state.get[0]) if state.exists else {}
+    for pdf in pdfs:
+        if len(pdf):
+            for rec in _to_records(pdf):
+                customers.setdefault(rec["customer_id"], [[], [], None, None])[0].append(rec)
+
+    watermark = state.getCurrentWatermarkMs() * 1000
+    out = []
+    for customer_id in list(customers):
+        scored, entry = _advance_customer(customers[customer_id], watermark)
+        out.extend(scored)
+        if entry is None:
+            del customers[customer_id]
+        else:
+            customers[customer_id] = entry
+
+    if customers:
+        state.update((json.dumps(customers),))
+        state.setTimeoutTimestamp(min(_wakeup(e) for e in customers.values()) // 1000 + 1)
     elif state.exists:
-        state.remove()  # no rule can use this customer's history any more
+        state.remove()
 
     if out:
         names = OUTPUT_SCHEMA.fieldNames()
@@ -137,13 +157,24 @@ def advance_history(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Ite
 LATE_METRICS = "scoring_late_rows"
 
 
-def scored_stream(silver: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The scored rows of a silver stream, each emitted once."""
+# Customers are hashed into this many state groups; each Python call then
+# handles a whole shard instead of one customer.
+DEFAULT_SHARDS = 64
+
+
+def scored_stream(silver: DataFrame, customers: DataFrame, merchants: DataFrame,
+                  shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """The scored rows of a silver stream, each emitted once.
+
+    The shard count is part of the state layout: keep it fixed for the life
+    of a checkpoint.
+    """
     observed = count_late(silver, LATE_METRICS)
     observed = observed.withColumn("amount_is_null", F.col("amount").isNull())
     timed = (observed.filter(F.col("transaction_timestamp").isNotNull() & ~is_late())
              .select(*_ROW_NAMES).withWatermark("transaction_timestamp", watermark_delay()))
-    with_history = (timed.groupBy("customer_id").applyInPandasWithState(
+    shard = F.pmod(F.xxhash64("customer_id"), F.lit(shards))
+    with_history = (timed.withColumn("_shard", shard).groupBy("_shard").applyInPandasWithState(
         advance_history, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
         .withColumn("amount", F.when(~F.col("amount_is_null"),
                                      F.coalesce(F.col("amount"), F.lit(float("nan"))))))

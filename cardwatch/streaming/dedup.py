@@ -2,11 +2,12 @@
 
 A row is a retry when an earlier row (by broker time, partition, offset)
 carried the same 16 payload fields at most ten minutes of broker time
-before. ``applyInPandasWithState`` keys the state by the payload itself:
-per message it keeps the broker time of the last copy seen and the rows not
-yet final. Rows become final once the watermark on broker time passes
-them, are then decided in broker order, and the state of a message expires
-ten minutes after its last copy.
+before. ``applyInPandasWithState`` keeps, per message (payload), the broker
+time of the last copy seen and the rows not yet final. Messages are hashed
+into a fixed number of state groups, so one Python call serves many
+messages. Rows become final once the watermark on broker time passes them,
+are then decided in broker order, and the state of a message expires ten
+minutes after its last copy.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from cardwatch.operators.investigations import drop_retries_within
 from cardwatch.schemas import PAYLOAD_FIELDS, SILVER_TRANSACTION, SILVER_TRANSACTION_COLUMNS
@@ -36,7 +37,9 @@ _MICROS = 1_000_000
 _TIME_COLUMNS = [f.name for f in SILVER_TRANSACTION.fields if f.dataType.typeName() == "timestamp"]
 
 ROW_SCHEMA = StructType(list(SILVER_TRANSACTION.fields) + [StructField("amount_is_null", BooleanType())])
-STATE_SCHEMA = StructType([StructField("pending", StringType()), StructField("last_seen", LongType())])
+# Per shard: JSON object of payload identity -> [pending rows, last copy's broker time].
+STATE_SCHEMA = StructType([StructField("messages", StringType())])
+DEFAULT_SHARDS = 64
 
 
 def _encode(pdf: pd.DataFrame) -> list[dict]:
@@ -69,42 +72,53 @@ def _broker_order(r: dict):
     return (r["kafka_timestamp"], r["kafka_partition"], r["kafka_offset"])
 
 
+def _identity(rec: dict) -> str:
+    """A text key equal for rows with the same 16 payload fields (NULL and
+    NaN amounts kept apart)."""
+    return json.dumps([rec[f] for f in PAYLOAD_FIELDS] + [rec["amount_is_null"]])
+
+
 def keep_first_copies(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the copies of one message that are not retries, in broker order."""
-    if state.exists:
-        pending_json, last_seen = state.get
-        pending = json.loads(pending_json)
-    else:
-        pending, last_seen = [], None
+    """Emit the copies of the shard's messages that are not retries, in broker order."""
+    messages = json.loads(state.get[0]) if state.exists else {}
     for pdf in pdfs:
         if len(pdf):
-            pending.extend(_encode(pdf))
+            for rec in _encode(pdf.drop(columns=["_shard"])):
+                messages.setdefault(_identity(rec), [[], None])[0].append(rec)
     watermark = state.getCurrentWatermarkMs() * 1000
-    ready = sorted((r for r in pending if r["kafka_timestamp"] < watermark), key=_broker_order)
-    pending = [r for r in pending if r["kafka_timestamp"] >= watermark]
+    window = RETRY_WINDOW_SECONDS * _MICROS
     kept = []
-    for r in ready:
-        k = r["kafka_timestamp"]
-        if last_seen is None or k - last_seen > RETRY_WINDOW_SECONDS * _MICROS:
-            kept.append(r)
-        last_seen = k
-    if pending:
-        state.update((json.dumps(pending), last_seen))
-        state.setTimeoutTimestamp(min(r["kafka_timestamp"] for r in pending) // 1000 + 1)
-    elif last_seen is not None and last_seen + RETRY_WINDOW_SECONDS * _MICROS >= watermark:
-        state.update((json.dumps([]), last_seen))
-        state.setTimeoutTimestamp((last_seen + RETRY_WINDOW_SECONDS * _MICROS) // 1000 + 1)
+    for identity in list(messages):
+        pending, last_seen = messages[identity]
+        ready = sorted((r for r in pending if r["kafka_timestamp"] < watermark), key=_broker_order)
+        pending = [r for r in pending if r["kafka_timestamp"] >= watermark]
+        for r in ready:
+            k = r["kafka_timestamp"]
+            if last_seen is None or k - last_seen > window:
+                kept.append(r)
+            last_seen = k
+        if pending or (last_seen is not None and last_seen + window >= watermark):
+            messages[identity] = [pending, last_seen]
+        else:
+            del messages[identity]
+    if messages:
+        state.update((json.dumps(messages),))
+        wakeups = [min(r["kafka_timestamp"] for r in p) if p else seen + window
+                   for p, seen in messages.values()]
+        state.setTimeoutTimestamp(min(wakeups) // 1000 + 1)
     elif state.exists:
         state.remove()
     if kept:
         yield _decode(kept)
 
 
-def deduplicated_stream(silver: DataFrame) -> DataFrame:
-    """Silver stream rows that are not retries."""
+def deduplicated_stream(silver: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """Silver stream rows that are not retries. The shard count is part of
+    the state layout: keep it fixed for the life of a checkpoint."""
     flagged = (silver.withColumn("amount_is_null", F.col("amount").isNull())
+               .withColumn("_shard", F.pmod(F.xxhash64(*PAYLOAD_FIELDS), F.lit(shards)))
                .withWatermark("kafka_timestamp", f"{CLOCK_SKEW_SECONDS} seconds"))
-    kept = flagged.groupBy(*PAYLOAD_FIELDS).applyInPandasWithState(
+    kept = flagged.groupBy("_shard").applyInPandasWithState(
         keep_first_copies, ROW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     return (kept.withColumn("amount", F.when(~F.col("amount_is_null"),
                                                F.coalesce(F.col("amount"), F.lit(float("nan")))))

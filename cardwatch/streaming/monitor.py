@@ -149,7 +149,7 @@ class MonitoringRun:
         """Drain all available input through every query, in dependency order,
         and return one status row per query."""
         latest = self.cardholder_updates.agg(F.max("update_timestamp")).first()[0]
-        self.refresh_customers(latest.date() if latest is not None else FIRST_DAY)
+        self.refresh_customers(latest.astimezone(dt.timezone.utc).date() if latest is not None else FIRST_DAY)
         run = RunOptions(available_now=True)
         status = []
         for name, starter in self._define() + [("outbox", self._outbox_starter)]:

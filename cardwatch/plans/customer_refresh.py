@@ -88,9 +88,13 @@ class CustomerDimension:
         fetched.write.mode("errorifexists").parquet(fetched_path)
         fetched = self.spark.read.parquet(fetched_path)
         newest = fetched.agg(F.max("update_timestamp")).first()[0]
-        cursor = newest if newest is not None else last.cursor
+        if newest is None:
+            # Nothing changed: the current snapshot stays published for this day.
+            self._record(last.run + 1, day, last.cursor, last.current_path, last.silver_path,
+                         last.unparsed_open_dates)
+            return
         current = self.spark.read.parquet(last.current_path)
-        self._publish(last.run + 1, day, changes.apply_changes(current, fetched), cursor)
+        self._publish(last.run + 1, day, changes.apply_changes(current, fetched), newest)
 
     def _publish(self, run: int, day: dt.date, current: DataFrame, cursor) -> None:
         attempt = uuid.uuid4().hex

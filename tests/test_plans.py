@@ -34,3 +34,17 @@ def test_history_shuffles_by_customer_and_time_bucket(spark, data_dir):
     assert any("customer_id" in line and "_bucket" in line for line in exchanges)
     assert not any("hashpartitioning(customer_id#" in line and "_bucket" not in line
                    and "Window" in line for line in exchanges)
+
+
+BATCH_JOBS = [name for name in dir(batch)
+              if not name.startswith("_") and callable(getattr(batch, name))
+              and getattr(getattr(batch, name), "__module__", "") == batch.__name__
+              and name not in ("customers_daily_refresh", "linked_customer_groups", "load_customers_bronze",
+                               "dimension_backfill_export", "customer_changes_since")]
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_cross_joins_or_python_anywhere(spark, data_dir, name):
+    text = plan(getattr(batch, name)(spark, f"{data_dir}/sf0.001"))
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert forbidden not in text, f"{name} plans {forbidden}"

@@ -126,7 +126,7 @@ def deduplicated_stream(silver: DataFrame, shards: int = DEFAULT_SHARDS) -> Data
 
 
 def start_dedup(spark: SparkSession, silver: DataFrame, table: str, checkpoint: str,
-                run: RunOptions = RunOptions()) -> StreamingQuery:
+                run: RunOptions = RunOptions(), shards: int = DEFAULT_SHARDS) -> StreamingQuery:
     ledger = BatchLedger(spark, f"{table}_ledger")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -135,7 +135,7 @@ def start_dedup(spark: SparkSession, silver: DataFrame, table: str, checkpoint:
         write_batch_partition(batch, table, batch_id)
         ledger.record(batch_id)
 
-    writer = (deduplicated_stream(silver).writeStream.foreachBatch(handle)
+    writer = (deduplicated_stream(silver, shards).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint).queryName("dedup_transactions"))
     return run.apply(writer).start()
 

@@ -190,7 +190,8 @@ def scored_stream(silver: DataFrame, customers: DataFrame, merchants: DataFrame,
 
 
 def start_fraud_scores(spark: SparkSession, silver: DataFrame, customers: DataFrame, merchants: DataFrame,
-                       table: str, checkpoint: str, run: RunOptions = RunOptions()) -> StreamingQuery:
+                       table: str, checkpoint: str, run: RunOptions = RunOptions(),
+                       shards: int = DEFAULT_SHARDS) -> StreamingQuery:
     """Score a silver stream into ``table``, one partition per batch."""
     ledger = BatchLedger(spark, f"{table}_ledger")
 
@@ -200,7 +201,7 @@ def start_fraud_scores(spark: SparkSession, silver: DataFrame, customers: DataFr
         write_batch_partition(batch, table, batch_id)
         ledger.record(batch_id)
 
-    writer = (scored_stream(silver, customers, merchants).writeStream.foreachBatch(handle)
+    writer = (scored_stream(silver, customers, merchants, shards).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint).queryName("fraud_scores"))
     return run.apply(writer).start()
 

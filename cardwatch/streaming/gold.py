@@ -38,13 +38,14 @@ def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _per_batch(spark: SparkSession, source: DataFrame, table: str, checkpoint: str,
-               run: RunOptions, name: str, build: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+               run: RunOptions, name: str, build: Callable[[DataFrame], DataFrame],
+               files: int | None = None) -> StreamingQuery:
     ledger = BatchLedger(spark, f"{table}_ledger")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):
             return
-        write_batch_partition(build(batch), table, batch_id)
+        write_batch_partition(build(batch), table, batch_id, files)
         ledger.record(batch_id)
 
     writer = (source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -120,7 +121,8 @@ def start_window_counts(spark: SparkSession, silver: DataFrame, table: str, chec
     kept = on_time(count_late(silver, LATE_METRICS)).withWatermark("transaction_timestamp", watermark_delay())
     counts = metrics.count_by_window(kept, duration, slide)
     name = "counts_sliding" if slide else "counts_tumbling"
-    return _per_batch(spark, counts, table, checkpoint, run, name, lambda batch: batch)
+    # A batch closes only the windows its watermark passed: a few rows.
+    return _per_batch(spark, counts, table, checkpoint, run, name, lambda batch: batch, files=1)
 
 
 def close_windows(spark: SparkSession, silver: DataFrame, table: str, duration: str = "1 minute",
@@ -135,4 +137,4 @@ def close_windows(spark: SparkSession, silver: DataFrame, table: str, duration:
     remaining = metrics.count_by_window(on_time(silver), duration, slide).join(
         emitted, "window_start", "left_anti")
     last = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
-    write_batch_partition(remaining, table, (last if last is not None else -1) + 1)
+    write_batch_partition(remaining, table, (last if last is not None else -1) + 1, files=1)

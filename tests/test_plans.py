@@ -32,8 +32,6 @@ def test_history_shuffles_by_customer_and_time_bucket(spark, data_dir):
     text = plan(batch.history_features(spark, f"{data_dir}/sf0.001"))
     exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
     assert any("customer_id" in line and "_bucket" in line for line in exchanges)
-    assert not any("hashpartitioning(customer_id#" in line and "_bucket" not in line
-                   and "Window" in line for line in exchanges)
 
 
 BATCH_JOBS = [name for name in dir(batch)

@@ -46,3 +46,9 @@ def test_no_cross_joins_or_python_anywhere(spark, data_dir, name):
     text = plan(getattr(batch, name)(spark, f"{data_dir}/sf0.001"))
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in text, f"{name} plans {forbidden}"
+
+
+def test_change_fetch_cursor_reaches_the_scan(spark, data_dir):
+    text = plan(batch.customer_changes_since(spark, f"{data_dir}/sf0.001"))
+    scan = [line for line in text.splitlines() if "FileScan" in line][0]
+    assert "PushedFilters: [IsNotNull(update_timestamp), GreaterThanOrEqual(update_timestamp" in scan

@@ -51,18 +51,27 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _solid_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    solid = _SOLID[data]
+    before = np.empty_like(solid)
+    before[:1] = False
+    before[1:] = solid[:-1]
+    before[offsets[:-1][offsets[:-1] < len(data)]] = False
+    return solid, np.flatnonzero(solid & ~before)
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where each word of the texts starts."""
+    return _solid_starts(data, offsets)[1]
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, A-Z lower-cased, and each text's bounds in them.
 
     A word's hash sums its bytes times random numbers drawn by position, so
     equal words always agree and different ones collide with odds near 2^-64.
     """
-    solid = _SOLID[data]
-    before = np.empty_like(solid)
-    before[:1] = False
-    before[1:] = solid[:-1]
-    before[offsets[:-1][offsets[:-1] < len(data)]] = False
-    starts = np.flatnonzero(solid & ~before)
+    solid, starts = _solid_starts(data, offsets)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.empty(0, np.uint64), bounds

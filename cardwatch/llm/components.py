@@ -32,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(down.select(F.col("least").alias("low"), F.explode(F.array("low", "high")).alias("high"))
                        .filter("low < high").distinct(), "links")
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    return members.union(links.select("low", "low").distinct())
+    return stored(members.union(links.select("low", "low").distinct()), "components")
 
 
 def _fingerprint(links: DataFrame) -> tuple:

@@ -13,8 +13,9 @@ Counting. For each candidate pair, every fragment's overlap is counted by
 itself, and the partial counts are summed per pair.
 
 Large groups. Equal sets are represented by one document. Within a shared
-segment each document is paired with one centre only. Pairs of other members
-are compared later, and only if they could still join two components: each
+segment each document is paired with one centre only, and with one centre over
+all its segments at first. Other pairs are compared later, and only if they
+could still join two components: each
 n-gram that no other candidate has widens the gap between two sets, which
 rules out nearly all of them without a comparison.
 """
@@ -88,7 +89,7 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         # Fragments are equal ranges of the hash order.
         part = ((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        own = np.uint64(top) * np.uint64(0x9E3779B97F4A7C15)
+        own = np.uint64(top * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
         keys.append(mix(np.add.reduceat(mix(grams), starts) + part[starts] + own))
         if fragments - len(starts) >= SPARE:
             prefix = len(grams) - -(-len(grams) * percent // 100) + 1
@@ -195,17 +196,21 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     members = stored(members.join(own, "doc_id", "left").fillna(0, ["own"])
                      .filter(f"100 * (size - own) >= {percent} * size"), "members")
 
+    # Each document meets one centre first, then the other centres that it isn't yet
+    # linked to, then whatever else it could join.
     centres = members.groupBy("key").agg(F.min(F.struct("own", "doc_id", "size")).alias("c"))
-    pairs = (members.alias("m").join(centres.select("key", "c.*").alias("c"), "key")
-             .filter("m.doc_id != c.doc_id").filter(_reachable("m", "c", percent))
-             .selectExpr("c.doc_id AS a", "m.doc_id AS b", "m.size + c.size AS sizes").distinct())
-    links = stored(_linked(pairs, segments, percent), "links")
-    found = stored(components(links), "components")
-
-    rest = _other_pairs(members, found, percent)
-    more = stored(_linked(rest, segments, percent), "links")
-    if not more.isEmpty():
-        found = components(links.union(more))
+    pairs = stored(members.alias("m").join(centres.select("key", "c.*").alias("c"), "key")
+                   .filter("m.doc_id != c.doc_id").filter(_reachable("m", "c", percent))
+                   .selectExpr("c.own", "c.doc_id AS a", "m.doc_id AS b", "m.size + c.size AS sizes").distinct(), "pairs")
+    first = pairs.groupBy("b").agg(F.min(F.struct("own", "a", "sizes")).alias("c")).select("c.a", "b", "c.sizes")
+    links = stored(_linked(first, segments, percent), "links")
+    found = components(links)
+    for others in (lambda: _between(pairs.select("a", "b", "sizes"), found),
+                   lambda: _other_pairs(members, found, percent)):
+        more = stored(_linked(others(), segments, percent), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            found = components(links)
 
     leaders = (sets.select(*same_set, F.col("doc_id").alias("node")).join(found, "node", "left")
                .select(*same_set, F.coalesce("component", "node").alias("component_id")))
@@ -213,6 +218,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _between(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b, sizes)`` that lie in different components."""
+    placed = pairs
+    for side in ("a", "b"):
+        placed = (placed.join(found.toDF(side, "component"), side, "left")
+                  .withColumn(f"in_{side}", F.coalesce("component", side)).drop("component"))
+    return placed.filter("in_a != in_b").select("a", "b", "sizes")
+
+
 def _other_pairs(members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a segment, lie in different components and may be linked.
 

@@ -61,17 +61,21 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                salts: int = SALTS) -> DataFrame:
     """The documents, with all their columns, less every copy but the first.
 
-    Of rows that share both id and text, one stays.
+    Of rows that share both id and text, one stays. A row without an id stays only
+    if no copy of it has one. Whole rows take the same three steps as above, so
+    nothing has to be joined back.
     """
-    digest, keep = "__text_sha256", "__keep_id"
-    groups = copy_groups(docs, id_col, text_col)
-    kept = groups.select(F.col("text_sha256").alias(digest), F.col("keep_id").alias(keep))
-    rows = docs.withColumn(digest, F.sha2(F.encode(normalised(F.col(text_col)), "UTF-8"), 256))
-    same = rows[digest].eqNullSafe(kept[digest]) & rows[id_col].eqNullSafe(kept[keep])
-    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, digest]).drop(digest)
+    content = normalised(F.col(text_col))
+    rows = docs.select(F.sha2(F.encode(content, "UTF-8"), 256).alias("digest"), content.alias("content"),
+                       (F.spark_partition_id() % salts).alias("salt"),
+                       F.struct(F.col(id_col).isNull(), id_col).alias("place"), F.struct("*").alias("row"))
+    first = F.min_by("row", "place").alias("row"), F.min("place").alias("place")
+    merged = rows.groupBy("digest", "content", "salt").agg(*first)
+    return merged.groupBy("digest", "content").agg(*first).select("row.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

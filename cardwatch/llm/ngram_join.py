@@ -34,7 +34,7 @@ from cardwatch.llm.components import components
 from cardwatch.llm.tables import corpus, stored
 
 CLASS_RATIO = 1.5  # between the largest sizes of neighbouring classes
-SPARE = 2  # fragments beyond the n-grams in which a pair may differ
+SPARE = 2  # the fewest fragments beyond the n-grams in which a pair may differ
 PARTS = 8  # fragments in which overlaps are counted
 
 
@@ -74,43 +74,72 @@ def size_classes(size: int, percent: int) -> list[int]:
         top = max(top + 1, int(top * CLASS_RATIO))
 
 
+def fragment_counts(top: int, percent: int) -> tuple[int, int]:
+    """How many fragments a class up to ``top`` n-grams has, and how many of them any linked pair shares.
+
+    Linked sets differ in at most ``2 * top * (100 - percent) / (100 + percent)`` n-grams.
+    """
+    most = 2 * top * (100 - percent) // (100 + percent)
+    spare = SPARE + most // 8
+    return most + spare, spare
+
+
 def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set; any two sets that reach the threshold share one.
 
-    In a class of sets up to ``top`` n-grams, a pair differs in at most
-    ``top * (100 - percent) / percent`` of them, so at least ``SPARE`` segments
-    are equal. They have keys unless they are empty in both sets. A set with
-    that many empty segments is also keyed by the n-grams of its prefix: two
-    such sets share one of those.
+    In its class, a linked pair has some equal segments. They have keys unless
+    they are empty in both sets. A set with as many empty segments as that is also
+    keyed by the n-grams of its prefix: two such sets share one of those.
     """
     keys = []
     for top in size_classes(len(grams), percent):
-        fragments = top * (100 - percent) // percent + SPARE
+        fragments, spare = fragment_counts(top, percent)
         # Fragments are equal ranges of the hash order.
         part = ((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         own = np.uint64(top * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
         keys.append(mix(np.add.reduceat(mix(grams), starts) + part[starts] + own))
-        if fragments - len(starts) >= SPARE:
+        if fragments - len(starts) >= spare:
             prefix = len(grams) - -(-len(grams) * percent // 100) + 1
             keys.append(mix(grams[:prefix] ^ own))
     return np.concatenate(keys)
 
 
-def _profiles(n: int, percent: int):
-    """Set size, two fingerprints of the set, and its keys for each document."""
+def _identities(sets: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two fingerprints of each set."""
+    return (np.array([s.sum() for s in sets], np.uint64),
+            np.array([mix(s ^ np.uint64(n)).sum() for s in sets], np.uint64))
+
+
+def _profiles(n: int):
+    """Set size and fingerprints of each document."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_blocks(batches):
             sets = ngram_sets(data, offsets, n)
-            keys = [segment_keys(s, percent) if len(s) else s for s in sets]
-            ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                as_long(np.array([s.sum() for s in sets], np.uint64)),
-                as_long(np.array([mix(s ^ np.uint64(n)).sum() for s in sets], np.uint64)),
-                pa.ListArray.from_arrays(pa.array(ends), as_long(np.concatenate(keys))),
-            ], ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(as_long, _identities(sets, n))],
+                ["doc_id", "n_shingles", "set_a", "set_b"])
+    return run
+
+
+def _keys(n: int, percent: int):
+    """The keys of each distinct set of a task, with one of its documents."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = set()
+        for part, data, offsets in text_blocks(batches):
+            sets = ngram_sets(data, offsets, n)
+            ids, sizes, keys = [], [], []
+            for doc_id, grams, *identity in zip(part.column("doc_id").to_pylist(), sets, *_identities(sets, n), strict=True):
+                if len(grams) and (identity := tuple(map(int, identity))) not in met:
+                    met.add(identity)
+                    ids.append(doc_id)
+                    sizes.append(len(grams))
+                    keys.append(segment_keys(grams, percent))
+            if keys:
+                counts = [len(k) for k in keys]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(np.array(ids, np.int64), counts)), pa.array(np.repeat(np.array(sizes), counts)),
+                     as_long(np.concatenate(keys))], ["doc_id", "size", "key"])
     return run
 
 
@@ -176,18 +205,20 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     smallest doc_id that links lead to. A null or empty text has an empty set
     and stands alone. No link is missed, and no document or bucket is capped.
     """
-    profiles = stored(docs.select("doc_id", "text").mapInArrow(
-        _profiles(n, percent), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), "profiles")
+    texts = docs.select("doc_id", "text")
+    profiles = texts.mapInArrow(_profiles(n), "doc_id long, n_shingles long, set_a long, set_b long")
+    profiles = stored(profiles, "profiles")
     same_set = ["n_shingles", "set_a", "set_b"]
-    sets = (profiles.filter("n_shingles > 0").groupBy(*same_set)
-            .agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys")))
-    members = stored(sets.select("doc_id", F.col("n_shingles").alias("size"), F.explode("keys").alias("key"))
-                     .repartition("key").sortWithinPartitions("key")
-                     .mapInArrow(_shared, "doc_id long, size long, key long"), "members")
+    leaders = profiles.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("leader"))
+    led = stored(profiles.join(leaders, same_set, "left").select("doc_id", "n_shingles", "leader"), "leaders")
+    shared = stored(texts.mapInArrow(_keys(n, percent), "doc_id long, size long, key long")
+                    .repartition("key").sortWithinPartitions("key")
+                    .mapInArrow(_shared, "doc_id long, size long, key long"), "shared")
+    members = stored(shared.join(led, "doc_id").select(F.col("leader").alias("doc_id"), "size", "key").distinct(), "members")
 
     # The n-gram sets of documents that share a segment, and how many n-grams no other of them has.
     candidates = members.select("doc_id").distinct()
-    segments = stored(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
+    segments = stored(texts.join(candidates, "doc_id", "left_semi")
                       .mapInArrow(_segments(n), "doc_id long, part int, grams array<long>"), "segments")
     own = (segments.select("doc_id", F.explode("grams").alias("gram"))
            .groupBy("gram").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
@@ -212,10 +243,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             links = links.union(more)
             found = components(links)
 
-    leaders = (sets.select(*same_set, F.col("doc_id").alias("node")).join(found, "node", "left")
-               .select(*same_set, F.coalesce("component", "node").alias("component_id")))
-    return (profiles.select("doc_id", *same_set).join(leaders, same_set, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return (led.join(found, led.leader == found.node, "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "leader", "doc_id").alias("component_id")))
 
 
 def _between(pairs: DataFrame, found: DataFrame) -> DataFrame:

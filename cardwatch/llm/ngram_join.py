@@ -35,6 +35,7 @@ from cardwatch.llm.tables import corpus, stored
 
 CLASS_RATIO = 1.5  # between the largest sizes of neighbouring classes
 SPARE = 2  # the fewest fragments beyond the n-grams in which a pair may differ
+QUOTA = 1 << 20
 PARTS = 8  # fragments in which overlaps are counted
 
 
@@ -84,14 +85,17 @@ def fragment_counts(top: int, percent: int) -> tuple[int, int]:
     return most + spare, spare
 
 
-def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set; any two sets that reach the threshold share one.
+def segment_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set, each with its quota; any two sets that reach the threshold share one.
+
+    A quota names the class (times ``QUOTA``) and how many of the set's keys there
+    any linked partner shares.
 
     In its class, a linked pair has some equal segments. They have keys unless
     they are empty in both sets. A set with as many empty segments as that is also
     keyed by the n-grams of its prefix: two such sets share one of those.
     """
-    keys = []
+    keys, quotas = [], []
     for top in size_classes(len(grams), percent):
         fragments, spare = fragment_counts(top, percent)
         # Fragments are equal ranges of the hash order.
@@ -99,10 +103,12 @@ def segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         own = np.uint64(top * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
         keys.append(mix(np.add.reduceat(mix(grams), starts) + part[starts] + own))
-        if fragments - len(starts) >= spare:
+        empty = fragments - len(starts)
+        if empty >= spare:
             prefix = len(grams) - -(-len(grams) * percent // 100) + 1
-            keys.append(mix(grams[:prefix] ^ own))
-    return np.concatenate(keys)
+            keys[-1] = np.concatenate([keys[-1], mix(grams[:prefix] ^ own)])
+        quotas.append(np.full(len(keys[-1]), top * QUOTA + min(max(spare - empty, 1), QUOTA - 1)))
+    return np.concatenate(keys), np.concatenate(quotas)
 
 
 def _identities(sets: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,18 +134,19 @@ def _keys(n: int, percent: int):
         met = set()
         for part, data, offsets in text_blocks(batches):
             sets = ngram_sets(data, offsets, n)
-            ids, sizes, keys = [], [], []
+            ids, sizes, keys, quotas = [], [], [], []
             for doc_id, grams, *identity in zip(part.column("doc_id").to_pylist(), sets, *_identities(sets, n), strict=True):
                 if len(grams) and (identity := tuple(map(int, identity))) not in met:
                     met.add(identity)
                     ids.append(doc_id)
                     sizes.append(len(grams))
-                    keys.append(segment_keys(grams, percent))
+                    for found, new in zip((keys, quotas), segment_keys(grams, percent), strict=True):
+                        found.append(new)
             if keys:
                 counts = [len(k) for k in keys]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(np.array(ids, np.int64), counts)), pa.array(np.repeat(np.array(sizes), counts)),
-                     as_long(np.concatenate(keys))], ["doc_id", "size", "key"])
+                     as_long(np.concatenate(keys)), pa.array(np.concatenate(quotas))], ["doc_id", "size", "key", "quota"])
     return run
 
 
@@ -211,10 +218,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     same_set = ["n_shingles", "set_a", "set_b"]
     leaders = profiles.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("leader"))
     led = stored(profiles.join(leaders, same_set, "left").select("doc_id", "n_shingles", "leader"), "leaders")
-    shared = stored(texts.mapInArrow(_keys(n, percent), "doc_id long, size long, key long")
+    shared = stored(texts.mapInArrow(_keys(n, percent), "doc_id long, size long, key long, quota long")
                     .repartition("key").sortWithinPartitions("key")
-                    .mapInArrow(_shared, "doc_id long, size long, key long"), "shared")
-    members = stored(shared.join(led, "doc_id").select(F.col("leader").alias("doc_id"), "size", "key").distinct(), "members")
+                    .mapInArrow(_shared, "doc_id long, size long, key long, quota long"), "shared")
+    members = stored(shared.join(led, "doc_id").select(F.col("leader").alias("doc_id"), "size", "key", "quota")
+                     .distinct(), "members")
+    # A few common segments, as from a shared passage, are too few for a link.
+    enough = (members.groupBy("doc_id", "quota").agg(F.count("*").alias("n"))
+              .filter(F.col("n") >= F.col("quota") % QUOTA).drop("n"))
+    members = stored(members.join(enough, ["doc_id", "quota"], "left_semi").drop("quota"), "members")
 
     # The n-gram sets of documents that share a segment, and how many n-grams no other of them has.
     candidates = members.select("doc_id").distinct()

@@ -21,6 +21,7 @@ from cardwatch.llm.tables import corpus, fold, with_fields
 
 PROFILE_SIZE = 300
 UNKNOWN = "und"
+BLOCK = 1 << 19  # bytes of text at a time; their n-grams take a hundred times as much
 _BITS = np.uint64(21)  # of one code point
 
 
@@ -59,7 +60,7 @@ def letter_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts per language over one task's documents."""
     totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    for part, _, _ in text_blocks(batches):
+    for part, _, _ in text_blocks(batches, block_bytes=BLOCK):
         langs = np.array(part.column("lang").to_pylist(), object)
         texts = np.array([t or "" for t in part.column("text").to_pylist()], object)
         for lang in set(langs):
@@ -131,7 +132,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
     schema = with_fields(kept, "lang_pred string, score double")
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, _ in text_blocks(batches):
+        for part, _, _ in text_blocks(batches, block_bytes=BLOCK):
             grams, owners = letter_ngrams([t or "" for t in part.column("text").to_pylist()])
             order = np.argsort(owners, kind="stable")
             ends = np.searchsorted(owners[order], np.arange(part.num_rows + 1))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructField, TimestampType
 
 from cardwatch.functions.expectations import (
     CUSTOMER_ID_EXPECTATION, TRANSACTION_EXPECTATIONS, enforce,
@@ -21,7 +22,9 @@ from cardwatch.schemas import (
 )
 
 # JSON timestamps without an explicit offset are read as UTC.
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowSingleQuotes": "false",
+                 "allowNonNumericNumbers": "false"}
+ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)\z"
 
 # Text form of the watchlist's effective time, e.g. 07-Nov-2025 20:51:41.
 EFFECTIVE_FROM_PATTERN = "dd-MMM-yyyy HH:mm:ss"
@@ -51,11 +54,33 @@ def land_messages(raw: DataFrame, now: Column | None = None) -> DataFrame:
 def parse_payload(value: Column) -> Column:
     """The 16-field payload struct of a message value.
 
-    A field of the wrong JSON type is NULL on its own (quoted "NaN" is a
-    NaN amount); text that is not a complete object gives all fields NULL.
-    Key names are matched case-sensitively.
+    Each field keeps its JSON type until :func:`typed_field` reads it. Text that
+    does not start with a complete object gives all fields NULL. Key names are
+    matched case-sensitively.
     """
-    return F.from_json(value, TRANSACTION_PAYLOAD, _JSON_OPTIONS)
+    return F.from_json(value, ", ".join(f"{f} variant" for f in PAYLOAD_FIELDS), JSON_OPTIONS)
+
+
+def typed_field(field: StructField) -> Column:
+    """A payload field as its column type; NULL if the JSON value has another type.
+
+    Quoted "NaN" is a NaN amount. Times are ISO-8601 text with Z or an offset.
+    """
+    value = F.col(field.name)
+    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    if isinstance(field.dataType, DoubleType):
+        number = F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(value, "$", "double"))
+        return F.when((kind == "STRING") & (text == "NaN"), float("nan")).otherwise(number)
+    if isinstance(field.dataType, BooleanType):
+        return F.when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+    if isinstance(field.dataType, TimestampType):
+        return F.when((kind == "STRING") & text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    return F.when(kind == "STRING", text)
+
+
+def typed_fields() -> list[Column]:
+    """All payload fields by name, as their column types."""
+    return [typed_field(f).alias(f.name) for f in TRANSACTION_PAYLOAD]
 
 
 def parse_transactions(bronze: DataFrame, now: Column | None = None) -> DataFrame:
@@ -74,7 +99,7 @@ def parse_transactions(bronze: DataFrame, now: Column | None = None) -> DataFram
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("ingestion_timestamp").alias("bronze_ingestion_timestamp"),
     ).select(
-        *PAYLOAD_FIELDS,
+        *typed_fields(),
         "kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp",
         "bronze_ingestion_timestamp",
         _clock(now).alias("silver_ingestion_timestamp"),
@@ -101,12 +126,19 @@ def land_watchlist(files: DataFrame, now: Column | None = None) -> DataFrame:
     JSON object keeps all fields NULL and is rescued whole.
     """
     known = F.array(*[F.lit(f) for f in WATCHLIST_FIELDS])
-    as_map = F.from_json(F.col("body"), "map<string,variant>")
+    as_map = F.from_json(F.col("body"), "map<string,variant>", JSON_OPTIONS)
     extra = F.map_filter(as_map, lambda k, v: ~F.array_contains(known, k))
     rescued = (F.when(as_map.isNull(), F.col("body"))
                .when(F.size(extra) > 0, F.to_json(extra)))
-    record = F.when(as_map.isNotNull(),
-                    F.from_json(F.col("body"), WATCHLIST_RECORD, {"mode": "PERMISSIVE"}))
+    read = F.from_json(F.col("body"), WATCHLIST_RECORD, JSON_OPTIONS)
+
+    def as_written(field: str) -> Column:
+        # The JSON reader would shorten numbers such as 1.50.
+        number = F.schema_of_variant(as_map[field]).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+        digits = F.regexp_extract("body", f'"{field}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+        return F.when(number, digits).otherwise(read[field]).alias(field)
+
+    record = F.when(as_map.isNotNull(), F.struct(*map(as_written, WATCHLIST_FIELDS)))
     return (files.filter(F.col("body").isNotNull() & (F.col("body") != ""))
             .select(record.alias("r"), rescued.alias("_rescued_data"), "file_path")
             .select(*[F.col(f"r.{f}").alias(f) for f in WATCHLIST_FIELDS],

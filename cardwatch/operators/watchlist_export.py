@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.refine import JSON_OPTIONS
 from cardwatch.schemas import WATCHLIST_FIELDS, WATCHLIST_RECORD
 
-_ID_PATTERN = r"^WL[0-9]+$"
+_ID_PATTERN = r"\AWL[0-9]+\z"
 
 
 def id_number(watchlist_id: Column) -> Column:
@@ -28,7 +29,7 @@ def high_water_mark(landed: DataFrame) -> DataFrame:
     Bodies that are not JSON objects and ids of another form are skipped;
     when several id texts share the number, the smallest text is reported.
     """
-    ids = (landed.filter(F.from_json(F.col("body"), "map<string,string>").isNotNull())
+    ids = (landed.filter(F.from_json(F.col("body"), "map<string,string>", JSON_OPTIONS).isNotNull())
            .select(F.from_json(F.col("body"), WATCHLIST_RECORD)["watchlist_id"].alias("watchlist_id"))
            .withColumn("n", id_number(F.col("watchlist_id")))
            .filter(F.col("n") > 0))

@@ -29,5 +29,6 @@ def read_landed_files(spark: SparkSession, path: str, *, stream: bool = False,
 
 
 def write_records(records: DataFrame, path: str, column: str = "record") -> None:
-    """Append one-line JSON records (text) into the landing folder."""
-    records.select(F.col(column).alias("value")).write.mode("append").text(path)
+    """Append one-line JSON records (text) into the landing folder, each as a file of its own."""
+    (records.select(F.col(column).alias("value")).write.mode("append")
+     .option("maxRecordsPerFile", 1).text(path))

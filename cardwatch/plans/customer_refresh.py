@@ -68,10 +68,13 @@ class CustomerDimension:
 
     # -- runs --------------------------------------------------------------
     def initial_load(self, source: DataFrame, start_cursor: dt.datetime) -> None:
-        """Run 0: the full source table; the change cursor starts at ``start_cursor``."""
+        """Run 0: the full source table; the change cursor starts at ``start_cursor``.
+
+        It counts for the day before, so that the first day's changes have a run of their own.
+        """
         if self.latest() is not None:
             return
-        self._publish(0, start_cursor.date(), changes.apply_changes(source, source.limit(0)), start_cursor)
+        self._publish(0, start_cursor.date() - dt.timedelta(days=1), changes.apply_changes(source, source.limit(0)), start_cursor)
 
     def run_day(self, changed_source: DataFrame, day: dt.date) -> None:
         """Fetch rows at or after the cursor and before the end of ``day``,

@@ -4,6 +4,7 @@ shared cards and linked customer groups."""
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,8 +96,7 @@ def shared_cards(silver: DataFrame, customers: DataFrame) -> DataFrame:
                     F.coalesce("holder_ids", F.array().cast("array<string>")).alias("holder_ids")))
 
 
-def linked_customer_groups(spark: SparkSession, silver: DataFrame, work_dir: str,
-                           max_iterations: int = 64) -> DataFrame:
+def linked_customer_groups(spark: SparkSession, silver: DataFrame, work_dir: str) -> DataFrame:
     """Connected groups of customer ids that share a card or a device.
 
     Each card or device links its customers to its smallest customer id (a
@@ -121,7 +121,7 @@ def linked_customer_groups(spark: SparkSession, silver: DataFrame, work_dir: str
 
     labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
     labels = labels.select("node", F.least("node", "label").alias("label"))
-    for i in range(max_iterations):
+    for i in count():
         path = f"{work_dir}/labels_{i}"
         labels.write.mode("errorifexists").parquet(path)
         labels = spark.read.parquet(path)

@@ -85,18 +85,17 @@ def merchant_risk_exposure(silver: DataFrame, merchants: DataFrame) -> DataFrame
 
 
 def approx_distinct_cards_per_window(silver: DataFrame, duration: str = "1 hour",
-                                     rsd: float = 0.003) -> DataFrame:
-    """Exact transactions and HyperLogLog++ distinct cards per window.
+                                     precision: int = 14) -> DataFrame:
+    """Exact transactions and a HyperLogLog estimate of distinct cards per window.
 
-    The sketch merges map-side, so a window's state is a fixed ~200 KB
-    (2^18 registers at this precision) whatever its traffic. The high
-    precision keeps register collisions rare enough that even windows with
-    a dozen cards stay within 5% of the exact count.
+    The sketch merges map-side and holds at most 2^precision registers, about
+    12 KB, whatever the window's traffic. Small windows are counted exactly.
     """
     return (silver.filter(F.col("transaction_timestamp").isNotNull())
             .groupBy(F.window("transaction_timestamp", duration).alias("w"))
             .agg(F.count(F.lit(1)).alias("transactions"),
-                 F.approx_count_distinct("card_number", rsd).cast("double").alias("distinct_cards_estimate"))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("card_number", precision)).cast("double")
+                 .alias("distinct_cards_estimate"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "transactions", "distinct_cards_estimate"))
 

@@ -22,13 +22,21 @@ from cardwatch.sources.tables import RawTables
 REFINED_CONF = "spark.cardwatch.refined"
 
 
+def raw_files(spark: SparkSession, raw_root: str) -> list[str]:
+    """All files of the raw tables that refined tables are made from."""
+    raw = RawTables(spark, raw_root)
+    tables = (raw.txn_messages, raw.cardholders, raw.cardholder_updates, raw.watchlist_landed)
+    return sorted(file for table in tables for file in table().inputFiles())
+
+
 def refined_for(spark: SparkSession, raw_root: str) -> str | None:
-    """The configured warehouse, if it was refined from ``raw_root``."""
+    """The configured warehouse, if it was refined from ``raw_root`` as it is now."""
     warehouse = spark.conf.get(REFINED_CONF, None)
     if not warehouse:
         return None
-    source = spark.read.parquet(f"{warehouse}/_manifest").select(F.first("raw_root")).first()[0]
-    return warehouse if source == raw_root.rstrip("/") else None
+    made = spark.read.parquet(f"{warehouse}/_manifest").first()
+    same = made.raw_root == raw_root.rstrip("/") and made.files == raw_files(spark, raw_root)
+    return warehouse if same else None
 
 
 class Inputs:

@@ -3,7 +3,8 @@
 ``refine_all`` parses and cleans the raw tables of one folder a single time
 and stores the refined tables (bronze and silver transactions and watchlist,
 current customers, silver customers, customer versions, current watchlist)
-as Parquet under a warehouse folder, with a manifest naming the raw folder.
+as Parquet under a warehouse folder, with a manifest naming the raw folder
+and its files. Once these change, jobs go back to the raw tables.
 After ``use_refined(spark, warehouse)``, every job that is given that raw
 folder reads the stored tables instead of re-parsing raw messages, so
 column pruning and predicate pushdown reach columnar files.
@@ -13,7 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from cardwatch.plans.inputs import REFINED_CONF, Inputs
+from cardwatch.plans.inputs import REFINED_CONF, Inputs, raw_files
+
 __all__ = ["REFINED_CONF", "REFINED_TABLES", "refine_all", "use_refined"]
 
 REFINED_TABLES = (
@@ -30,9 +32,10 @@ def refine_all(spark: SparkSession, raw_root: str, warehouse: str) -> None:
     never used.
     """
     inputs = Inputs(spark, raw_root, use_stored=False)
+    files = raw_files(spark, raw_root)
     for name in REFINED_TABLES:
         getattr(inputs, name).write.mode("errorifexists").parquet(f"{warehouse}/{name}")
-    (spark.createDataFrame([(raw_root.rstrip("/"),)], "raw_root string").coalesce(1)
+    (spark.createDataFrame([(raw_root.rstrip("/"), files)], "raw_root string, files array<string>").coalesce(1)
      .write.mode("errorifexists").parquet(f"{warehouse}/_manifest"))
 
 

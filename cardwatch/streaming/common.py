@@ -85,11 +85,11 @@ class BatchLedger:
 def write_batch_partition(df: DataFrame, table: str, batch_id: int, files: int | None = None) -> None:
     """Replace the table's partition for ``batch_id`` with ``df``.
 
-    ``files`` caps the number of files written (without a shuffle), for
-    outputs known to be small, such as the windows one batch closes.
+    ``files`` sets the number of files written, for outputs known to be small,
+    such as the windows one batch closes. The work before stays parallel.
     """
     if files:
-        df = df.coalesce(files)
+        df = df.repartition(files)
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(table))

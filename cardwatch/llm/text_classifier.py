@@ -137,8 +137,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> TextCla
         return TextClassifier([only], np.empty(0, np.int64), np.zeros((1, 0)), np.zeros(1))
     counts = np.stack([sums.column(n).to_numpy() for n in names])
     ratios, z = log_count_ratios(counts, totals)
-    # Every class has an equal share of the features, so none is left with weak ones.
-    best = np.unique(np.argsort(-np.abs(z), axis=1, kind="stable")[:, :FEATURES // len(classes)])
+    # Each class in turn gives its strongest n-gram, so none is left with weak ones.
+    places = np.argsort(np.argsort(-np.abs(z), axis=1, kind="stable"), axis=1)
+    best = np.argsort(places.min(axis=0), kind="stable")[:FEATURES]
     best = best[np.abs(z[:, best]).max(axis=0) >= LEAST_Z]
     buckets, ratios = sums.column("bucket").to_numpy()[best], ratios[:, best]
 
@@ -161,10 +162,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> TextCla
 
 def log_count_ratios(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per class and n-gram: log odds of containing it against all other classes, and its z score."""
-    inside, outside = counts + 0.5, counts.sum(axis=0) - counts + 0.5
+    inside, outside = counts, counts.sum(axis=0) - counts
     own, other = totals[:, None] + 1, totals.sum() - totals[:, None] + 1
-    ratios = np.log(inside / own) - np.log(outside / other)
-    return ratios, ratios / np.sqrt(np.maximum(1 / inside - 1 / own + 1 / outside - 1 / other, 1e-9))
+    ratios = np.log((inside + 0.5) / own) - np.log((outside + 0.5) / other)
+    share = (inside + outside) / (own + other)
+    return ratios, (inside / own - outside / other) / np.sqrt(share * (1 - share) * (1 / own + 1 / other))
 
 
 def _regress(seen: np.ndarray, label: np.ndarray, ratios: np.ndarray, steps: int = 200,

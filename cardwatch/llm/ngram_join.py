@@ -170,6 +170,29 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = rows.slice(rows.num_rows - 1), passed
 
 
+def parity_bits(grams: np.ndarray, top: int) -> np.ndarray:
+    """For each of at least ``top`` ranges of the hash order, whether a set has an odd number of n-grams there.
+
+    Two sets differ in at least as many n-grams as in these bits.
+    """
+    width = -(-top // 64) * 64
+    places = ((grams >> np.uint64(32)) * np.uint64(width)) >> np.uint64(32)
+    return np.packbits((np.bincount(places.astype(np.int64), minlength=width) & 1).astype(bool)).view(np.int64)
+
+
+def _parities(n: int, percent: int):
+    """Each document's parity bits in every class where it meets partners."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in text_blocks(batches):
+            rows = [(doc_id, top, parity_bits(grams, top))
+                    for doc_id, grams in zip(part.column("doc_id").to_pylist(), ngram_sets(data, offsets, n), strict=True)
+                    for top in size_classes(len(grams), percent)]
+            ids, tops, bits = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(tops, pa.int64()),
+                                              pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "top", "bits"])
+    return run
+
+
 def _segments(n: int):
     """Each document's n-grams, one row for each of the global order's parts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +249,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     # A few common segments, as from a shared passage, are too few for a link.
     enough = (members.groupBy("doc_id", "quota").agg(F.count("*").alias("n"))
               .filter(F.col("n") >= F.col("quota") % QUOTA).drop("n"))
-    members = stored(members.join(enough, ["doc_id", "quota"], "left_semi").drop("quota"), "members")
+    members = stored(members.join(enough, ["doc_id", "quota"], "left_semi")
+                     .withColumn("quota", F.expr(f"quota div {QUOTA}")).withColumnRenamed("quota", "top"), "members")
 
     # The n-gram sets of documents that share a segment, and how many n-grams no other of them has.
     candidates = members.select("doc_id").distinct()
@@ -249,7 +273,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     links = stored(_linked(first, segments, percent), "links")
     found = components(links)
     for others in (lambda: _between(pairs.select("a", "b", "sizes"), found),
-                   lambda: _other_pairs(members, found, percent)):
+                   lambda: _other_pairs(members, found, texts, n, percent)):
         more = stored(_linked(others(), segments, percent), "links")
         if not more.isEmpty():
             links = links.union(more)
@@ -268,25 +292,33 @@ def _between(pairs: DataFrame, found: DataFrame) -> DataFrame:
     return placed.filter("in_a != in_b").select("a", "b", "sizes")
 
 
-def _other_pairs(members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def _other_pairs(members: DataFrame, found: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs that share a segment, lie in different components and may be linked.
 
     Members of a segment are first gathered by size and own n-grams. Only where
-    two such cells could hold a link are their documents paired.
+    two such cells could hold a link do their documents meet, and only those pairs
+    come out whose parity bits allow a link.
     """
     placed = (members.join(found, members.doc_id == found.node, "left")
-              .select("key", "size", "own", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+              .select("key", "top", "size", "own", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     cells = placed.groupBy("key", "size", "own").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     split = (cells.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
              .filter("low < high").select("key"))
     cells = cells.join(split, "key", "left_semi")
-    met = (cells.alias("x").join(cells.alias("y"), "key")
-           .filter("(x.size, x.own) <= (y.size, y.own)")
-           .filter("least(x.low, y.low) < greatest(x.high, y.high)").filter(_reachable("x", "y", percent))
-           .selectExpr("key", "x.size AS size", "x.own AS own", "y.size AS size_b", "y.own AS own_b"))
-    first = met.join(placed.withColumnsRenamed({"doc_id": "a", "component": "from"}), ["key", "size", "own"])
-    other = placed.toDF("key", "size_b", "own_b", "b", "to")
-    return (first.join(other, ["key", "size_b", "own_b"]).filter("`from` != `to` AND a != b")
+    met = stored(cells.alias("x").join(cells.alias("y"), "key")
+                 .filter("(x.size, x.own) <= (y.size, y.own)")
+                 .filter("least(x.low, y.low) < greatest(x.high, y.high)").filter(_reachable("x", "y", percent))
+                 .selectExpr("key", "x.size AS size", "x.own AS own", "y.size AS size_b", "y.own AS own_b"), "cells")
+    sides = met.select("key", "size", "own").union(met.select("key", "size_b", "own_b")).distinct()
+    placed = stored(placed.join(sides, ["key", "size", "own"], "left_semi"), "placed")
+    parities = (texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+                .mapInArrow(_parities(n, percent), "doc_id long, top long, bits array<long>"))
+    placed = placed.join(parities, ["doc_id", "top"]).select("key", "size", "own", "doc_id", "component", "bits")
+    first = met.join(placed.toDF("key", "size", "own", "a", "from", "bits_a"), ["key", "size", "own"])
+    other = placed.toDF("key", "size_b", "own_b", "b", "to", "bits_b")
+    gap = "aggregate(zip_with(bits_a, bits_b, (p, q) -> bit_count(p ^ q)), 0, (sum, n) -> sum + n)"
+    near = F.expr(f"`from` != `to` AND a != b AND {100 + percent} * {gap} <= {100 - percent} * (size + size_b)")
+    return (first.join(other, ["key", "size_b", "own_b"]).filter(near)
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "size + size_b AS sizes").distinct())
 
 

@@ -77,22 +77,31 @@ class BatchLedger:
         except AnalysisException:  # no marker: the batch has not finished
             return False
 
+    def finished(self) -> DataFrame:
+        """The finished batches' ids as a stream; each comes once."""
+        return self.spark.readStream.schema("batch_id long, batch long").parquet(self.path).select("batch_id")
+
     def record(self, batch_id: int) -> None:
         (self.spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
          .write.mode("append").parquet(self._marker(batch_id)))
 
 
+def ledger_of(spark: SparkSession, table: str) -> BatchLedger:
+    """The ledger beside a table that is written batch by batch."""
+    return BatchLedger(spark, f"{table}_ledger")
+
+
 def write_batch_partition(df: DataFrame, table: str, batch_id: int, files: int | None = None) -> None:
     """Replace the table's partition for ``batch_id`` with ``df``.
 
+    An empty batch leaves an empty file, which carries the table's columns, and
+    replaces what an earlier attempt at the batch wrote.
     ``files`` sets the number of files written, for outputs known to be small,
     such as the windows one batch closes. The work before stays parallel.
     """
     if files:
         df = df.repartition(files)
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(table))
+    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
 def observed(query: StreamingQuery, name: str, field: str) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch.operators import alerts, metrics
 from cardwatch.schemas import SILVER_TRANSACTION, SILVER_WATCHLIST
 from cardwatch.streaming.common import (
-    BatchLedger, RunOptions, count_late, on_time, watermark_delay, write_batch_partition,
+    RunOptions, count_late, ledger_of, on_time, watermark_delay, write_batch_partition,
 )
 
 Snapshot = Callable[[], DataFrame]
@@ -40,7 +40,7 @@ def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
 def _per_batch(spark: SparkSession, source: DataFrame, table: str, checkpoint: str,
                run: RunOptions, name: str, build: Callable[[DataFrame], DataFrame],
                files: int | None = None) -> StreamingQuery:
-    ledger = BatchLedger(spark, f"{table}_ledger")
+    ledger = ledger_of(spark, table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.done(batch_id):

@@ -14,24 +14,24 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.plans.customer_refresh import CustomerDimension
-from cardwatch.schemas import LANDED_FILE
+from cardwatch.schemas import LANDED_FILE, SILVER_WATCHLIST
 from cardwatch.sources import broker
 from cardwatch.streaming import dedup, gold, ingest, outbox, scoring
 from cardwatch.streaming.common import RunOptions
 
-FIRST_DAY = dt.date(2026, 3, 2)
-
 
 class MonitoringRun:
     def __init__(self, spark: SparkSession, root: str, message_source: str, watchlist_landing: str,
                  cardholders: DataFrame, cardholder_updates: DataFrame, merchants: DataFrame,
-                 kafka: dict[str, str] | None = None):
-        """``message_source`` is a folder of landed broker messages, unless
+                 first_day: dt.date, kafka: dict[str, str] | None = None):
+        """``first_day`` is the first one whose customer changes ``cardholders``
+        lacks. ``message_source`` is a folder of landed broker messages, unless
         ``kafka`` options are given; ``watchlist_landing`` holds the landed
         watchlist file manifest (file_path, landed_at, body)."""
         self.spark = spark
@@ -41,6 +41,7 @@ class MonitoringRun:
         self.cardholders = cardholders
         self.cardholder_updates = cardholder_updates
         self.merchants = merchants
+        self.first_day = first_day
         self.kafka = kafka
         self.customers_store = CustomerDimension(spark, self.path("customers"))
         self.queries: dict[str, StreamingQuery] = {}
@@ -54,18 +55,16 @@ class MonitoringRun:
 
     # -- customer dimension --------------------------------------------------
     def refresh_customers(self, through: dt.date) -> None:
+        """Merge all changes up to the end of a day, in one run however many days are missing."""
         self.customers_store.initial_load(
-            self.cardholders, dt.datetime.combine(FIRST_DAY, dt.time(), dt.timezone.utc))
-        day = FIRST_DAY
-        while day <= through:
-            self.customers_store.run_day(self.cardholder_updates, day)
-            day += dt.timedelta(days=1)
+            self.cardholders, dt.datetime.combine(self.first_day, dt.time(), dt.timezone.utc))
+        self.customers_store.run_day(self.cardholder_updates, through)
 
     def customers(self) -> DataFrame:
         return self.customers_store.silver()
 
     def watchlist(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("watchlist_silver"))
+        return self.spark.read.schema(SILVER_WATCHLIST).parquet(self.path("watchlist_silver"))
 
     # -- queries ---------------------------------------------------------------
     def _messages(self) -> DataFrame:
@@ -106,32 +105,41 @@ class MonitoringRun:
         ]
 
     def _outbox_starter(self, run: RunOptions) -> StreamingQuery:
-        hv_schema = self.spark.read.parquet(self.path("gold_high_value")).schema
-        wl_schema = self.spark.read.parquet(self.path("gold_watchlist")).schema
         return outbox.start_outbox(
-            self.spark, outbox.read_alert_stream(self.spark, self.path("gold_high_value"), hv_schema),
-            outbox.read_alert_stream(self.spark, self.path("gold_watchlist"), wl_schema),
-            self.path("outbox"), self.path("outbox_counts"), self.checkpoint("outbox"), run)
+            self.spark, self.path("gold_high_value"), self.path("gold_watchlist"), self.path("outbox"), self.path("outbox_counts"), self.checkpoint("outbox"), run)
 
     def start_all(self, run: RunOptions = RunOptions(available_now=False)) -> dict[str, StreamingQuery]:
-        """Start every query continuously (the outbox once both alert tables exist)."""
-        for name, starter in self._define():
-            self._starters[name] = starter
-            self.queries[name] = starter(run)
-        self._starters["outbox"] = self._outbox_starter
+        """Refresh the customers, then start every query whose inputs exist.
+
+        On a new store some tables appear only once the queries before them have
+        run; ``supervise`` starts the rest then.
+        """
+        self.refresh_customers(_today())
+        self._starters = dict([*self._define(), ("outbox", self._outbox_starter)])
+        for name in self._starters:
+            self._start(name, run)
         return self.queries
 
+    def _start(self, name: str, run: RunOptions) -> None:
+        """Start a query, unless a table that it reads isn't there yet."""
+        try:
+            if name == "watchlist_alerts":
+                self.watchlist()  # read by each batch, so the query itself would start without it
+            self.queries[name] = self._starters[name](run)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+
     def supervise(self, run: RunOptions, poll_seconds: float = 30.0, max_restarts: int = 3,
                   until: Callable[[], bool] = lambda: False) -> None:
-        """Restart failed queries from their checkpoints; refresh customers daily."""
+        """Restart stopped queries from their checkpoints; refresh customers daily."""
         restarts: dict[str, int] = {}
         refreshed = None
         while not until():
-            today = dt.datetime.now(dt.timezone.utc).date()
-            if refreshed != today:
+            if refreshed != (today := _today()):
                 self.refresh_customers(today)
                 refreshed = today
-            for name, starter in self._starters.items():
+            for name in self._starters:
                 q = self.queries.get(name)
                 if q is not None and q.isActive:
                     continue
@@ -139,17 +147,14 @@ class MonitoringRun:
                     restarts[name] = restarts.get(name, 0) + 1
                     if restarts[name] > max_restarts:
                         raise RuntimeError(f"{name} failed {max_restarts} times: {q.exception()}")
-                try:
-                    self.queries[name] = starter(run)
-                except Exception:  # inputs of a query not there yet
-                    continue
+                self._start(name, run)
             time.sleep(poll_seconds)
 
     def run_once(self) -> DataFrame:
         """Drain all available input through every query, in dependency order,
         and return one status row per query."""
         latest = self.cardholder_updates.agg(F.max("update_timestamp")).first()[0]
-        self.refresh_customers(latest.astimezone(dt.timezone.utc).date() if latest is not None else FIRST_DAY)
+        self.refresh_customers(latest.astimezone(dt.timezone.utc).date() if latest is not None else self.first_day)
         run = RunOptions(available_now=True)
         status = []
         for name, starter in self._define() + [("outbox", self._outbox_starter)]:
@@ -160,3 +165,7 @@ class MonitoringRun:
             rows = sum(int(p.numInputRows) for p in q.recentProgress)
             status.append((name, len(q.recentProgress), rows))
         return self.spark.createDataFrame(status, "query string, batches int, input_rows long")
+
+
+def _today() -> dt.date:
+    return dt.datetime.now(dt.timezone.utc).date()

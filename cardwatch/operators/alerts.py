@@ -144,3 +144,26 @@ def active_watchlist_alerts(txns: DataFrame, current_watchlist: DataFrame,
     matches = match_watchlist(timed, active).filter(
         F.col("watchlist_effective_from") <= F.col("transaction_timestamp"))
     return watchlist_alert_columns(matches, customers, now)
+
+
+# Which transaction column holds the id that a watchlist entry of each type lists.
+ENTITY_COLUMNS = {"DEVICE": "device_id", "MERCHANT": "merchant_id", "CUSTOMER": "customer_id"}
+
+
+def entity_matches(txns: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Every pairing of a transaction with a watchlist entry for its device, merchant or customer.
+
+    Letter case does not matter; status and effective time are returned but do
+    not limit the match. Each transaction offers its three ids to one join, so
+    the transactions are read once.
+    """
+    ids = F.explode(F.array(*(F.struct(F.lit(kind).alias("watch_type"), F.upper(column).alias("listed"))
+                              for kind, column in ENTITY_COLUMNS.items())))
+    offered = txns.select(
+        "kafka_topic", "kafka_partition", "kafka_offset", "transaction_id", "customer_id", "merchant_id",
+        "device_id", "amount", "currency", "transaction_timestamp", ids.alias("id")).select("*", "id.*").drop("id")
+    entries = watchlist_side(watchlist).withColumn("listed", F.upper("entity_id"))
+    return offered.join(entries, ["watch_type", "listed"]).select(
+        *[c for c in offered.columns if c not in ("watch_type", "listed")],
+        "watchlist_id", "watch_type", "entity_id", "risk_level", "action", "reason_code",
+        "watchlist_status", "watchlist_effective_from")

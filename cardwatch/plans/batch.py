@@ -158,6 +158,12 @@ def watchlist_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts.watchlist_alerts(i.transactions_silver, i.watchlist_silver, i.customers_silver, i.now)
 
 
+def watchlist_entity_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose device, merchant or customer is on the watchlist."""
+    i = Inputs(spark, root)
+    return alerts.entity_matches(i.transactions_silver, i.watchlist_current)
+
+
 def watchlist_active_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Watchlist alerts for active entries already in effect, each entry once."""
     i = Inputs(spark, root)

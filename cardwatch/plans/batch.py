@@ -41,6 +41,11 @@ def transactions_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.transactions_quality_report(Inputs(spark, root).transactions_parsed)
 
 
+def payload_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types that producers really send."""
+    return quality.payload_drift_report(Inputs(spark, root).transactions_bronze)
+
+
 def rejected_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Messages the silver load drops, with the rules they fail."""
     return quality.rejected_transactions(Inputs(spark, root).transactions_bronze, TRANSACTION_EXPECTATIONS)

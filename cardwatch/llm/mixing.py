@@ -4,7 +4,8 @@ A classifier trained on a labelled table gives each document a probability for
 every domain. A document's rate says how often it should appear in the mix.
 Rates start at 1 and are fitted by projected gradient least squares: the
 expected tokens of each domain (rate times tokens times probability, summed)
-should match the targets, and no rate is negative.
+should match the targets, and no rate is negative. Unless a size is asked for,
+no document of the domain with the largest target is left out.
 
 Only one number per domain goes back and forth between the driver and the
 tasks in each step. Tasks recompute the rates from the steps so far, so no
@@ -45,11 +46,15 @@ def memberships(docs: DataFrame, model: TextClassifier) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, posteriors array<double>")
 
 
-def _rates(posteriors: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """Every document's rate after these steps, each a slope per domain."""
+def _rates(posteriors: np.ndarray, steps: list[np.ndarray], kept: int | None) -> np.ndarray:
+    """Every document's rate after these steps, each a slope per domain.
+
+    No rate is negative, and none below 1 where ``kept`` is the likeliest domain.
+    """
     rates = np.ones(len(posteriors))
+    least = (posteriors.argmax(axis=1) == kept).astype(float) if kept is not None else 0.0
     for step in steps:
-        rates = np.maximum(rates - posteriors @ step, 0.0)
+        rates = np.maximum(rates - posteriors @ step, least)
     return rates
 
 
@@ -57,14 +62,14 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("posteriors").flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
-def _domain_tokens(members: DataFrame, steps: list[np.ndarray], classes: int) -> np.ndarray:
+def _domain_tokens(members: DataFrame, steps: list[np.ndarray], classes: int, kept: int | None) -> np.ndarray:
     """Expected tokens of every domain at the present rates."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(classes)
         for batch in batches:
             if batch.num_rows:
                 found = _matrix(batch)
-                sums += (_rates(found, steps) * batch.column("n_tokens").to_numpy()) @ found
+                sums += (_rates(found, steps, kept) * batch.column("n_tokens").to_numpy()) @ found
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(classes)), pa.array(sums)], ["domain", "tokens"])
 
     sums = members.mapInArrow(run, "domain long, tokens double").groupBy("domain").agg(F.sum("tokens").alias("tokens"))
@@ -74,34 +79,39 @@ def _domain_tokens(members: DataFrame, steps: list[np.ndarray], classes: int) ->
     return out
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, tokens: float | None = None) -> list[np.ndarray]:
+def fit_rates(members: DataFrame, targets: np.ndarray,
+              tokens: float | None = None) -> tuple[list[np.ndarray], int | None]:
     """Gradient steps that bring the domains' tokens to ``targets``, shares that sum to 1.
 
-    The mix holds ``tokens`` tokens, or if None as many as it can without
-    repeating a domain. A domain's squared error is divided by its tokens at
-    rate 1, and a document's slope by its own tokens. The steps then have norm
-    1 at most whatever the corpus, so a step length of 1 always converges. The
-    fit ends when every domain is within ``TOLERANCE`` of its target, or when a
-    step no longer lowers the error by a thousandth: the targets can't all be
-    met then, as for a domain without documents.
+    The mix holds ``tokens`` tokens. If None, the domain with the largest target
+    sets the size: none of its documents gets a rate below 1, and scarcer domains
+    are repeated. That domain is returned beside the steps. A domain's squared
+    error is divided by its tokens at rate 1, and a document's slope by its own
+    tokens. The steps then have norm 1 at most whatever the corpus, so a step
+    length of 1 always converges. The fit ends when every domain is within
+    ``TOLERANCE`` of its target, or when a step no longer lowers the error by a
+    thousandth: the targets can't all be met then, as for a domain without
+    documents.
     """
     steps: list[np.ndarray] = []
-    before = now = _domain_tokens(members, steps, len(targets))
+    before = now = _domain_tokens(members, steps, len(targets), None)
     present = before > 0
     if not present.any():
-        return steps
+        return steps, None
+    kept = None
     if tokens is None:
-        wanted = present & (targets > 0)
-        tokens = float((before[wanted] / targets[wanted]).min()) if wanted.any() else 0.0
+        # Of equal targets, the domain with more tokens counts.
+        kept = int(np.lexsort((before, np.where(present, targets, -1.0)))[-1])
+        tokens = float(before[kept] / targets[kept]) if targets[kept] > 0 else 0.0
     goal, weights = targets * tokens, np.where(present, before, np.inf)
     error = np.inf
     while True:
         gap = np.where(present, now - goal, 0.0)
         last, error = error, float((gap ** 2 / weights).sum())
         if np.all(np.abs(gap) <= TOLERANCE * np.maximum(goal, TOLERANCE * tokens)) or error > 0.999 * last:
-            return steps
+            return steps, kept
         steps.append(gap / weights)
-        now = _domain_tokens(members, steps, len(targets))
+        now = _domain_tokens(members, steps, len(targets), kept)
 
 
 def document_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
@@ -119,7 +129,7 @@ def document_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     model = fit(docs if labelled_docs is None else labelled_docs, labels)
     members = stored(memberships(docs, model), "memberships")
     shares = np.array([max(targets.get(c, 0.0), 0.0) for c in model.classes])
-    steps = fit_rates(members, shares / max(shares.sum(), 1e-300), tokens)
+    steps, kept = fit_rates(members, shares / max(shares.sum(), 1e-300), tokens)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +138,7 @@ def document_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("n_tokens"),
                      pa.array([model.classes[k] for k in found.argmax(axis=1)]), pa.array(found.max(axis=1)),
-                     pa.array(_rates(found, steps))], ["doc_id", "n_tokens", "domain", "posterior", "rate"])
+                     pa.array(_rates(found, steps, kept))], ["doc_id", "n_tokens", "domain", "posterior", "rate"])
 
     rates = members.mapInArrow(run, "doc_id long, n_tokens long, domain string, posterior double, rate double")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)

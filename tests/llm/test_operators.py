@@ -86,6 +86,20 @@ def test_classifier_and_mix_find_marked_texts(spark):
     assert abs(tokens[True] / tokens.sum() - 0.1) < 0.02 and (rates.rate >= 0).all()
 
 
+def test_scarce_domain_does_not_shrink_the_mix(spark):
+    pick = np.random.default_rng(2)
+    words = ["alpha", "beta", "gamma", "delta", "omega"]
+    # Made-up texts, of which one in a hundred is marked.
+    docs = documents(spark, [(i, " ".join([*pick.choice(words, 20), "vile" if i % 100 == 0 else "kind"]))
+                             for i in range(3000)])
+    labels = docs.selectExpr("doc_id", "IF(doc_id % 100 = 0, 'toxic', 'clean') AS label")
+    rates = mixing.document_rates(docs, labels, {"clean": 0.9, "toxic": 0.1}).toPandas()
+    marked = rates.doc_id % 100 == 0
+    assert (rates.rate[~marked] >= 1).all() and (rates.copies[~marked] >= 1).all()
+    tokens = rates.rate * rates.n_tokens
+    assert abs(tokens[marked].sum() / tokens.sum() - 0.1) < 0.02
+
+
 def test_language_model_counts(spark):
     docs = documents(spark)
     found = {r.doc_id: r for r in lm_scoring.score(docs, docs.filter("doc_id != 2")).collect()}

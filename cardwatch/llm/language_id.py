@@ -146,7 +146,12 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
 
 
 def keep_recognised(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
-    """The documents in which a language can be recognised, columns unchanged."""
+    """The documents in which a language can be recognised, columns unchanged.
+
+    Without any profile, these are all documents that have a letter.
+    """
+    if not profiles:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     # Predictions travel under the ids' side of the row, so a clashing column survives.
     judged = docs.select(F.struct("*").alias("row"), "text")
     return identify(judged, profiles).filter(F.col("lang_pred") != UNKNOWN).select("row.*")

@@ -62,6 +62,12 @@ def test_languages_and_odd_texts(spark):
     assert found == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und", 6: "en"}
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark):
+    docs = documents(spark, [*TEXTS, (7, "\u732b")]).withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.keep_recognised(docs, language_id.learn_profiles(docs))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 6, 7}
+
+
 def test_tokens_match_the_public_library(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -91,18 +91,18 @@ def fit_rates(members: DataFrame, targets: np.ndarray,
     length of 1 always converges. The fit ends when every domain is within
     ``TOLERANCE`` of its target, or when a step no longer lowers the error by a
     thousandth: the targets can't all be met then, as for a domain without
-    documents.
+    documents. If no domain with tokens has a target, all rates stay at 1.
     """
     steps: list[np.ndarray] = []
     before = now = _domain_tokens(members, steps, len(targets), None)
     present = before > 0
-    if not present.any():
+    if not (targets[present] > 0).any():
         return steps, None
     kept = None
     if tokens is None:
         # Of equal targets, the domain with more tokens counts.
         kept = int(np.lexsort((before, np.where(present, targets, -1.0)))[-1])
-        tokens = float(before[kept] / targets[kept]) if targets[kept] > 0 else 0.0
+        tokens = float(before[kept] / targets[kept])
     goal, weights = targets * tokens, np.where(present, before, np.inf)
     error = np.inf
     while True:
@@ -119,7 +119,8 @@ def document_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     """Every document's rate in a mix with these shares of tokens per domain.
 
     ``labels(doc_id, label)`` names the domain of some documents of
-    ``labelled_docs`` (by default ``docs``). Domains without a target get none.
+    ``labelled_docs`` (by default ``docs``). Domains without a target get none, but
+    if no known domain has one, as without any usable label, all rates are 1.
     Returns doc_id, n_tokens, domain (the likeliest), posterior (its
     probability), rate, and copies: the rate rounded up or down at random by a
     hash of the id, so that it holds on average. Texts that are null or empty

@@ -106,6 +106,13 @@ def test_scarce_domain_does_not_shrink_the_mix(spark):
     assert abs(tokens[marked].sum() / tokens.sum() - 0.1) < 0.02
 
 
+def test_mix_without_usable_labels_keeps_all(spark):
+    docs = documents(spark)
+    for rows in ([], [(1, None), (99, "clean")]):
+        labels = spark.createDataFrame(rows, "doc_id long, label string")
+        assert sorted(r.doc_id for r in mixing.mixed(docs, labels, mixing.TARGETS).collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_language_model_counts(spark):
     docs = documents(spark)
     found = {r.doc_id: r for r in lm_scoring.score(docs, docs.filter("doc_id != 2")).collect()}

@@ -18,6 +18,10 @@ all its segments at first. Other pairs are compared later, and only if they
 could still join two components: each
 n-gram that no other candidate has widens the gap between two sets, which
 rules out nearly all of them without a comparison.
+
+Numbers of links. Linked documents lie in one component, so all pairs of distinct
+sets within each are compared. A large component is cut into blocks, and every two
+blocks meet in a task of their own. Only sums per document come out.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ CLASS_RATIO = 1.5  # between the largest sizes of neighbouring classes
 SPARE = 2  # the fewest fragments beyond the n-grams in which a pair may differ
 QUOTA = 1 << 20
 PARTS = 8  # fragments in which overlaps are counted
+BLOCK_GRAMS = 1 << 16  # of the sets that meet another block of their component together
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]:
@@ -226,14 +231,105 @@ def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
             .filter(f"100 * overlap >= {percent} * (sizes - overlap)").select("a", "b"))
 
 
+def _count_links(percent: int):
+    """Of rows sorted by their two blocks, how many documents of the other block each set is linked to."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _meetings(batches):
+            grams = rows.column("grams").combine_chunks()
+            sizes = grams.value_lengths().to_numpy().astype(np.int64)
+            codes = np.unique(grams.flatten().to_numpy(), return_inverse=True)[1]
+            starts = np.cumsum(sizes) - sizes
+            ids, copies = rows.column("doc_id").to_numpy(), rows.column("copies").to_numpy()
+            second = rows.column("own").to_numpy() != rows.column("low").to_numpy()
+            # A block that meets itself has no second side.
+            alone = not second.any() and rows.column("low")[0] == rows.column("high")[0]
+            split = 0 if alone else int(np.count_nonzero(~second))
+            links = np.zeros(len(ids), np.int64)
+            if split < len(ids):
+                others, at = codes[starts[split]:], starts[split:] - starts[split]
+                marked = np.zeros(int(codes.max()) + 1, bool)
+                for k in range(len(ids) if alone else split):
+                    own = codes[starts[k]:starts[k] + sizes[k]]
+                    marked[own] = True
+                    overlap = np.add.reduceat(marked[others], at, dtype=np.int64)
+                    marked[own] = False
+                    linked = 100 * overlap >= percent * (sizes[k] + sizes[split:] - overlap)
+                    if alone:
+                        linked[k] = False
+                    else:
+                        links[split:][linked] += copies[k]
+                    links[k] += copies[split:][linked].sum()
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], ["doc_id", "n"])
+    return run
+
+
+def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Consecutive rows of the same component and blocks, as one table each."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(c).to_numpy() for c in ("component", "low", "high")], axis=1)
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)], strict=True):
+            if held and tuple(keys[a]) != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            last = tuple(keys[a])
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _link_numbers(led: DataFrame, found: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """``(node, n_links)``: to how many documents with other n-gram sets each set of a component is linked."""
+    copies = led.groupBy("leader", "n_shingles").agg(F.count("*").alias("copies"))
+    sets = stored(found.join(copies, found.node == copies.leader)
+                  .select("component", F.col("node").alias("doc_id"), "n_shingles", "copies"), "sets")
+    blocks = (sets.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_GRAMS).alias("blocks"))
+              .filter("blocks > 1"))
+    cells = (sets.join(blocks, "component", "left").fillna(1, ["blocks"])
+             .withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)"))
+             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+             .select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     "own", "doc_id", "copies"))
+    whole = segments.groupBy("doc_id").agg(F.flatten(F.collect_list("grams")).alias("grams"))
+    meeting = ["component", "low", "high"]
+    return (cells.join(whole, "doc_id").select(*meeting, "own", "doc_id", "copies", "grams")
+            .repartition(*meeting).sortWithinPartitions(*meeting, "own")
+            .mapInArrow(_count_links(percent), "doc_id long, n long")
+            .groupBy(F.col("doc_id").alias("node")).agg(F.sum("n").alias("n_links")))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """Every document with the group of near duplicates it belongs to.
+    """Every document with its group of near duplicates and its number of links.
 
     ``docs`` has doc_id (a unique long) and text. Two documents are linked when
     their sets of word n-grams share at least ``percent`` per cent of their
-    union. Returns doc_id, n_shingles (the set's size) and component_id, the
-    smallest doc_id that links lead to. A null or empty text has an empty set
-    and stands alone. No link is missed, and no document or bucket is capped.
+    union. Returns doc_id, n_shingles (the set's size), component_id, the
+    smallest doc_id that links lead to, and n_links, the number of documents that
+    this one is linked to. A null or empty text has an empty set and stands
+    alone. No link is missed, and no document or bucket is capped.
+    """
+    led, found, segments = _groups(docs, n, percent)
+    numbers = _link_numbers(led, found, segments, percent)
+    same = led.groupBy("leader").agg((F.count("*") - 1).alias("same"))
+    return (_placed(led, found).join(same, "leader", "left").join(numbers, F.col("leader") == numbers.node, "left")
+            .select("doc_id", "n_shingles", "component_id",
+                    (F.coalesce("same", F.lit(0)) + F.coalesce("n_links", F.lit(0))).alias("n_links")))
+
+
+def _placed(led: DataFrame, found: DataFrame) -> DataFrame:
+    """Every document with its set's first document and its component."""
+    return (led.join(found, led.leader == found.node, "left")
+            .select("doc_id", "n_shingles", "leader", F.coalesce("component", "leader", "doc_id").alias("component_id")))
+
+
+def _groups(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document with the first one of the same set; the components of those; the candidates' n-grams.
+
+    Only as many links are looked for as connect each component.
     """
     texts = docs.select("doc_id", "text")
     profiles = texts.mapInArrow(_profiles(n), "doc_id long, n_shingles long, set_a long, set_b long")
@@ -279,8 +375,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
             links = links.union(more)
             found = components(links)
 
-    return (led.join(found, led.leader == found.node, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "leader", "doc_id").alias("component_id")))
+    return led, found, segments
 
 
 def _between(pairs: DataFrame, found: DataFrame) -> DataFrame:
@@ -324,11 +419,12 @@ def _other_pairs(members: DataFrame, found: DataFrame, texts: DataFrame, n: int,
 
 def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The documents, columns unchanged, with one left of each near-duplicate group."""
-    leaders = (near_duplicates(docs, n, percent).filter("doc_id = component_id")
+    led, found, _ = _groups(docs, n, percent)
+    leaders = (_placed(led, found).filter("doc_id = component_id")
                .select(F.col("doc_id").alias("__leader")))
     return docs.join(leaders, F.col("doc_id") == F.col("__leader"), "left_semi")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents that share 90 per cent of their three-word shingles."""
+    """Groups and links of documents that share 90 per cent of their three-word shingles."""
     return near_duplicates(corpus(spark, folder), n=3, percent=90)

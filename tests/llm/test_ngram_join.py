@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cardwatch.llm import ngram_join
 from cardwatch.llm.ngram_join import keep_one_of_each_group, near_duplicates
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -26,7 +27,9 @@ def groups_by_brute_force(docs, n, percent):
                 if both and group[a] != group[b] and 100 * both >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
                     changed = True
-    return {(i, len(sets[i]), group[i]) for i in sets}
+    links = {a: sum(a != b and bool(sets[a] & sets[b]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+                    for b in sets) for a in sets}
+    return {(i, len(sets[i]), group[i], links[i]) for i in sets}
 
 
 def made_up_documents(seed):
@@ -47,7 +50,9 @@ def made_up_documents(seed):
 
 
 @pytest.mark.parametrize(("seed", "n", "percent"), [(1, 3, 90), (2, 5, 80), (3, 1, 50)])
-def test_groups_match_brute_force(spark, seed, n, percent):
+@pytest.mark.parametrize("block", [ngram_join.BLOCK_GRAMS, 100])
+def test_groups_and_links_match_brute_force(spark, monkeypatch, seed, n, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", block)
     docs = made_up_documents(seed)
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     found = {tuple(r) for r in near_duplicates(frame, n, percent).collect()}

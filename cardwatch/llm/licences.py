@@ -3,9 +3,11 @@
 A document's lines, and its text as a whole, are normalised and compared with
 licence templates by their sets of word bigrams. The coefficient is twice the
 number of shared bigrams over the sum of both sets' sizes, so a template is only
-tried on passages of a similar size. Texts without any of a few words that no match
-can do without are not taken apart at all. Everything is done with SQL functions on one
-row at a time: nothing is shuffled, and templates are literals of the plan.
+tried on passages of a similar size. So that line breaks and surrounding text do
+not matter, stretches of as many words as a template has are compared as well,
+wherever enough of its bigrams lie that close together. Texts without any of a few words that no match
+can do without are not taken apart at all. Everything is done with SQL functions, and
+templates are literals of the plan. Only matches are shuffled, to report none twice.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -57,9 +60,14 @@ TEMPLATES = [
 ]
 
 
+def template_words(text: str) -> list[str]:
+    """Words of a template, normalised as passages are."""
+    return re.sub(r"[^\w]|_", " ", text.lower()).split()
+
+
 def template_bigrams(text: str) -> list[str]:
-    """Distinct word bigrams of a template, normalised as passages are."""
-    words = re.sub(r"[^\w]|_", " ", text.lower()).split()
+    """Distinct word bigrams of a template."""
+    words = template_words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
@@ -102,18 +110,70 @@ def _size_bounds(size: int, threshold: float) -> tuple[float, float]:
     return size * threshold / (2 - threshold), size * (2 - threshold) / threshold
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _stretches(told: DataFrame, known: list[tuple[str, list[str]]], lengths: list[int], threshold: float) -> DataFrame:
+    """Matches anywhere in the running text, with their first and last lines.
+
+    Where matches overlap, the one with the most bigrams of its template counts.
+    """
+    lines = F.split("text", "\n")
+    placed = F.flatten(F.transform(lines, lambda line, i: F.transform(
+        F.filter(_words(line), lambda w: w != ""), lambda w: F.struct(w.alias("word"), (i + 1).alias("line")))))
+    words = told.select("doc_id", "text", _once(placed).alias("words")).filter(F.size("words") > 1)
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a.word, b.word))
+    grams = words.withColumn("grams", _once(F.slice(pairs, 1, F.size("words") - 1)))
+    every = sorted({g for _, own in known for g in own})
+    hits = F.filter(F.sequence(F.lit(1), F.size("grams")), lambda i: F.element_at("grams", i).isin(every))
+    near = grams.withColumn("hits", _once(hits))
+
+    def matches(name: str, own: list[str], length: int) -> Column:
+        # From the first bigram to the last one in a stretch of the template's length.
+        need, reach = math.ceil(_size_bounds(len(own), threshold)[0] - 1e-9), length - 2
+
+        def judged(first: Column, last: Column) -> Column:
+            return _bound(F.array_distinct(F.slice("grams", first, last - first + 1)), lambda found: _bound(
+                F.size(F.array_intersect(found, F.array(*map(F.lit, own)))), lambda shared: F.struct(
+                    (-shared).alias("shared"), (-2.0 * shared / (F.size(found) + len(own))).alias("away"),
+                    F.lit(name).alias("licence"), first.alias("first"), last.alias("last"))))
+
+        def around(at: Column) -> Column:
+            starts = F.filter(at, lambda p, k: F.get(at, k + (need - 1)) <= p + reach)
+            return F.transform(starts, lambda p: _bound(
+                F.array_max(F.filter(at, lambda q: q <= p + reach)), lambda last: judged(p, last)))
+
+        return _bound(F.filter("hits", lambda i: F.element_at("grams", i).isin(own)), around)
+
+    found = F.filter(F.flatten(F.array(*(matches(*k, n) for k, n in zip(known, lengths, strict=True)))), lambda m: m.away <= -threshold)
+    near = near.withColumn("found", _once(F.array_sort(found))).filter(F.size("found") > 0)
+    apart = F.aggregate("found", F.slice("found", 1, 0), lambda kept, m: F.when(
+        F.exists(kept, lambda k: (k["first"] <= m["last"]) & (m["first"] <= k["last"])), kept)
+        .otherwise(F.concat(kept, F.array(m))))
+    # A bigram's second word is one further on.
+    return (near.select("doc_id", "text", "words", F.explode(apart).alias("m"))
+            .select("doc_id", F.element_at("words", F.col("m.first")).line.alias("line"),
+                    F.element_at("words", F.col("m.last") + 1).line.alias("end"), F.col("m.licence").alias("licence"),
+                    (-F.col("m.away")).alias("dice"), "text")
+            .withColumn("passage", F.concat_ws("\n", F.slice(lines, F.col("line"), F.col("end") - F.col("line") + 1)))
+            .drop("text"))
+
+
 def licence_passages(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
                      threshold: float = THRESHOLD) -> DataFrame:
     """Every passage that matches a licence template, with its best match.
 
     Returns doc_id, line (from 1; 0 for the text as a whole), licence, dice and
-    passage. Of equally good templates the first in the alphabet wins. Null and
+    passage. A match within a line or across lines has the number of its first line,
+    and all its lines as the passage, unless they match by themselves. Of equally good templates the first in the alphabet wins. Null and
     empty texts, and passages or templates of fewer than two words, match
     nothing. Repeated lines and repeated rows are all reported. Other columns
     are ignored.
     """
-    known = [(name, grams) for name, text in (TEMPLATES if templates is None else templates)
-             if (grams := template_bigrams(text))]
+    usable = [(name, text) for name, text in (TEMPLATES if templates is None else templates) if template_bigrams(text)]
+    known = [(name, template_bigrams(text)) for name, text in usable]
     bounds = [_size_bounds(len(grams), threshold) for _, grams in known]
     # Repeated bigrams shrink a set, so only a lower bound holds for the number of words.
     least = min((low for low, _ in bounds), default=0)
@@ -137,8 +197,14 @@ def licence_passages(docs: DataFrame, templates: list[tuple[str, str]] | None =
         dice = F.when(size.between(low, high), 2.0 * shared / (size + len(own)))
         best.append(F.when(dice >= threshold, F.struct((-dice).alias("away"), F.lit(name).alias("licence"))))
     none = F.lit(None).cast("struct<away: double, licence: string>")
-    return (sets.withColumn("best", _once(F.array_min(F.array(none, *best)))).filter("best IS NOT NULL")
-            .select("doc_id", "line", F.col("best.licence").alias("licence"), (-F.col("best.away")).alias("dice"), "passage"))
+    whole = (sets.withColumn("best", _once(F.array_min(F.array(none, *best)))).filter("best IS NOT NULL")
+             .select("doc_id", "line", F.col("best.licence").alias("licence"), (-F.col("best.away")).alias("dice"), "passage"))
+    if not known:
+        return whole
+    covered = F.expr("m.doc_id <=> w.doc_id AND (w.line = 0 OR w.line BETWEEN m.line AND m.end) AND "
+                     "(w.licence = m.licence OR w.dice >= m.dice AND (w.line = 0 OR m.line = m.end))")
+    more = _stretches(told, known, [len(template_words(text)) for _, text in usable], threshold).alias("m").join(whole.alias("w"), covered, "left_anti")
+    return whole.union(more.select(*whole.columns))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,18 @@ def test_licence_lines(spark):
         == [(1, 2, "MIT", 1.0)]
 
 
+def test_licences_in_running_text(spark):
+    mit = next(t for name, t in licences.TEMPLATES if name == "MIT" and len(t) > 99).split()
+    wrapped = "\n".join(" * " + " ".join(mit[i:i + 9]) for i in range(0, len(mit), 9))
+    other = "\n".join(f"line {i} of {i * i}" for i in range(40))
+    rows = [(1, "This project is maintained by the community and released under the MIT License since 2012"),
+            (2, f"{other}\n{wrapped}\n{other}"),
+            (3, f"Notes\nLicensed under CC BY-SA 4.0\n{other}"), (4, "A license is needed to fish here, under the law")]
+    found = licences.licence_passages(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.line, r.licence) for r in found} == {(1, 1, "MIT"), (2, 41, "MIT"), (3, 2, "CC-BY-SA-4.0")}
+    assert len(found) == 3 and all(r.dice == 1 for r in found)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def at(hour):
         return dt.datetime(2026, 1, 1, hour)

@@ -125,6 +125,12 @@ def test_mix_without_usable_labels_keeps_all(spark):
         assert sorted(r.doc_id for r in mixing.mixed(docs, labels, mixing.TARGETS).collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_language_model_counts_beyond_32_bits():
+    counts = np.full(lm_scoring.PIECE, 2 ** 31 - 1)
+    summed, = lm_scoring._sum_pieces([lm_scoring._piece(5, counts), lm_scoring._piece(5, counts)])
+    assert (np.frombuffer(summed.column("counts")[0].as_py(), np.int64) == 2 ** 32 - 2).all()
+
+
 def test_language_model_counts(spark):
     docs = documents(spark)
     found = {r.doc_id: r for r in lm_scoring.score(docs, docs.filter("doc_id != 2")).collect()}

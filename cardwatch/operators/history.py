@@ -10,10 +10,11 @@ groups:
   row is sent to its own bucket and, as context, to the next one; one
   shuffle keyed by (customer, bucket) spreads a hot customer over as many
   tasks as it has active buckets.
-* The immediately preceding row can lie further back. The same window
-  marks each bucket's last row; a window over those (one row per customer
-  and active bucket) supplies the last row of the previous active bucket
-  for rows that have no earlier row in their own or the previous bucket.
+* The immediately preceding row can lie further back. An aggregate, combined
+  before its shuffle, finds each bucket's last row; a window over those (one
+  row per customer and active bucket) supplies the last row of the previous
+  active bucket for rows that have no earlier row in their own or the previous
+  bucket.
 * Sessions are runs of 30-minute buckets, found from per-bucket summaries.
 """
 
@@ -45,11 +46,9 @@ def with_history(df: DataFrame, *, velocity_count: int = 5, velocity_seconds: in
     NULL time get NULL previous values and no bursts, and are nobody's
     earlier row.
 
-    The input is read once: each timed row is emitted for its own bucket
-    and, as context, for the next one, and one shuffle keyed by (customer,
-    bucket) feeds the window. The same window output yields each bucket's
-    last row, from which the previous active bucket is found for rows with
-    no earlier row nearby.
+    Each timed row is emitted for its own bucket and, as context, for the next
+    one, and one shuffle keyed by (customer, bucket) feeds the window. Only last
+    rows of buckets are shuffled besides.
     """
     width = max(velocity_seconds, testing_seconds)
     cols = df.columns
@@ -66,16 +65,17 @@ def with_history(df: DataFrame, *, velocity_count: int = 5, velocity_seconds: in
               .withColumn("_prev_city", F.lag("city", 1).over(w))
               .withColumn("_lag_v", F.lag(t, velocity_count).over(w))
               .withColumn("_lag_t", F.lag(t, testing_count).over(w))
-              .withColumn("_is_last", F.lead(F.lit(1), 1).over(w).isNull())
               .filter(F.col("_own")))
 
-    # The last row of each active bucket, then, per bucket, the previous
-    # active bucket's last row (one small window per customer).
+    # The last row of each active bucket, combined before it is shuffled; then, per
+    # bucket, the last row of the active bucket before (one small window per customer).
+    last = F.max(F.struct(*HISTORY_ORDER, "city")).alias("_last")
     by_bucket = Window.partitionBy("customer_id").orderBy("_bucket")
-    before_bucket = (lagged.filter(timed & F.col("_is_last"))
-                     .select("customer_id", "_bucket",
-                             F.lag("transaction_timestamp").over(by_bucket).alias("_pb_ts"),
-                             F.lag("city").over(by_bucket).alias("_pb_city")))
+    before_bucket = (df.filter(timed)
+                     .groupBy("customer_id", _bucket(F.col("transaction_timestamp"), width).alias("_bucket")).agg(last)
+                     .select("customer_id", "_bucket", F.lag("_last").over(by_bucket).alias("_before"))
+                     .select("customer_id", "_bucket", F.col("_before.transaction_timestamp").alias("_pb_ts"),
+                             F.col("_before.city").alias("_pb_city")))
 
     prev_ts = F.coalesce("_prev_ts", "_pb_ts")
     return (lagged.join(before_bucket, ["customer_id", "_bucket"], "left")

@@ -29,6 +29,14 @@ def count_by_window(txns: DataFrame, duration: str = "1 minute", slide: str | No
                     "transaction_count"))
 
 
+def sum_by_window(units: DataFrame, value: str, duration: str, slide: str | None = None,
+                  time_column: str = "transaction_timestamp") -> DataFrame:
+    """Like ``count_by_window``, over counts of shorter windows that start at ``time_column``."""
+    window = F.window(time_column, duration, slide or duration)
+    return (units.groupBy(window.alias("w")).agg(F.sum(value).alias("transaction_count"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "transaction_count"))
+
+
 def _known_amount() -> Column:
     return F.when(~F.isnan(F.col("amount")), F.col("amount"))
 

@@ -116,6 +116,27 @@ def silver_transactions(bronze: DataFrame, now: Column | None = None,
 # Watchlist
 # --------------------------------------------------------------------------
 
+def _top_level(body: Column) -> Column:
+    """A JSON object's own text without nested values, and the text ``outside`` of it: ``{`` if there is none.
+
+    Strings are replaced by ``~``, but known field names stay before theirs.
+    """
+    names = "|".join(WATCHLIST_FIELDS)
+    plain = F.regexp_replace(body, rf'("(?:{names})"\s*:)|"(?:[^"\\]|\\.)*+"', "$1~")
+
+    def walk(seen: Column, part: Column) -> Column:
+        # Every part but the first starts with a bracket.
+        depth = (seen["depth"] + F.when(part.rlike(r"^[{\[]"), 1).when(part.rlike(r"^[}\]]"), -1).otherwise(0))
+        text = F.regexp_replace(part, r"^[{}\[\]]", "")
+        return F.struct(depth.alias("depth"),
+                        F.concat(seen["inside"], F.when(depth == 1, text).otherwise("")).alias("inside"),
+                        F.concat(seen["outside"], F.when(depth == 0, text).when((depth == 1) & part.startswith("{"), "{")
+                                 .otherwise("")).alias("outside"))
+
+    return F.aggregate(F.split(plain, r"(?=[{}\[\]])"), F.struct(
+        F.lit(0).alias("depth"), F.lit("").alias("inside"), F.lit("").alias("outside")), walk)
+
+
 def land_watchlist(files: DataFrame, now: Column | None = None) -> DataFrame:
     """Bronze watchlist rows from landed one-record JSON files.
 
@@ -126,7 +147,9 @@ def land_watchlist(files: DataFrame, now: Column | None = None) -> DataFrame:
     JSON object keeps all fields NULL and is rescued whole.
     """
     known = F.array(*[F.lit(f) for f in WATCHLIST_FIELDS])
-    as_map = F.from_json(F.col("body"), "map<string,variant>", JSON_OPTIONS)
+    top = F.col("_top")
+    # The JSON reader ignores text after an object.
+    as_map = F.when(F.trim(top["outside"]) == "{", F.from_json(F.col("body"), "map<string,variant>", JSON_OPTIONS))
     extra = F.map_filter(as_map, lambda k, v: ~F.array_contains(known, k))
     rescued = (F.when(as_map.isNull(), F.col("body"))
                .when(F.size(extra) > 0, F.to_json(extra)))
@@ -135,11 +158,12 @@ def land_watchlist(files: DataFrame, now: Column | None = None) -> DataFrame:
     def as_written(field: str) -> Column:
         # The JSON reader would shorten numbers such as 1.50.
         number = F.schema_of_variant(as_map[field]).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
-        digits = F.regexp_extract("body", f'"{field}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+        digits = F.regexp_extract(top["inside"], f'"{field}"\\s*:~\\s*(-?[0-9][0-9.eE+-]*)', 1)
         return F.when(number, digits).otherwise(read[field]).alias(field)
 
     record = F.when(as_map.isNotNull(), F.struct(*map(as_written, WATCHLIST_FIELDS)))
     return (files.filter(F.col("body").isNotNull() & (F.col("body") != ""))
+            .withColumn("_top", _top_level(F.regexp_replace("body", r"\s", " ")))
             .select(record.alias("r"), rescued.alias("_rescued_data"), "file_path")
             .select(*[F.col(f"r.{f}").alias(f) for f in WATCHLIST_FIELDS],
                     "_rescued_data",

@@ -8,6 +8,7 @@ from :mod:`cardwatch.operators.history`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,23 +65,27 @@ CONTEXT_COLUMNS = ["customer_found", "trusted_device_id", "preferred_country",
                    "merchant_found", "merchant_risk", "is_blacklisted", "derived_international"]
 
 
-def with_context(txns: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+def with_context(txns: DataFrame, customers: DataFrame, merchants: DataFrame,
+                 also_on: Sequence[str] = ()) -> DataFrame:
     """Attach the customer and merchant facts the rules need.
 
+    Customers are found by customer_id and any further columns ``also_on``.
+
     customer_found / merchant_found tell a matched dimension row from an
     unknown key; derived_international compares the transaction's country
     with the customer's preferred country (NULL if either is NULL).
     """
-    cust = customers.select(F.col("customer_id").alias("_c_id"),
+    keys = {"customer_id": "_c_id", **{c: f"_c_{c}" for c in also_on}}
+    cust = customers.select(*(F.col(c).alias(name) for c, name in keys.items()),
                             F.col("trusted_device_id"), F.col("preferred_country"))
     merch = merchants.select(F.col("merchant_id").alias("_m_id"),
                              F.col("merchant_risk"), F.col("is_blacklisted"))
-    return (txns.join(cust, F.col("customer_id") == F.col("_c_id"), "left")
+    return (txns.join(cust, [F.col(c) == F.col(name) for c, name in keys.items()], "left")
             .join(merch, F.col("merchant_id") == F.col("_m_id"), "left")
             .withColumn("customer_found", F.col("_c_id").isNotNull())
             .withColumn("merchant_found", F.col("_m_id").isNotNull())
             .withColumn("derived_international", F.col("country") != F.col("preferred_country"))
-            .drop("_c_id", "_m_id"))
+            .drop(*keys.values(), "_m_id"))
 
 
 def scoring_context(silver: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -171,6 +176,38 @@ def rule_hit_counts(silver: DataFrame, customers: DataFrame, merchants: DataFram
                     F.when(F.col("n") > 0, F.col("hits") / F.col("n")).otherwise(F.lit(0.0)).alias("share")))
 
 
+def rule_backtest(silver: DataFrame, customers: DataFrame, merchants: DataFrame,
+                  rules: list[Rule] | None = None) -> DataFrame:
+    """What switching each rule off would change over all rows.
+
+    Rows count only by which rules fire on them, so they are reduced to one count
+    per set of fired rules before any rule is switched off.
+    """
+    rules = rules or default_rules()
+    fired = sum((F.when(r.fires(), 1 << i).otherwise(0) for i, r in enumerate(rules)), F.lit(0))
+    counts = score_features(silver, customers, merchants).groupBy(fired.alias("fired")).agg(F.count(F.lit(1)).alias("n"))
+    # No transactions still give every rule its row.
+    counts = counts.union(silver.sparkSession.range(1).selectExpr("0", "0"))
+
+    def without(off: Column) -> list[Rule]:
+        return [Rule(r.name, r.weight, (F.col("fired").bitwiseAND(1 << i) != 0) & (off != i)) for i, r in enumerate(rules)]
+
+    before = apply_rules(counts, without(F.lit(-1))).select(
+        "fired", "n", F.col("fraud_score").alias("score"), F.col("top_reason").alias("top"))
+    after = apply_rules(before.withColumn("off", F.explode(F.array(*map(F.lit, range(len(rules)))))), without(F.col("off")))
+    names = F.array(*(F.lit(r.name) for r in rules))
+
+    def total(changed: Column) -> Column:
+        return F.sum(F.when(changed, F.col("n")).otherwise(0)).cast("bigint")
+
+    score = F.col("fraud_score")
+    return (after.groupBy("off").agg(
+        total((F.col("score") > 0) & (score == 0)).alias("flags_lost"), total(score < F.col("score")).alias("scores_lowered"),
+        total(F.col("top") != F.col("top_reason")).alias("top_reasons_changed"),
+        F.coalesce(F.try_divide(F.sum((F.col("score") - score) * F.col("n")), F.sum("n")).cast("double"), F.lit(0.0)).alias("mean_drop"))
+        .select(names[F.col("off")].alias("rule"), "flags_lost", "scores_lowered", "top_reasons_changed", "mean_drop"))
+
+
 def run_summary(scores: DataFrame) -> DataFrame:
     """Transactions, flagged share, event-time span and mean rate of a run."""
     agg = scores.agg(

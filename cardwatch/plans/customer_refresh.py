@@ -67,37 +67,34 @@ class CustomerDimension:
             f"{self.store}/manifest")
 
     # -- runs --------------------------------------------------------------
-    def initial_load(self, source: DataFrame, start_cursor: dt.datetime) -> None:
-        """Run 0: the full source table; the change cursor starts at ``start_cursor``.
+    def initial_load(self, source: DataFrame, first_day: dt.date) -> None:
+        """Run 0: the full source table, before any change of ``first_day``.
 
-        It counts for the day before, so that the first day's changes have a run of their own.
+        It counts for the day before and stores no cursor, so the next run fetches
+        all changes so far.
         """
-        if self.latest() is not None:
-            return
-        self._publish(0, start_cursor.date() - dt.timedelta(days=1), changes.apply_changes(source, source.limit(0)), start_cursor)
+        if self.latest() is None:
+            self._publish(0, first_day - dt.timedelta(days=1), changes.apply_changes(source, source.limit(0)), None)
 
     def run_day(self, changed_source: DataFrame, day: dt.date) -> None:
-        """Fetch rows at or after the cursor and before the end of ``day``,
-        merge them, publish. Skipped if ``day`` already ran."""
+        """Fetch the day's changes (:func:`database.changes_of_day`), merge them, publish.
+        Skipped if ``day`` already ran."""
         last = self.latest()
         if last is None:
             raise RuntimeError("initial_load must run first")
         if last.day >= day:
             return
-        day_end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-        fetched = (database.changes_since(changed_source, last.cursor)
-                   .filter(F.col("update_timestamp") < F.lit(day_end)))
         fetched_path = f"{self.store}/fetched/run={last.run + 1}-{uuid.uuid4().hex}"
-        fetched.write.mode("errorifexists").parquet(fetched_path)
-        fetched = self.spark.read.parquet(fetched_path)
-        newest = fetched.agg(F.max("update_timestamp")).first()[0]
-        if newest is None:
+        database.changes_of_day(changed_source, last.cursor, day).write.mode("errorifexists").parquet(fetched_path)
+        fetched = self.spark.read.schema(changed_source.schema).parquet(fetched_path)
+        rows, newest = fetched.agg(F.count(F.lit(1)), F.max("update_timestamp")).first()
+        if not rows:
             # Nothing changed: the current snapshot stays published for this day.
             self._record(last.run + 1, day, last.cursor, last.current_path, last.silver_path,
                          last.unparsed_open_dates)
             return
         current = self.spark.read.parquet(last.current_path)
-        self._publish(last.run + 1, day, changes.apply_changes(current, fetched), newest)
+        self._publish(last.run + 1, day, changes.apply_changes(current, fetched), newest or last.cursor)
 
     def _publish(self, run: int, day: dt.date, current: DataFrame, cursor) -> None:
         attempt = uuid.uuid4().hex
@@ -121,11 +118,11 @@ class CustomerDimension:
 
 def refresh_through(spark: SparkSession, store: str, base: DataFrame, changed_source: DataFrame,
                     first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Initial load, then one daily run per UTC day; returns the last snapshot."""
+    """Initial load, then one run for each UTC day, the first one always; returns the last snapshot."""
     dim = CustomerDimension(spark, store)
-    dim.initial_load(base, dt.datetime.combine(first_day, dt.time(), dt.timezone.utc))
+    dim.initial_load(base, first_day)
     day = first_day
-    while day <= last_day:
+    while day <= max(first_day, last_day):
         dim.run_day(changed_source, day)
         day += dt.timedelta(days=1)
     return dim.silver()

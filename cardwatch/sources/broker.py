@@ -14,6 +14,21 @@ from cardwatch.schemas import MESSAGE_ENVELOPE
 _ENVELOPE_COLUMNS = MESSAGE_ENVELOPE.fieldNames()
 
 
+def sign_in_options(username: str | None, password: str | None) -> dict[str, str]:
+    """PLAIN credentials over SASL_SSL, for reading and publishing alike; none without a user name."""
+    if username is None:
+        return {}
+    # Spark ships the Kafka client unshaded, so the plain login module is
+    # referenced by its own class name.
+    quoted = [(text or "").replace("\\", "\\\\").replace('"', '\\"') for text in (username, password)]
+    return {
+        "kafka.security.protocol": "SASL_SSL",
+        "kafka.sasl.mechanism": "PLAIN",
+        "kafka.sasl.jaas.config": "org.apache.kafka.common.security.plain.PlainLoginModule required "
+                                  f'username="{quoted[0]}" password="{quoted[1]}";',
+    }
+
+
 def kafka_options(servers: str, topic: str, username: str | None = None,
                   password: str | None = None, starting_offsets: str = "earliest",
                   max_offsets_per_trigger: int | None = None) -> dict[str, str]:
@@ -25,16 +40,7 @@ def kafka_options(servers: str, topic: str, username: str | None = None,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
     }
-    if username is not None:
-        # Spark ships the Kafka client unshaded, so the plain login module is
-        # referenced by its own class name.
-        jaas = ("org.apache.kafka.common.security.plain.PlainLoginModule required "
-                f'username="{username}" password="{password}";')
-        options.update({
-            "kafka.security.protocol": "SASL_SSL",
-            "kafka.sasl.mechanism": "PLAIN",
-            "kafka.sasl.jaas.config": jaas,
-        })
+    options.update(sign_in_options(username, password))
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return options
@@ -60,9 +66,15 @@ def read_landed_messages(spark: SparkSession, path: str, *, stream: bool = True,
     return reader.parquet(path)
 
 
-def publish_kafka(messages: DataFrame, servers: str, topic: str,
-                  extra_options: dict[str, str] | None = None) -> None:
-    """Publish keyed messages (key, value as text) to a topic in one batch."""
-    (messages.select("key", "value").write.format("kafka")
-     .option("kafka.bootstrap.servers", servers).option("topic", topic)
-     .options(**(extra_options or {})).save())
+def publish_options(servers: str, topic: str, username: str | None = None, password: str | None = None) -> dict[str, str]:
+    """Options for writing to one topic. A message counts as sent once all in-sync replicas have it."""
+    return {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.acks": "all",
+            "kafka.enable.idempotence": "true", **sign_in_options(username, password)}
+
+
+def publish_kafka(messages: DataFrame, options: dict[str, str]) -> None:
+    """Publish keyed messages (key, value as text) in one batch (needs the Kafka connector).
+
+    A task that is repeated sends its messages again; consumers see them as retries.
+    """
+    messages.select("key", "value").write.format("kafka").options(**options).save()

@@ -34,6 +34,20 @@ def changes_since(source: DataFrame, since: dt.datetime | str,
     return source.filter(F.col(cursor) >= F.lit(since).cast("timestamp"))
 
 
+def changes_of_day(source: DataFrame, since: dt.datetime | None, day: dt.date,
+                   cursor: str = "update_timestamp") -> DataFrame:
+    """What a daily run fetches: rows from ``since`` on and before the end of the UTC day.
+
+    Without ``since`` there is no lower bound. Rows without a time are always
+    fetched, as no cursor ever reaches them.
+    """
+    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    timed = F.col(cursor) < F.lit(end)
+    if since is not None:
+        timed = timed & (F.col(cursor) >= F.lit(since))
+    return source.filter(timed | F.col(cursor).isNull())
+
+
 def next_cursor(changes: DataFrame, cursor: str = "update_timestamp") -> DataFrame:
     """One row holding the largest fetched cursor value."""
     return changes.agg(F.max(cursor).alias("cursor"))

@@ -13,15 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 # more than this long after it happened.
 LATENESS = "5 minutes"
 LATENESS_SECONDS = 300
-# Event times may run ahead of broker times by clock skew. The watermark
-# trails by the lateness plus this slack, so Spark itself never drops a row
-# the lateness rule keeps; late rows are removed explicitly.
-CLOCK_SKEW_SECONDS = 60
-
-
-def watermark_delay(lateness_seconds: int = LATENESS_SECONDS,
-                    skew_seconds: int = CLOCK_SKEW_SECONDS) -> str:
-    return f"{lateness_seconds + skew_seconds} seconds"
 
 
 def is_late(lateness_seconds: int = LATENESS_SECONDS) -> Column:
@@ -35,11 +26,6 @@ def on_time(df: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFram
     return df.filter(F.col("transaction_timestamp").isNotNull() & ~is_late(lateness_seconds))
 
 
-def count_late(df: DataFrame, name: str, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
-    """Publish, per batch, the number of late rows as observed metric ``name``."""
-    return df.observe(name, F.count_if(F.coalesce(is_late(lateness_seconds), F.lit(False))).alias("late_rows"))
-
-
 @dataclass
 class RunOptions:
     """How a query is triggered: drain what is available and stop, or run

@@ -1,154 +1,41 @@
 """Dropping producer retries from the live transaction stream.
 
-A row is a retry when an earlier row (by broker time, partition, offset)
-carried the same 16 payload fields at most ten minutes of broker time
-before. ``applyInPandasWithState`` keeps, per message (payload), the broker
-time of the last copy seen and the rows not yet final. Messages are hashed
-into a fixed number of state groups, so one Python call serves many
-messages. Rows become final once the watermark on broker time passes them,
-are then decided in broker order, and the state of a message expires ten
-minutes after its last copy.
+A row is a retry when an earlier row (by broker time, partition, offset) carried
+the same 16 payload fields at most ten minutes of broker time before. Rows are
+decided once every partition of the topic has passed their broker time (see
+:mod:`cardwatch.streaming.settled`), by the same operator as in batch.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from cardwatch.operators.investigations import drop_retries_within
-from cardwatch.schemas import PAYLOAD_FIELDS, SILVER_TRANSACTION, SILVER_TRANSACTION_COLUMNS
-from cardwatch.streaming.common import (
-    CLOCK_SKEW_SECONDS, BatchLedger, RunOptions, write_batch_partition,
-)
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cardwatch.schemas import SILVER_TRANSACTION_COLUMNS
+from cardwatch.streaming.common import RunOptions
+from cardwatch.streaming.settled import SettledRows, Slice, close_settled, start_settled, waiting_folder
 
 RETRY_WINDOW_SECONDS = 600
-_MICROS = 1_000_000
-_TIME_COLUMNS = [f.name for f in SILVER_TRANSACTION.fields if f.dataType.typeName() == "timestamp"]
-
-ROW_SCHEMA = StructType(list(SILVER_TRANSACTION.fields) + [StructField("amount_is_null", BooleanType())])
-# Per shard: JSON object of payload identity -> [pending rows, last copy's broker time].
-STATE_SCHEMA = StructType([StructField("messages", StringType())])
-DEFAULT_SHARDS = 64
-
-
-def _encode(pdf: pd.DataFrame) -> list[dict]:
-    rows = []
-    for rec in pdf.to_dict("records"):
-        for c in _TIME_COLUMNS:
-            v = rec[c]
-            rec[c] = None if v is None or pd.isna(v) else int(pd.Timestamp(v).value // 1000)
-        for k, v in list(rec.items()):
-            if k in _TIME_COLUMNS:
-                continue
-            if hasattr(v, "item"):
-                v = v.item()
-            if isinstance(v, float) and v != v and k != "amount":
-                v = None
-            rec[k] = v
-        rec["amount"] = None if rec["amount_is_null"] else rec["amount"]
-        rows.append(rec)
-    return rows
-
-
-def _decode(rows: list[dict]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=ROW_SCHEMA.fieldNames())
-    for c in _TIME_COLUMNS:
-        out[c] = pd.to_datetime(out[c], unit="us", utc=True)
-    return out
 
 
-def _broker_order(r: dict):
-    return (r["kafka_timestamp"], r["kafka_partition"], r["kafka_offset"])
+def _undecided(spark: SparkSession, table: str, partitions: int | None = None) -> SettledRows:
+    return SettledRows(spark, waiting_folder(table), F.col("kafka_timestamp"), F.lit(False), 0,
+                       RETRY_WINDOW_SECONDS, partitions)
 
 
-def _identity(rec: dict) -> str:
-    """A text key equal for rows with the same 16 payload fields (NULL and
-    NaN amounts kept apart)."""
-    return json.dumps([rec[f] for f in PAYLOAD_FIELDS] + [rec["amount_is_null"]])
-
-
-def keep_first_copies(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the copies of the shard's messages that are not retries, in broker order."""
-    messages = json.loads(state.get[0]) if state.exists else {}
-    for pdf in pdfs:
-        if len(pdf):
-            for rec in _encode(pdf.drop(columns=["_shard"])):
-                messages.setdefault(_identity(rec), [[], None])[0].append(rec)
-    watermark = state.getCurrentWatermarkMs() * 1000
-    window = RETRY_WINDOW_SECONDS * _MICROS
-    kept = []
-    for identity in list(messages):
-        pending, last_seen = messages[identity]
-        ready = sorted((r for r in pending if r["kafka_timestamp"] < watermark), key=_broker_order)
-        pending = [r for r in pending if r["kafka_timestamp"] >= watermark]
-        for r in ready:
-            k = r["kafka_timestamp"]
-            if last_seen is None or k - last_seen > window:
-                kept.append(r)
-            last_seen = k
-        if pending or (last_seen is not None and last_seen + window >= watermark):
-            messages[identity] = [pending, last_seen]
-        else:
-            del messages[identity]
-    if messages:
-        state.update((json.dumps(messages),))
-        wakeups = [min(r["kafka_timestamp"] for r in p) if p else seen + window
-                   for p, seen in messages.values()]
-        state.setTimeoutTimestamp(min(wakeups) // 1000 + 1)
-    elif state.exists:
-        state.remove()
-    if kept:
-        yield _decode(kept)
-
-
-def deduplicated_stream(silver: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Silver stream rows that are not retries. The shard count is part of
-    the state layout: keep it fixed for the life of a checkpoint."""
-    flagged = (silver.withColumn("amount_is_null", F.col("amount").isNull())
-               .withColumn("_shard", F.pmod(F.xxhash64(*PAYLOAD_FIELDS), F.lit(shards)))
-               .withWatermark("kafka_timestamp", f"{CLOCK_SKEW_SECONDS} seconds"))
-    kept = flagged.groupBy("_shard").applyInPandasWithState(
-        keep_first_copies, ROW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return (kept.withColumn("amount", F.when(~F.col("amount_is_null"),
-                                               F.coalesce(F.col("amount"), F.lit(float("nan")))))
-            .select(*SILVER_TRANSACTION_COLUMNS))
+def _first_copies(piece: Slice) -> DataFrame:
+    return drop_retries_within(piece.rows, RETRY_WINDOW_SECONDS).filter(piece.is_new(F.col("kafka_timestamp")))
 
 
 def start_dedup(spark: SparkSession, silver: DataFrame, table: str, checkpoint: str,
-                run: RunOptions = RunOptions(), shards: int = DEFAULT_SHARDS) -> StreamingQuery:
-    ledger = BatchLedger(spark, f"{table}_ledger")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if ledger.done(batch_id):
-            return
-        write_batch_partition(batch, table, batch_id)
-        ledger.record(batch_id)
-
-    writer = (deduplicated_stream(silver, shards).writeStream.foreachBatch(handle)
-              .option("checkpointLocation", checkpoint).queryName("dedup_transactions"))
-    return run.apply(writer).start()
-
+                run: RunOptions = RunOptions(), partitions: int | None = None) -> StreamingQuery:
+    """Write the silver rows that are not retries to ``table``, one partition per batch."""
+    return start_settled(silver, _undecided(spark, table, partitions), table, checkpoint, run, "dedup_transactions",
+                         lambda batch: batch.select(*SILVER_TRANSACTION_COLUMNS), _first_copies)
 
-def close_dedup(spark: SparkSession, silver: DataFrame, table: str) -> None:
-    """When input has ended: add the rows still buffered in state.
 
-    The batch rule decides every row as the stream decides it; rows
-    already written are skipped.
-    """
-    keys = ["kafka_topic", "kafka_partition", "kafka_offset"]
-    done = spark.read.parquet(table).select(*keys)
-    remaining = drop_retries_within(silver, RETRY_WINDOW_SECONDS).join(done, keys, "left_anti")
-    last = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
-    write_batch_partition(remaining.select(*SILVER_TRANSACTION_COLUMNS), table,
-                          (last if last is not None else -1) + 1)
+def close_dedup(spark: SparkSession, table: str) -> None:
+    """When input has ended: decide the rows that still wait."""
+    close_settled(_undecided(spark, table), table, _first_copies)

@@ -3,8 +3,8 @@
 Alert jobs run each micro-batch inside ``foreachBatch`` so that every batch
 joins against the newest published customer (and watchlist) snapshot; the
 batch's alerts replace the table partition of its batch id, and a ledger
-skips batches that already finished. Count jobs are watermarked streaming
-aggregations in append mode.
+skips batches that already finished. Count jobs write a window once it is settled
+(see :mod:`cardwatch.streaming.settled`).
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch.operators import alerts, metrics
 from cardwatch.schemas import SILVER_TRANSACTION, SILVER_WATCHLIST
 from cardwatch.streaming.common import (
-    RunOptions, count_late, ledger_of, on_time, watermark_delay, write_batch_partition,
+    LATENESS_SECONDS, RunOptions, is_late, ledger_of, write_batch_partition,
 )
+from cardwatch.streaming.settled import SettledRows, Slice, close_settled, start_settled, waiting_folder
 
 Snapshot = Callable[[], DataFrame]
 
@@ -106,35 +107,47 @@ def start_watchlist_alerts_joined(spark: SparkSession, silver: DataFrame, watchl
     return run.apply(writer).start(table)
 
 
-LATE_METRICS = "late_rows"
+def _seconds(spark: SparkSession, duration: str) -> int:
+    return spark.range(1).select(F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {duration}"))).first()[0]
+
+
+def _open_windows(spark: SparkSession, table: str, duration: str, partitions: int | None = None) -> SettledRows:
+    return SettledRows(spark, waiting_folder(table), F.col("transaction_timestamp"), is_late(), LATENESS_SECONDS,
+                       _seconds(spark, duration), partitions)
+
+
+def _closed_windows(duration: str, slide: str | None) -> Callable[[Slice], DataFrame]:
+    def build(piece: Slice) -> DataFrame:
+        ends = F.unix_micros("window_end")
+        windows = metrics.sum_by_window(piece.rows, "n", duration, slide)
+        if piece.start is not None:
+            windows = windows.filter(ends > piece.start)
+        return windows if piece.end is None else windows.filter(ends <= piece.end)
+    return build
 
 
 def start_window_counts(spark: SparkSession, silver: DataFrame, table: str, checkpoint: str,
                         duration: str = "1 minute", slide: str | None = None,
-                        run: RunOptions = RunOptions()) -> StreamingQuery:
-    """Event-time counts emitted once per window, after the watermark passes.
+                        run: RunOptions = RunOptions(), partitions: int | None = None) -> StreamingQuery:
+    """Event-time counts, each window written once, when no on-time row of it can follow.
 
-    Late rows (and rows without a time) are removed and their number is
-    published per batch; the watermark trails by the lateness plus a
-    clock-skew slack, so Spark drops nothing else.
+    Late rows and rows without a time are not counted; ``settled.totals`` has the number
+    of late ones. What waits is one count per batch
+    and ``slide`` (a divisor of ``duration``), not the rows.
     """
-    kept = on_time(count_late(silver, LATE_METRICS)).withWatermark("transaction_timestamp", watermark_delay())
-    counts = metrics.count_by_window(kept, duration, slide)
-    name = "counts_sliding" if slide else "counts_tumbling"
-    # A batch closes only the windows its watermark passed: a few rows.
-    return _per_batch(spark, counts, table, checkpoint, run, name, lambda batch: batch, files=1)
+    if slide and _seconds(spark, duration) % _seconds(spark, slide):
+        raise ValueError(f"{duration} is not a multiple of {slide}")
 
+    def waiting(batch: DataFrame) -> DataFrame:
+        return metrics.count_by_window(batch, slide or duration).select(
+            F.col("window_start").alias("transaction_timestamp"), F.col("transaction_count").alias("n"))
 
-def close_windows(spark: SparkSession, silver: DataFrame, table: str, duration: str = "1 minute",
-                  slide: str | None = None) -> None:
-    """When input has ended: write the windows still open in the stream's state.
+    # A batch closes a few windows.
+    return start_settled(silver, _open_windows(spark, table, duration, partitions), table,
+                         checkpoint, run, "counts_sliding" if slide else "counts_tumbling", waiting,
+                         _closed_windows(duration, slide), files=1)
 
-    They are counted from the on-time silver rows (a batch read) and added
-    as one final partition, skipping windows already written, so each
-    window appears once with its final count.
-    """
-    emitted = read_batch_table(spark, table).select("window_start")
-    remaining = metrics.count_by_window(on_time(silver), duration, slide).join(
-        emitted, "window_start", "left_anti")
-    last = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
-    write_batch_partition(remaining, table, (last if last is not None else -1) + 1, files=1)
+
+def close_windows(spark: SparkSession, table: str, duration: str = "1 minute", slide: str | None = None) -> None:
+    """When input has ended: write the windows that are still open."""
+    close_settled(_open_windows(spark, table, duration), table, _closed_windows(duration, slide), files=1)

@@ -3,8 +3,8 @@
 Layout below ``root`` (a shared folder): one folder per table and one
 checkpoint per query under ``_checkpoints``. Queries are started in
 dependency order; ``supervise`` restarts any query that stopped with an
-error from its checkpoint, and refreshes the customer dimension once per
-UTC day. ``run_once`` drains all available input through every query and
+error from its checkpoint, and merges each UTC day's customer changes when
+the day is over. ``run_once`` drains all available input through every query and
 stops, which is also how a catch-up run works.
 """
 
@@ -56,8 +56,7 @@ class MonitoringRun:
     # -- customer dimension --------------------------------------------------
     def refresh_customers(self, through: dt.date) -> None:
         """Merge all changes up to the end of a day, in one run however many days are missing."""
-        self.customers_store.initial_load(
-            self.cardholders, dt.datetime.combine(self.first_day, dt.time(), dt.timezone.utc))
+        self.customers_store.initial_load(self.cardholders, self.first_day)
         self.customers_store.run_day(self.cardholder_updates, through)
 
     def customers(self) -> DataFrame:
@@ -99,7 +98,8 @@ class MonitoringRun:
             ("counts_sliding", lambda run: gold.start_window_counts(
                 s, self._silver(), p("gold_counts_sliding"), c("counts_sliding"), "5 minutes", "1 minute", run)),
             ("fraud_scores", lambda run: scoring.start_fraud_scores(
-                s, self._silver(), self.customers(), self.merchants, p("gold_scores"), c("fraud_scores"), run)),
+                s, self._silver(), scoring.DailyCustomers(self.customers_store, self.merchants), p("gold_scores"),
+                c("fraud_scores"), run)),
             ("dedup_transactions", lambda run: dedup.start_dedup(
                 s, self._silver(), p("silver_deduplicated"), c("dedup_transactions"), run)),
         ]
@@ -114,7 +114,7 @@ class MonitoringRun:
         On a new store some tables appear only once the queries before them have
         run; ``supervise`` starts the rest then.
         """
-        self.refresh_customers(_today())
+        self.refresh_customers(_yesterday())
         self._starters = dict([*self._define(), ("outbox", self._outbox_starter)])
         for name in self._starters:
             self._start(name, run)
@@ -131,22 +131,29 @@ class MonitoringRun:
                 raise
 
     def supervise(self, run: RunOptions, poll_seconds: float = 30.0, max_restarts: int = 3,
-                  until: Callable[[], bool] = lambda: False) -> None:
-        """Restart stopped queries from their checkpoints; refresh customers daily."""
-        restarts: dict[str, int] = {}
+                  healthy_seconds: float = 3600.0, until: Callable[[], bool] = lambda: False) -> None:
+        """Restart stopped queries from their checkpoints; merge each day's customer changes once it is over.
+
+        A query that fails more than ``max_restarts`` times, never running for
+        ``healthy_seconds`` in between, ends the supervision.
+        """
+        failures: dict[str, list[float]] = {}
         refreshed = None
         while not until():
-            if refreshed != (today := _today()):
-                self.refresh_customers(today)
-                refreshed = today
+            if refreshed != (day := _yesterday()):
+                self.refresh_customers(day)
+                refreshed = day
             for name in self._starters:
                 q = self.queries.get(name)
                 if q is not None and q.isActive:
                     continue
                 if q is not None and q.exception() is not None:
-                    restarts[name] = restarts.get(name, 0) + 1
-                    if restarts[name] > max_restarts:
-                        raise RuntimeError(f"{name} failed {max_restarts} times: {q.exception()}")
+                    now, before = time.monotonic(), failures.get(name, [])
+                    if before and now - before[-1] > healthy_seconds:
+                        before = []
+                    failures[name] = [*before, now]
+                    if len(failures[name]) > max_restarts:
+                        raise RuntimeError(f"{name} failed {len(failures[name])} times: {q.exception()}")
                 self._start(name, run)
             time.sleep(poll_seconds)
 
@@ -167,5 +174,5 @@ class MonitoringRun:
         return self.spark.createDataFrame(status, "query string, batches int, input_rows long")
 
 
-def _today() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()
+def _yesterday() -> dt.date:
+    return dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)

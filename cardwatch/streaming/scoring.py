@@ -1,223 +1,117 @@
-"""Continuous fraud scoring with per-customer history kept across batches.
-
-``applyInPandasWithState`` keeps, per customer, the rows that may still be
-preceded by a row not yet seen, plus the little history the rules can use:
-the last five event times and the last row's time and city. A buffered row
-is scored once the watermark passes its event time; from then on no
-on-time row can arrive before it, so the result does not depend on arrival
-order, batch boundaries or restarts. History older than any rule can use is
-dropped. Customers are hashed into a fixed number of state groups so that
-one Python call serves many customers; the per-call overhead, not the
-rules, is what dominates for small groups.
-
-Late rows (broker time more than five minutes after event time) are
-removed before scoring and counted per batch; rows without an event time
-are scored at once without history. Customer and merchant facts come from
-snapshots joined after the stateful step.
+"""Continuous fraud scoring with each customer's history, by the batch scorer.
+
+Rows are scored once no on-time row can come before them (see
+:mod:`cardwatch.streaming.settled`), so scores do not depend on arrival order,
+batch boundaries or restarts. The scorer gets the settled rows and the twenty
+minutes before them, the furthest that any rule looks back. Rows without an event
+time are scored without history.
+
+Customer facts come either from one fixed snapshot, or from the daily snapshots of
+the customer dimension: then each row uses the newest one published for a day before
+it reached the broker. Rows wait until that day's snapshot exists, so a late refresh
+delays scores and never changes them.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
+import datetime as dt
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-    TimestampType,
-)
 
+from cardwatch.functions.timecols import utc_date
 from cardwatch.operators import scoring
-from cardwatch.streaming.common import (
-    BatchLedger, RunOptions, count_late, is_late, watermark_delay, write_batch_partition,
-)
-
-# The state function runs in Python workers; shipping this module's code with
-# it means executors need no copy of the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Columns carried through the stateful step.
-_ROW_FIELDS = [
-    ("kafka_topic", StringType()), ("kafka_partition", IntegerType()), ("kafka_offset", LongType()),
-    ("transaction_id", StringType()), ("customer_id", StringType()), ("merchant_id", StringType()),
-    ("transaction_timestamp", TimestampType()), ("amount", DoubleType()), ("device_id", StringType()),
-    ("city", StringType()), ("country", StringType()), ("is_international", BooleanType()),
-    # pandas cannot tell a NULL double from NaN; this flag keeps them apart.
-    ("amount_is_null", BooleanType()),
-]
-_ROW_NAMES = [n for n, _ in _ROW_FIELDS]
-
-OUTPUT_SCHEMA = StructType([StructField(n, t) for n, t in _ROW_FIELDS] + [
-    StructField("prev_city", StringType()), StructField("prev_timestamp", TimestampType()),
-    StructField("gap_minutes", DoubleType()), StructField("velocity_burst", BooleanType()),
-    StructField("card_testing_burst", BooleanType()),
-])
-
-# Per shard: JSON object of customer_id -> [pending rows, recent event
-# times (micros), last scored row's time (micros), last scored row's city].
-STATE_SCHEMA = StructType([StructField("customers", StringType())])
-VELOCITY_COUNT, VELOCITY_SECONDS = 5, 30
-TESTING_COUNT, TESTING_SECONDS = 3, 60
-# The longest look-back of any rule (impossible travel, 20 minutes).
-HISTORY_HORIZON_MICROS = 20 * 60 * 1_000_000
-_MICROS = 1_000_000
-
-
-def _to_records(pdf: pd.DataFrame) -> list[dict]:
-    """Rows of a pandas batch as plain dicts; event time in microseconds.
-
-    Built from one list per column: groups are small and many, so per-call
-    pandas work is kept to a minimum.
-    """
-    columns = {name: pdf[name].tolist() for name in _ROW_NAMES}
-    columns["transaction_timestamp"] = (pdf["transaction_timestamp"].to_numpy().astype("int64") // 1000).tolist()
-    columns["amount"] = [None if missing else float(a)
-                         for a, missing in zip(columns["amount"], columns["amount_is_null"])]
-    return [dict(zip(_ROW_NAMES, values)) for values in zip(*(columns[n] for n in _ROW_NAMES))]
+from cardwatch.operators.history import with_history
+from cardwatch.plans.customer_refresh import CustomerDimension
+from cardwatch.streaming.common import LATENESS_SECONDS, RunOptions, is_late
+from cardwatch.streaming.settled import SettledRows, Slice, close_settled, start_settled, waiting_folder
 
+LOOKBACK_SECONDS = scoring.TRAVEL_MINUTES * 60  # longer than both burst rules need
+ROW_COLUMNS = ["kafka_topic", "kafka_partition", "kafka_offset", "kafka_timestamp", "transaction_id", "customer_id",
+               "merchant_id", "transaction_timestamp", "amount", "device_id", "city", "country", "is_international"]
 
-def _order(rec: dict):
-    return (rec["transaction_timestamp"], rec["transaction_id"], rec["kafka_partition"], rec["kafka_offset"])
 
+def _unscored(spark: SparkSession, customers: FixedCustomers | DailyCustomers, table: str,
+              partitions: int | None = None) -> SettledRows:
+    return SettledRows(spark, waiting_folder(table), customers.due(), is_late(), LATENESS_SECONDS, LOOKBACK_SECONDS,
+                       partitions)
 
-def _advance_customer(entry: list, watermark: int) -> tuple[list[dict], list | None]:
-    """Score one customer's buffered rows that the watermark has passed.
 
-    Returns the scored rows and the customer's remaining state, or None when
-    nothing is pending and no rule can use its history any more.
-    """
-    pending, recent, last_ts, last_city = entry
-    ready = sorted((r for r in pending if r["transaction_timestamp"] < watermark), key=_order)
-    pending = [r for r in pending if r["transaction_timestamp"] >= watermark]
-    out = []
-    for r in ready:
-        t = r["transaction_timestamp"]
-        out.append({
-            **r,
-            "prev_city": last_city if last_ts is not None else None,
-            "prev_timestamp": last_ts,
-            "gap_minutes": (t - last_ts) / (60.0 * _MICROS) if last_ts is not None else None,
-            "velocity_burst": len(recent) >= VELOCITY_COUNT and t - recent[-VELOCITY_COUNT] <= VELOCITY_SECONDS * _MICROS,
-            "card_testing_burst": len(recent) >= TESTING_COUNT and t - recent[-TESTING_COUNT] <= TESTING_SECONDS * _MICROS,
-        })
-        recent = (recent + [t])[-max(VELOCITY_COUNT, TESTING_COUNT):]
-        last_ts, last_city = t, r["city"]
-    if pending or (last_ts is not None and last_ts + HISTORY_HORIZON_MICROS >= watermark):
-        return out, [pending, recent, last_ts, last_city]
-    return out, None
-
-
-def _wakeup(entry: list) -> int:
-    """Event time (micros) at which a customer's state next needs attention."""
-    pending, _, last_ts, _ = entry
-    if pending:
-        return min(r["transaction_timestamp"] for r in pending)
-    return last_ts + HISTORY_HORIZON_MICROS
-
-
-def advance_history(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Buffer the rows of one shard of customers; score those the watermark
-    has passed, customer by customer in event order."""
-    customers = json.loads(state.get[0]) if state.exists else {}
-    for pdf in pdfs:
-        if len(pdf):
-            for rec in _to_records(pdf):
-                customers.setdefault(rec["customer_id"], [[], [], None, None])[0].append(rec)
-
-    watermark = state.getCurrentWatermarkMs() * 1000
-    out = []
-    for customer_id in list(customers):
-        scored, entry = _advance_customer(customers[customer_id], watermark)
-        out.extend(scored)
-        if entry is None:
-            del customers[customer_id]
-        else:
-            customers[customer_id] = entry
-
-    if customers:
-        state.update((json.dumps(customers),))
-        state.setTimeoutTimestamp(min(_wakeup(e) for e in customers.values()) // 1000 + 1)
-    elif state.exists:
-        state.remove()
-
-    if out:
-        names = OUTPUT_SCHEMA.fieldNames()
-        frame = pd.DataFrame({n: [r[n] for r in out] for n in names}, columns=names)
-        for column in ("transaction_timestamp", "prev_timestamp"):
-            frame[column] = pd.to_datetime(frame[column], unit="us")
-        yield frame
-
-
-LATE_METRICS = "scoring_late_rows"
-
-
-# Customers are hashed into this many state groups; each Python call then
-# handles a whole shard instead of one customer.
-DEFAULT_SHARDS = 64
-
-
-def scored_stream(silver: DataFrame, customers: DataFrame, merchants: DataFrame,
-                  shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """The scored rows of a silver stream, each emitted once.
-
-    The shard count is part of the state layout: keep it fixed for the life
-    of a checkpoint.
-    """
-    observed = count_late(silver, LATE_METRICS)
-    observed = observed.withColumn("amount_is_null", F.col("amount").isNull())
-    timed = (observed.filter(F.col("transaction_timestamp").isNotNull() & ~is_late())
-             .select(*_ROW_NAMES).withWatermark("transaction_timestamp", watermark_delay()))
-    shard = F.pmod(F.xxhash64("customer_id"), F.lit(shards))
-    with_history = (timed.withColumn("_shard", shard).groupBy("_shard").applyInPandasWithState(
-        advance_history, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-        .withColumn("amount", F.when(~F.col("amount_is_null"),
-                                     F.coalesce(F.col("amount"), F.lit(float("nan"))))))
-    untimed = (observed.filter(F.col("transaction_timestamp").isNull()).select(*_ROW_NAMES)
-               .withColumn("prev_city", F.lit(None).cast("string"))
-               .withColumn("prev_timestamp", F.lit(None).cast("timestamp"))
-               .withColumn("gap_minutes", F.lit(None).cast("double"))
-               .withColumn("velocity_burst", F.lit(False))
-               .withColumn("card_testing_burst", F.lit(False)))
-    features = scoring.with_context(with_history.unionByName(untimed).drop("amount_is_null"),
-                                    customers, merchants)
-    return scoring.apply_rules(features).select(*scoring.SCORE_COLUMNS)
-
-
-def start_fraud_scores(spark: SparkSession, silver: DataFrame, customers: DataFrame, merchants: DataFrame,
-                       table: str, checkpoint: str, run: RunOptions = RunOptions(),
-                       shards: int = DEFAULT_SHARDS) -> StreamingQuery:
-    """Score a silver stream into ``table``, one partition per batch."""
-    ledger = BatchLedger(spark, f"{table}_ledger")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if ledger.done(batch_id):
-            return
-        write_batch_partition(batch, table, batch_id)
-        ledger.record(batch_id)
-
-    writer = (scored_stream(silver, customers, merchants, shards).writeStream.foreachBatch(handle)
-              .option("checkpointLocation", checkpoint).queryName("fraud_scores"))
-    return run.apply(writer).start()
-
-
-def close_scores(spark: SparkSession, silver: DataFrame, customers: DataFrame, merchants: DataFrame,
-                 table: str) -> None:
-    """When input has ended: score the rows still buffered in state.
-
-    The batch scorer over the on-time rows gives every row the score the
-    stream gives it; rows already written are skipped, the rest are added
-    as one final partition.
+class FixedCustomers:
+    """Scores against one customer snapshot."""
+
+    def __init__(self, customers: DataFrame, merchants: DataFrame):
+        self.customers, self.merchants = customers, merchants
+
+    def due(self) -> Column:
+        return F.col("transaction_timestamp")
+
+    def limit(self) -> int | None:
+        return None
+
+    def score(self, piece: Slice) -> DataFrame:
+        rows = with_history(piece.rows).filter(piece.is_new(self.due()))
+        features = scoring.with_context(rows, self.customers, self.merchants)
+        return scoring.apply_rules(features).select(*scoring.SCORE_COLUMNS)
+
+
+class DailyCustomers:
+    """Scores against the snapshot in force on the UTC day that a row reached the broker.
+
+    Adds ``snapshot_day``, the day that snapshot was published for; NULL for the
+    initial load.
     """
-    keep = silver.filter(F.col("transaction_timestamp").isNull() | ~is_late())
-    everything = scoring.fraud_scores(keep, customers, merchants)
-    done = spark.read.parquet(table).select("kafka_topic", "kafka_partition", "kafka_offset")
-    remaining = everything.join(done, ["kafka_topic", "kafka_partition", "kafka_offset"], "left_anti")
-    last = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
-    write_batch_partition(remaining.select(*scoring.SCORE_COLUMNS), table,
-                          (last if last is not None else -1) + 1)
+
+    def __init__(self, dimension: CustomerDimension, merchants: DataFrame):
+        self.dimension, self.merchants = dimension, merchants
+
+    def due(self) -> Column:
+        """Rows without an event time wait for their day's snapshot too."""
+        return F.coalesce("transaction_timestamp", "kafka_timestamp")
+
+    def limit(self) -> int | None:
+        """The first event time that on-time rows of a day without its snapshot can have."""
+        last = self.dimension.latest()
+        if last is None:
+            raise RuntimeError("no customer snapshot has been published")
+        # Rows of the day after the newest snapshot's are the last that may be scored.
+        missing = dt.datetime.combine(last.day + dt.timedelta(days=2), dt.time(), dt.timezone.utc)
+        return (int(missing.timestamp()) - LATENESS_SECONDS) * 1_000_000
+
+    def in_force(self, days: list[dt.date]) -> dict[dt.date, Row]:
+        """For each day, the newest snapshot published for a day before it, else the initial load."""
+        initial, *published = self.dimension.manifest().orderBy("run").collect()  # one row per day
+        return {day: ([initial] + [p for p in published if p.day < day])[-1] for day in days}
+
+    def score(self, piece: Slice) -> DataFrame:
+        day = utc_date(F.col("kafka_timestamp"))
+        found = self.in_force([r[0] for r in piece.rows.select(day).distinct().collect()])
+        runs = {p.run: p.silver_path for p in found.values() or self.in_force([dt.date.min]).values()}
+        customers = reduce(DataFrame.unionByName, (
+            self.dimension.spark.read.parquet(path).select("customer_id", "trusted_device_id", "preferred_country")
+            .withColumn("_run", F.lit(run)) for run, path in runs.items()))
+        rows = (with_history(piece.rows).filter(piece.is_new(self.due()))
+                .withColumn("_run", _look_up({d: p.run for d, p in found.items()}, day, "long"))
+                .withColumn("snapshot_day", _look_up({d: p.day if p.run else None for d, p in found.items()}, day, "date")))
+        features = scoring.with_context(rows, customers, self.merchants, ["_run"])
+        return scoring.apply_rules(features).select(*scoring.SCORE_COLUMNS, "snapshot_day")
+
+
+def _look_up(found: dict, key: Column, kind: str) -> Column:
+    """The value of a few known keys, else NULL."""
+    pairs = [F.lit(x) for pair in found.items() for x in pair]
+    return (F.create_map(*pairs)[key] if pairs else F.lit(None)).cast(kind)
+
+
+def start_fraud_scores(spark: SparkSession, silver: DataFrame, customers: FixedCustomers | DailyCustomers, table: str,
+                       checkpoint: str, run: RunOptions = RunOptions(), partitions: int | None = None) -> StreamingQuery:
+    """Score a silver stream into ``table``, one partition per batch, each row once."""
+    return start_settled(silver, _unscored(spark, customers, table, partitions), table, checkpoint, run,
+                         "fraud_scores", lambda batch: batch.select(*ROW_COLUMNS), customers.score, customers.limit)
+
+
+def close_scores(spark: SparkSession, customers: FixedCustomers | DailyCustomers, table: str) -> None:
+    """When input has ended: score the rows that still wait."""
+    close_settled(_unscored(spark, customers, table), table, customers.score)

@@ -148,3 +148,28 @@ def test_limit_is_decimal_compared_as_double(spark):
             txn(3, 0, amount=float("nan")), txn(4, 0, amount=None), txn(5, 0, customer_id="NOBODY", amount=1e9)]
     got = sorted(r.transaction_id for r in alerts.high_value_alerts(silver_df(spark, rows), cust).collect())
     assert got == ["TXN000002", "TXN000003"]
+
+
+def test_backtest_equals_scoring_again_without_each_rule(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from cardwatch.operators import scoring
+    from cardwatch.plans.inputs import Inputs
+    i = Inputs(spark, f"{data_dir}/odd")
+    args = i.transactions_silver, i.customers_silver, i.merchants
+    features = scoring.score_features(*args).cache()
+    key = ["kafka_topic", "kafka_partition", "kafka_offset"]
+    full = scoring.apply_rules(features).select(*key, F.col("fraud_score").alias("s"), F.col("top_reason").alias("t"))
+    found = {r.rule: r for r in scoring.rule_backtest(*args).collect()}
+    assert len(found) == 8 and any(r.flags_lost for r in found.values())
+    for n, rule in enumerate(scoring.default_rules()):
+        rules = scoring.default_rules()
+        rules[n] = scoring.Rule(rule.name, rule.weight, F.lit(False))
+        both = scoring.apply_rules(features, rules).join(full, key)
+        expected = both.agg(F.count_if((F.col("s") > 0) & (F.col("fraud_score") == 0)), F.count_if(F.col("fraud_score") < F.col("s")),
+                            F.count_if(F.col("t") != F.col("top_reason")), F.avg(F.col("s") - F.col("fraud_score"))).first()
+        row = found[rule.name]
+        assert (row.flags_lost, row.scores_lowered, row.top_reasons_changed) == tuple(expected)[:3]
+        assert abs(row.mean_drop - expected[3]) < 1e-9
+    nothing = scoring.rule_backtest(i.transactions_silver.limit(0), *args[1:]).collect()
+    assert len(nothing) == 8 and {tuple(r)[1:] for r in nothing} == {(0, 0, 0, 0.0)}

@@ -2,12 +2,15 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.operators import metrics, scoring
 from cardwatch.schemas import SILVER_TRANSACTION
-from cardwatch.streaming import gold
+from cardwatch.streaming import dedup, gold
 from cardwatch.streaming import scoring as stream_scoring
 from cardwatch.streaming.common import on_time
+from cardwatch.streaming.settled import SettledRows, totals, waiting_folder
 from tests.frames import normalized_rows
 from tests.rows import T0, customer, customers_df, merchants_df, silver_df, txn
 
@@ -38,19 +41,97 @@ def test_counts_skip_late_rows_and_survive_restarts(spark, tmp_path):
     second = [txn(5, 0, kafka_timestamp=T0 + dt.timedelta(minutes=7)), txn(6, 5 * minute),
               txn(7, 30 * minute), txn(8, None)]
     land(spark, first, landing)
-    q1 = run(gold.start_window_counts(spark, stream(spark, landing), table, chk))
+    run(gold.start_window_counts(spark, stream(spark, landing), table, chk))
     land(spark, second, landing)
-    q2 = run(gold.start_window_counts(spark, stream(spark, landing), table, chk))
+    run(gold.start_window_counts(spark, stream(spark, landing), table, chk))
     run(gold.start_window_counts(spark, stream(spark, landing), table, chk))  # nothing new
     all_rows = silver_df(spark, first + second)
-    gold.close_windows(spark, all_rows, table)
+    gold.close_windows(spark, table)
     expected = metrics.count_by_window(on_time(all_rows), "1 minute")
     got = gold.read_batch_table(spark, table)
     assert rows_of(got) == rows_of(expected)
     assert got.groupBy("window_start").count().filter("count > 1").count() == 0
-    late = sum(int(p.observedMetrics[gold.LATE_METRICS]["late_rows"])
-               for q in (q1, q2) for p in q.recentProgress if gold.LATE_METRICS in (p.observedMetrics or {}))
-    assert late == 1
+    assert totals(spark, waiting_folder(table)).asDict().items() >= {"rows": 8, "late_rows": 1, "missed_rows": 0}.items()
+
+
+def partition_txn(offset, partition, seconds, broker_seconds, **fields):
+    return txn(offset, seconds, kafka_partition=partition, kafka_timestamp=T0 + dt.timedelta(seconds=broker_seconds), **fields)
+
+
+def test_future_rows_and_lagging_partitions_lose_nothing(spark, tmp_path):
+    """All checks come before any closing step."""
+    landing = str(tmp_path / "in")
+    year = 365 * 86400
+    batches = [
+        [partition_txn(1, 0, 0, 1), partition_txn(2, 1, 5, 6), partition_txn(3, 0, year, 7)],  # one dated next year
+        [partition_txn(4, 0, 3600, 3601), partition_txn(5, 0, 3700, 3701)],  # partition 1 lags by an hour
+        [partition_txn(6, 1, 8, 20), partition_txn(7, 1, 70, 80, city="Delhi"), partition_txn(8, 1, 71, 81)],
+        [partition_txn(9, 1, 7200, 7201), partition_txn(10, 0, 7210, 7211)],
+    ]
+    rows = [r for b in batches for r in b]
+    facts = stream_scoring.FixedCustomers(customers_df(spark, [customer("CUST1")]), merchants_df(spark, []))
+    tables = [str(tmp_path / name) for name in ("counts", "scores", "kept")]
+    for b in batches:
+        land(spark, b, landing)
+        run(gold.start_window_counts(spark, stream(spark, landing), tables[0], tables[0] + "_chk", "5 minutes", "1 minute"))
+        run(stream_scoring.start_fraud_scores(spark, stream(spark, landing), facts, tables[1], tables[1] + "_chk"))
+        run(dedup.start_dedup(spark, stream(spark, landing), tables[2], tables[2] + "_chk"))
+    counts, scores, kept = (gold.read_batch_table(spark, t) for t in tables)
+    # Partition 1 has reached 7201 s, so event times up to 6901 s are settled.
+    settled = [r for r in rows if r["transaction_timestamp"] < T0 + dt.timedelta(seconds=6901)]
+    expected = metrics.count_by_window(silver_df(spark, rows), "5 minutes", "1 minute").filter(
+        F.col("window_end") <= T0 + dt.timedelta(seconds=6901))
+    assert rows_of(counts) == rows_of(expected)
+    assert rows_of(scores) == rows_of(scoring.fraud_scores(silver_df(spark, settled), facts.customers, facts.merchants))
+    assert sorted(r.kafka_offset for r in kept.collect()) == list(range(1, 9))
+    assert all(totals(spark, waiting_folder(t)).missed_rows == 0 for t in tables)
+
+
+def test_unseen_and_idle_partitions(spark, tmp_path):
+    rows = silver_df(spark, [partition_txn(1, 0, 0, 1), partition_txn(2, 1, 5000, 5001)])
+
+    def settled(**options):
+        state = SettledRows(spark, str(tmp_path / str(len(options)) / "-".join(options)), F.col("kafka_timestamp"),
+                            F.lit(False), 0, 60, **options)
+        return sorted(r.kafka_offset for r in state.advance(0, rows, lambda b: b).rows.collect())
+
+    assert settled() == [] and settled(partitions=3) == []
+    assert settled(idle_seconds=600) == [1]
+
+
+def test_totals_cover_all_batches_and_restarts(spark, tmp_path):
+    """Spark remembers fewer batches here than there are."""
+    landing, table, chk = str(tmp_path / "in"), str(tmp_path / "counts"), str(tmp_path / "chk")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        for restart in range(2):
+            for n in range(restart * 6, restart * 6 + 6):
+                land(spark, [txn(2 * n, n * 600), partition_txn(2 * n + 1, 0, n * 600 - 900, n * 600)], landing)
+            run(gold.start_window_counts(spark, stream(spark, landing), table, chk))
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    last = totals(spark, waiting_folder(table))
+    assert (last.batch, last.rows, last.late_rows) == (11, 24, 12)
+    # All windows but the newest are closed, each once, and old time slots are no longer read.
+    assert gold.read_batch_table(spark, table).count() == 11 and len(last.slots) <= 2
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path, monkeypatch):
+    landing, table, chk = str(tmp_path / "in"), str(tmp_path / "kept"), str(tmp_path / "chk")
+
+    def crash(state, piece):
+        raise RuntimeError("made-up crash")
+
+    land(spark, [txn(1, 0), txn(2, 1000)], landing)
+    with monkeypatch.context() as patch:
+        patch.setattr(SettledRows, "commit", crash)
+        with pytest.raises(Exception, match="made-up crash"):
+            dedup.start_dedup(spark, stream(spark, landing), table, chk).awaitTermination()
+    run(dedup.start_dedup(spark, stream(spark, landing), table, chk))
+    land(spark, [txn(3, 1001)], landing)
+    run(dedup.start_dedup(spark, stream(spark, landing), table, chk))
+    dedup.close_dedup(spark, table)
+    assert sorted(r.kafka_offset for r in gold.read_batch_table(spark, table).collect()) == [1, 2, 3]
 
 
 def test_stateful_scores_do_not_depend_on_arrival_order(spark, tmp_path):
@@ -74,10 +155,11 @@ def test_stateful_scores_do_not_depend_on_arrival_order(spark, tmp_path):
     rows = [r for b in batches for r in b]
     customers = customers_df(spark, [customer("CUST1"), customer("CUST2")])
     merchants = merchants_df(spark, [("MER1", "Shop", "Shopping", "Mumbai", "India", "LOW", False)])
+    facts = stream_scoring.FixedCustomers(customers, merchants)
     for b in batches:
         land(spark, b, landing)
-        run(stream_scoring.start_fraud_scores(spark, stream(spark, landing), customers, merchants, table, chk))
-    stream_scoring.close_scores(spark, silver_df(spark, rows), customers, merchants, table)
+        run(stream_scoring.start_fraud_scores(spark, stream(spark, landing), facts, table, chk))
+    stream_scoring.close_scores(spark, facts, table)
     got = gold.read_batch_table(spark, table)
     expected = scoring.fraud_scores(silver_df(spark, rows), customers, merchants)
     assert rows_of(got) == rows_of(expected)

@@ -53,7 +53,7 @@ def test_first_day_has_a_run_of_its_own(spark, tmp_path):
 
     day = dt.datetime(2026, 3, 2, tzinfo=UTC)
     dimension = CustomerDimension(spark, str(tmp_path))
-    dimension.initial_load(spark.createDataFrame([customer("Pune", day - dt.timedelta(days=9))], CUSTOMER_SOURCE), day)
+    dimension.initial_load(spark.createDataFrame([customer("Pune", day - dt.timedelta(days=9))], CUSTOMER_SOURCE), day.date())
     changed = spark.createDataFrame([customer("Delhi", day + dt.timedelta(hours=3))], CUSTOMER_SOURCE)
     dimension.run_day(changed, day.date())
     assert [r.city for r in dimension.silver().collect()] == ["Delhi"]

@@ -7,7 +7,7 @@ checkpoint, and readers (batch or streaming) see every committed row once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from cardwatch.functions.expectations import TRANSACTION_EXPECTATIONS, enforce
 from cardwatch.operators import refine
 from cardwatch.operators.quality import rejected_transactions
 from cardwatch.schemas import BRONZE_TRANSACTION, BRONZE_WATCHLIST
-from cardwatch.streaming.common import RunOptions
+from cardwatch.streaming.common import RunOptions, write_batch_partition
 
 # Name of the per-batch expectation counts published with the silver load.
 EXPECTATION_METRICS = "transaction_expectations"
@@ -52,14 +52,31 @@ def start_transactions_silver(spark: SparkSession, bronze_path: str, silver_path
     return _file_sink(enforce(parsed, rules), silver_path, checkpoint, run, "transactions_silver")
 
 
-def start_transactions_quarantine(spark: SparkSession, bronze_path: str, quarantine_path: str,
+def start_transactions_quarantine(spark: SparkSession, bronze_path: str, quarantine_path: str, counts_path: str,
                                   checkpoint: str, run: RunOptions = RunOptions(),
                                   rules=TRANSACTION_EXPECTATIONS) -> StreamingQuery:
-    """Write the messages the silver load drops, with the rules they fail,
-    to a quarantine table beside silver, so they can be inspected and replayed."""
+    """Write the messages the silver load drops, with the rules they fail, to a
+    quarantine table beside silver, so they can be inspected and replayed.
+
+    The same pass counts every expectation. Each batch's counts are stored with the
+    batch, and a repeated batch replaces its own, so their sums stay right.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        write_batch_partition(rejected_transactions(batch, rules, seen), quarantine_path, batch_id)
+        counts = [(seen.get["rows_checked"], r.name, seen.get[r.name]) for r in rules]
+        write_batch_partition(spark.createDataFrame(counts, "rows_checked long, expectation string, violations long"),
+                              counts_path, batch_id, files=1)
+
     bronze = spark.readStream.schema(BRONZE_TRANSACTION).parquet(bronze_path)
-    return _file_sink(rejected_transactions(bronze, rules), quarantine_path, checkpoint, run,
-                      "transactions_quarantine")
+    writer = bronze.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).queryName("transactions_quarantine")
+    return run.apply(writer).start()
+
+
+def expectation_totals(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Messages checked and violations per expectation, over all batches so far."""
+    return (spark.read.parquet(counts_path).groupBy("expectation")
+            .agg(F.sum("rows_checked").alias("rows_checked"), F.sum("violations").alias("violations")))
 
 
 def start_watchlist_bronze(files: DataFrame, bronze_path: str, checkpoint: str,

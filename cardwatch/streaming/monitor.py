@@ -82,7 +82,7 @@ class MonitoringRun:
             ("transactions_silver", lambda run: ingest.start_transactions_silver(
                 s, p("bronze"), p("silver"), c("transactions_silver"), run)),
             ("transactions_quarantine", lambda run: ingest.start_transactions_quarantine(
-                s, p("bronze"), p("quarantine"), c("transactions_quarantine"), run)),
+                s, p("bronze"), p("quarantine"), p("expectation_counts"), c("transactions_quarantine"), run)),
             ("watchlist_bronze", lambda run: ingest.start_watchlist_bronze(
                 s.readStream.schema(LANDED_FILE).parquet(self.watchlist_landing),
                 p("watchlist_bronze"), c("watchlist_bronze"), run)),

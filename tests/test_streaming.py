@@ -116,6 +116,19 @@ def test_totals_cover_all_batches_and_restarts(spark, tmp_path):
     assert gold.read_batch_table(spark, table).count() == 11 and len(last.slots) <= 2
 
 
+def test_expectation_counts_cover_all_batches(spark, tmp_path, data_dir):
+    from cardwatch.operators.quality import transactions_quality_report
+    from cardwatch.plans.inputs import Inputs
+    from cardwatch.streaming import ingest
+    inputs, paths = Inputs(spark, f"{data_dir}/odd"), [str(tmp_path / n) for n in ("bronze", "bad", "counts", "chk")]
+    for part in inputs.transactions_bronze.randomSplit([0.5, 0.5], seed=1):
+        part.write.mode("append").parquet(paths[0])
+        run(ingest.start_transactions_quarantine(spark, *paths))
+    report = {(r.expectation, r.rows_checked, r.violations)
+              for r in transactions_quality_report(inputs.transactions_parsed).collect()}
+    assert {(r.expectation, r.rows_checked, r.violations) for r in ingest.expectation_totals(spark, paths[2]).collect()} == report
+
+
 def test_a_repeated_batch_changes_nothing(spark, tmp_path, monkeypatch):
     landing, table, chk = str(tmp_path / "in"), str(tmp_path / "kept"), str(tmp_path / "chk")
 

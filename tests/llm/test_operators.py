@@ -136,3 +136,27 @@ def test_language_model_counts(spark):
     found = {r.doc_id: r for r in lm_scoring.score(docs, docs.filter("doc_id != 2")).collect()}
     assert (found[1].n_tokens, found[1].n_known, found[2].n_known, found[3].n_tokens) == (7, 7, 1, 1)
     assert found[6].score > found[6].base_score and all(r.score < 0 for r in found.values())
+
+
+def test_language_model_base_scores_match_plain_counts(spark):
+    from collections import Counter
+    from math import isclose, log10
+    rows = [(1, "The cat the end"), (2, "a CAT\tsat"), (3, None), (4, "Été été"), (5, "new words here the")]
+    training = [r for r in rows if r[0] != 5]
+
+    def tokens(text):
+        lower = "".join(c.lower() if c.isascii() else c for c in text or "")
+        return [*lower.split(), None]
+
+    counts = Counter(t for _, text in training for t in tokens(text))
+    total = counts.total() + 0.1 * (len(counts) + 1)
+    found = {r.doc_id: r for r in lm_scoring.score(documents(spark, rows), documents(spark, training)).collect()}
+    for doc_id, text in rows:
+        row, own = found[doc_id], tokens(text)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(counts[t] > 0 for t in own), counts.total())
+        assert isclose(row.base_score, sum(log10((counts[t] + 0.1) / total) for t in own), abs_tol=1e-9)
+
+
+def test_language_model_tables_follow_the_text():
+    sizes = [lm_scoring.slot_bits(n) for n in (0, 5_000, 1_000_000, 10 ** 12)]
+    assert sizes == sorted(sizes) and sizes[0] == lm_scoring.SLOT_BITS[0] < sizes[2] < sizes[3] == lm_scoring.SLOT_BITS[1]

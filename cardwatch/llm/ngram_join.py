@@ -390,31 +390,38 @@ def _between(pairs: DataFrame, found: DataFrame) -> DataFrame:
 def _other_pairs(members: DataFrame, found: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs that share a segment, lie in different components and may be linked.
 
-    Members of a segment are first gathered by size and own n-grams. Only where
-    two such cells could hold a link do their documents meet, and only those pairs
-    come out whose parity bits allow a link.
+    Members with too many n-grams of their own for any other set of their segment are
+    left out first. Then components meet, once however many segments they share, and
+    only if their sizes and own n-grams allow a link. The documents of two such
+    components are compared by their parity bits, and possible links come out.
     """
     placed = (members.join(found, members.doc_id == found.node, "left")
               .select("key", "top", "size", "own", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    cells = placed.groupBy("key", "size", "own").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    split = (cells.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-             .filter("low < high").select("key"))
-    cells = cells.join(split, "key", "left_semi")
-    met = stored(cells.alias("x").join(cells.alias("y"), "key")
-                 .filter("(x.size, x.own) <= (y.size, y.own)")
-                 .filter("least(x.low, y.low) < greatest(x.high, y.high)").filter(_reachable("x", "y", percent))
-                 .selectExpr("key", "x.size AS size", "x.own AS own", "y.size AS size_b", "y.own AS own_b"), "cells")
-    sides = met.select("key", "size", "own").union(met.select("key", "size_b", "own_b")).distinct()
-    placed = stored(placed.join(sides, ["key", "size", "own"], "left_semi"), "placed")
-    parities = (texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    smallest = placed.groupBy("key").agg(F.min("size").alias("smallest"), F.min("component").alias("low"),
+                                         F.max("component").alias("high")).filter("low < high")
+    near = stored(placed.join(smallest.select("key", "smallest"), "key")
+                  .filter(f"100 * (size - own) >= {percent} * (own + greatest(smallest, size - own))")
+                  .drop("smallest"), "near")
+    sides = near.groupBy("key", "top", "component").agg(
+        F.count("*").alias("n"), F.min("size").alias("least"), F.max(F.expr("size - own")).alias("common"))
+    met = stored(sides.alias("x").join(sides.alias("y"), "key")
+                 .filter("(x.n, x.component) < (y.n, y.component)")
+                 .filter(f"{100 + percent} * least(x.common, y.common) >= {percent} * (x.least + y.least)")
+                 .selectExpr("x.top AS top", "x.component AS from", "y.component AS to").distinct(), "components")
+
+    docs = near.select("doc_id", "top", "size", "own", "component").distinct()
+    docs = docs.join(met.selectExpr("top", "from AS component").union(met.select("top", "to")).distinct(),
+                     ["top", "component"], "left_semi")
+    parities = (texts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
                 .mapInArrow(_parities(n, percent), "doc_id long, top long, bits array<long>"))
-    placed = placed.join(parities, ["doc_id", "top"]).select("key", "size", "own", "doc_id", "component", "bits")
-    first = met.join(placed.toDF("key", "size", "own", "a", "from", "bits_a"), ["key", "size", "own"])
-    other = placed.toDF("key", "size_b", "own_b", "b", "to", "bits_b")
-    gap = "aggregate(zip_with(bits_a, bits_b, (p, q) -> bit_count(p ^ q)), 0, (sum, n) -> sum + n)"
-    near = F.expr(f"`from` != `to` AND a != b AND {100 + percent} * {gap} <= {100 - percent} * (size + size_b)")
-    return (first.join(other, ["key", "size_b", "own_b"]).filter(near)
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "size + size_b AS sizes").distinct())
+    docs = stored(docs.join(parities, ["doc_id", "top"]).select("top", "component", "doc_id", "size", "own", "bits"), "bits")
+    first = met.join(docs.selectExpr("top", "component AS from", "struct(doc_id, size, own, bits) AS x"), ["top", "from"])
+    other = docs.selectExpr("top", "component AS to", "struct(doc_id, size, own, bits) AS y")
+    gap = "aggregate(zip_with(x.bits, y.bits, (p, q) -> bit_count(p ^ q)), 0, (sum, n) -> sum + n)"
+    possible = F.expr(f"{_reachable('x', 'y', percent)} AND {100 + percent} * {gap} <= {100 - percent} * (x.size + y.size)")
+    return (first.join(other, ["top", "to"]).filter(possible)
+            .selectExpr("least(x.doc_id, y.doc_id) AS a", "greatest(x.doc_id, y.doc_id) AS b", "x.size + y.size AS sizes")
+            .distinct())
 
 
 def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

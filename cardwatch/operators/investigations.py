@@ -205,3 +205,24 @@ def spend_outside_preferred_range(silver: DataFrame, customers: DataFrame) -> Da
             .filter(F.col("direction").isNotNull())
             .select("kafka_topic", "kafka_partition", "kafka_offset", "transaction_id", "customer_id",
                     "amount", "currency", "preferred_spending_min", "preferred_spending_max", "direction"))
+
+
+def compromised_merchants(silver: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Merchants where cards were used before they were first listed on the watchlist.
+
+    An entry lists the card that its entity_id equals, whatever its type and status.
+    Transactions are reduced to one row per merchant and card before any card is
+    counted, so retries change nothing.
+    """
+    listed = (watchlist.groupBy(F.col("entity_id").alias("card_number")).agg(F.min("effective_from").alias("listed_at"))
+              .filter("listed_at IS NOT NULL"))
+    early = F.col("transaction_timestamp") < F.col("listed_at")
+    used = (silver.select("merchant_id", "card_number", "transaction_timestamp").join(listed, "card_number")
+            .filter(early).groupBy("merchant_id", "card_number")
+            .agg(F.min("transaction_timestamp").alias("first"), F.max("transaction_timestamp").alias("last")))
+    exposed = used.groupBy("merchant_id").agg(F.count("*").alias("exposed_cards"), F.min("first").alias("first_exposure"),
+                                              F.max("last").alias("last_exposure"))
+    cards = silver.select("merchant_id", "card_number").distinct().groupBy("merchant_id").agg(F.count("card_number").alias("cards"))
+    return exposed.join(cards, "merchant_id").select(
+        "merchant_id", "exposed_cards", "cards", (F.col("exposed_cards") / F.col("cards")).alias("exposed_share"),
+        "first_exposure", "last_exposure")

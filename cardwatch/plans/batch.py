@@ -409,6 +409,12 @@ def watchlist_catch_up(spark: SparkSession, root: str, store: str | None = None)
                             raw.watchlist_landed()).run(raw.watchlist_source())
 
 
+def compromised_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants where cards were used before they were put on the watchlist."""
+    i = Inputs(spark, root)
+    return investigations.compromised_merchants(i.transactions_silver, i.watchlist_silver)
+
+
 def watchlist_match_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per watchlist entry: transactions its entity matched, and when."""
     i = Inputs(spark, root)

@@ -15,12 +15,12 @@ from cardwatch.operators import (
     refine, scoring, watchlist_export,
 )
 from cardwatch.plans.customer_history import CustomerHistory
-from cardwatch.plans.customer_refresh import refresh_through
+from cardwatch.plans.customer_refresh import refresh_days, refresh_through
 from cardwatch.plans.snapshots import SnapshotTable
 from cardwatch.plans.inputs import Inputs
 from cardwatch.plans.watchlist_catch_up import WatchlistCatchUp
 from cardwatch.session import new_run_folder
-from cardwatch.sources import broker, csvfiles, database
+from cardwatch.sources import csvfiles, database
 
 # Default cursor of the daily incremental customer fetch.
 DEFAULT_CHANGES_SINCE = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
@@ -58,12 +58,6 @@ def transaction_messages_encode(spark: SparkSession, root: str) -> DataFrame:
     return encode.encode_messages(Inputs(spark, root).transactions_silver)
 
 
-def transactions_publish(spark: SparkSession, root: str, options: dict[str, str]) -> None:
-    """Publish the encoded silver transactions to a topic, named and signed in to by
-    :func:`cardwatch.sources.broker.publish_options`."""
-    broker.publish_kafka(transaction_messages_encode(spark, root), options)
-
-
 # -- customers --------------------------------------------------------------
 
 def customers_bronze_load(spark: SparkSession, root: str) -> DataFrame:
@@ -375,13 +369,6 @@ def merchant_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 FIRST_REFRESH_DAY = dt.date(2026, 3, 2)
 
 
-def refresh_days(updates: DataFrame) -> list[dt.date]:
-    """The UTC days from FIRST_REFRESH_DAY through that of the latest change; one at least."""
-    latest = updates.agg(F.max("update_timestamp")).first()[0]
-    last = latest.astimezone(dt.timezone.utc).date() if latest is not None else FIRST_REFRESH_DAY
-    return [FIRST_REFRESH_DAY + dt.timedelta(days=n) for n in range(max((last - FIRST_REFRESH_DAY).days, 0) + 1)]
-
-
 def customers_daily_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Daily customer runs from FIRST_REFRESH_DAY through the day of the
     latest change; returns the silver snapshot the last run published."""
@@ -389,7 +376,7 @@ def customers_daily_refresh(spark: SparkSession, root: str, store: str | None =
     updates = raw.cardholder_updates()
     store = store or new_run_folder(spark, "customers_daily_refresh")
     return refresh_through(spark, store, raw.cardholders(), updates, FIRST_REFRESH_DAY,
-                           refresh_days(updates)[-1])
+                           refresh_days(updates, FIRST_REFRESH_DAY)[-1])
 
 
 def customer_history_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -397,7 +384,7 @@ def customer_history_refresh(spark: SparkSession, root: str, store: str | None =
     raw = Inputs(spark, root).raw
     history = CustomerHistory(spark, store or new_run_folder(spark, "customer_history_refresh"))
     history.initial_load(raw.cardholders(), FIRST_REFRESH_DAY)
-    for day in refresh_days(raw.cardholder_updates()):
+    for day in refresh_days(raw.cardholder_updates(), FIRST_REFRESH_DAY):
         history.run_day(raw.cardholder_updates(), day)
     return history.versions()
 

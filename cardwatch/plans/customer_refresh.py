@@ -116,6 +116,13 @@ class CustomerDimension:
         return self.spark.read.parquet(last.silver_path)
 
 
+def refresh_days(updates: DataFrame, first_day: dt.date) -> list[dt.date]:
+    """The UTC days from ``first_day`` through that of the latest change; one at least."""
+    latest = updates.agg(F.max("update_timestamp")).first()[0]
+    last = latest.astimezone(dt.timezone.utc).date() if latest is not None else first_day
+    return [first_day + dt.timedelta(days=n) for n in range(max((last - first_day).days, 0) + 1)]
+
+
 def refresh_through(spark: SparkSession, store: str, base: DataFrame, changed_source: DataFrame,
                     first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Initial load, then one run for each UTC day, the first one always; returns the last snapshot."""

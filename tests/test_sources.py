@@ -67,7 +67,7 @@ def test_csv_keeps_spaces_empty_text_and_nulls(spark, tmp_path):
 
 def test_publishing_signs_in_to_the_topic(spark, data_dir, monkeypatch):
     """The credentials are made up; the write itself is left out, as it needs a broker."""
-    from cardwatch.plans import batch
+    from cardwatch.plans.publish import transactions_publish
     from cardwatch.sources import broker
     options = broker.publish_options("broker:9092", "card-txn-events", "user", 'se"cret')
     assert options["kafka.security.protocol"] == "SASL_SSL" and options["topic"] == "card-txn-events"
@@ -75,5 +75,5 @@ def test_publishing_signs_in_to_the_topic(spark, data_dir, monkeypatch):
     assert "kafka.sasl.mechanism" not in broker.publish_options("broker:9092", "t")
     sent = []
     monkeypatch.setattr(broker, "publish_kafka", lambda messages, given: sent.append((messages, given)))
-    batch.transactions_publish(spark, f"{data_dir}/sf0.001", options)
+    transactions_publish(spark, f"{data_dir}/sf0.001", options)
     assert sent[0][0].columns == ["key", "value"] and sent[0][1] == options

@@ -18,6 +18,7 @@ from cardwatch.plans.customer_history import CustomerHistory
 from cardwatch.plans.customer_refresh import refresh_days, refresh_through
 from cardwatch.plans.snapshots import SnapshotTable
 from cardwatch.plans.inputs import Inputs
+from cardwatch.plans.replay import MessageHistory
 from cardwatch.plans.watchlist_catch_up import WatchlistCatchUp
 from cardwatch.session import new_run_folder
 from cardwatch.sources import csvfiles, database
@@ -58,6 +59,14 @@ def transaction_messages_encode(spark: SparkSession, root: str) -> DataFrame:
     return encode.encode_messages(Inputs(spark, root).transactions_silver)
 
 
+def transactions_replay(spark: SparkSession, root: str, start: dt.datetime | None = None,
+                        end: dt.datetime | None = None, days: int = 7) -> DataFrame:
+    """Messages of a period as if they happened again ``days`` later, to try new rules on real traffic."""
+    history = MessageHistory(spark, new_run_folder(spark, "transactions_replay"))
+    history.keep(Inputs(spark, root).transactions_bronze)
+    return history.replay(start, end, days)
+
+
 # -- customers --------------------------------------------------------------
 
 def customers_bronze_load(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 class RunLog:
-    """``ddl`` starts with ``run long``, the number of the run."""
+    """``ddl`` starts with ``run long``, the number of the run, where :meth:`latest` is used."""
 
     def __init__(self, spark: SparkSession, path: str, ddl: str):
         self.spark, self.path, self.ddl = spark, path, ddl

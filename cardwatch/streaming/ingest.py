@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch.functions.expectations import TRANSACTION_EXPECTATIONS, enforce
 from cardwatch.operators import refine
 from cardwatch.operators.quality import rejected_transactions
-from cardwatch.schemas import BRONZE_TRANSACTION, BRONZE_WATCHLIST
+from cardwatch.schemas import BRONZE_TRANSACTION, BRONZE_WATCHLIST, MESSAGE_KEY, SILVER_TRANSACTION
 from cardwatch.streaming.common import RunOptions, write_batch_partition
+from cardwatch.streaming.live_table import LiveTable
 
 # Name of the per-batch expectation counts published with the silver load.
 EXPECTATION_METRICS = "transaction_expectations"
@@ -52,6 +53,28 @@ def start_transactions_silver(spark: SparkSession, bronze_path: str, silver_path
     return _file_sink(enforce(parsed, rules), silver_path, checkpoint, run, "transactions_silver")
 
 
+def silver_table(spark: SparkSession, path: str) -> LiveTable:
+    """A silver transaction table whose files can be merged while it is written and read."""
+    return LiveTable(spark, path, SILVER_TRANSACTION, MESSAGE_KEY)
+
+
+def start_live_silver(spark: SparkSession, bronze_path: str, table: LiveTable, checkpoint: str,
+                      run: RunOptions = RunOptions(), max_files_per_trigger: int | None = None,
+                      compact_every: int = 100) -> StreamingQuery:
+    """Refine new bronze rows into ``table`` and merge its small files after every so many batches."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.append(refine.silver_transactions(batch), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact()
+
+    reader = spark.readStream.schema(BRONZE_TRANSACTION)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    writer = (reader.parquet(bronze_path).writeStream.foreachBatch(handle)
+              .option("checkpointLocation", checkpoint).queryName("transactions_live_silver"))
+    return run.apply(writer).start()
+
+
 def start_transactions_quarantine(spark: SparkSession, bronze_path: str, quarantine_path: str, counts_path: str,
                                   checkpoint: str, run: RunOptions = RunOptions(),
                                   rules=TRANSACTION_EXPECTATIONS) -> StreamingQuery:

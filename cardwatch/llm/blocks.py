@@ -65,6 +65,17 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return _solid_starts(data, offsets)[1]
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the texts starts, and its length in bytes."""
+    solid, starts = _solid_starts(data, offsets)
+    return starts, np.diff((np.cumsum(solid) - 1)[starts], append=np.count_nonzero(solid))
+
+
+def lower(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, A-Z lower-cased, and each text's bounds in them.
 

@@ -26,7 +26,8 @@ from cardwatch.llm.tables import corpus
 
 THRESHOLD = 0.8
 
-# Usual notices and short licence texts, by SPDX licence identifier.
+# Usual notices and short licence texts, by SPDX licence identifier. The full texts of the Apache,
+# GNU and Mozilla licences are found by the notice that each of them quotes.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
@@ -45,6 +46,35 @@ TEMPLATES = [
             "in all copies."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the "
                      "LICENSE file."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met: 1. Redistributions of source code must retain "
+                     "the above copyright notice, this list of conditions and the following disclaimer. 2. "
+                     "Redistributions in binary form must reproduce the above copyright notice, this list of "
+                     "conditions and the following disclaimer in the documentation and/or other materials provided "
+                     "with the distribution."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met: 1. Redistributions of source code must retain "
+                     "the above copyright notice, this list of conditions and the following disclaimer. 2. "
+                     "Redistributions in binary form must reproduce the above copyright notice, this list of "
+                     "conditions and the following disclaimer in the documentation and/or other materials provided "
+                     "with the distribution. 3. Neither the name of the copyright holder nor the names of its "
+                     "contributors may be used to endorse or promote products derived from this software without "
+                     "specific prior written permission."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of "
+                         "the GNU General Public License as published by the Free Software Foundation; either "
+                         "version 2 of the License, or (at your option) any later version."),
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
+                         "the GNU General Public License as published by the Free Software Foundation, either "
+                         "version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of "
+                          "the GNU Lesser General Public License as published by the Free Software Foundation; either "
+                          "version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This library is free software: you can redistribute it and/or modify it under the terms of "
+                          "the GNU Lesser General Public License as published by the Free Software Foundation, either "
+                          "version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
+                          "the GNU Affero General Public License as published by the Free Software Foundation, either "
+                          "version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
     ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3"),

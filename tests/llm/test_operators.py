@@ -37,6 +37,17 @@ def test_licence_lines(spark):
         == [(1, 2, "MIT", 1.0)]
 
 
+def test_headers_and_long_texts_are_told_apart(spark):
+    """Each template inside other text, broken into short lines as in a source file."""
+    notices = [(name, text) for name, text in licences.TEMPLATES if name.endswith("-or-later") or len(text) > 300]
+    rows = []
+    for i, (_, text) in enumerate(notices):
+        words = ["Made", "up", "notes"] * 9 + text.split() + ["and", "more", "of", "them"] * 9
+        rows.append((i, "\n".join(" * " + " ".join(words[k:k + 9]) for k in range(0, len(words), 9))))
+    found = licences.licence_passages(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
 def test_licences_in_running_text(spark):
     mit = next(t for name, t in licences.TEMPLATES if name == "MIT" and len(t) > 99).split()
     wrapped = "\n".join(" * " + " ".join(mit[i:i + 9]) for i in range(0, len(mit), 9))

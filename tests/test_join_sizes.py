@@ -11,6 +11,7 @@ from tests.rows import T0, customer, customers_df, merchants_df, messages_df, pa
 QUERIES = [
     "alerts_by_hour",
     "compromised_merchants",
+    "customer_risk_profile",
 ]
 
 

@@ -12,6 +12,7 @@ QUERIES = [
     "alerts_by_hour",
     "compromised_merchants",
     "customer_risk_profile",
+    "executive_dashboard",
 ]
 
 

@@ -13,6 +13,7 @@ QUERIES = [
     "compromised_merchants",
     "customer_risk_profile",
     "executive_dashboard",
+    "fired_rules",
 ]
 
 

@@ -14,6 +14,7 @@ QUERIES = [
     "customer_risk_profile",
     "executive_dashboard",
     "fired_rules",
+    "fraud_rule_backtest",
 ]
 
 

@@ -15,6 +15,7 @@ QUERIES = [
     "executive_dashboard",
     "fired_rules",
     "fraud_rule_backtest",
+    "fraud_scores",
 ]
 
 

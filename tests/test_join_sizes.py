@@ -16,6 +16,7 @@ QUERIES = [
     "fired_rules",
     "fraud_rule_backtest",
     "fraud_scores",
+    "high_value_alerts",
 ]
 
 

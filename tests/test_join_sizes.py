@@ -17,6 +17,7 @@ QUERIES = [
     "fraud_rule_backtest",
     "fraud_scores",
     "high_value_alerts",
+    "high_value_alerts_as_of",
 ]
 
 

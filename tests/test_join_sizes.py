@@ -18,6 +18,7 @@ QUERIES = [
     "fraud_scores",
     "high_value_alerts",
     "high_value_alerts_as_of",
+    "high_value_outbox",
 ]
 
 

@@ -19,6 +19,7 @@ QUERIES = [
     "high_value_alerts",
     "high_value_alerts_as_of",
     "high_value_outbox",
+    "history_features",
 ]
 
 

@@ -20,6 +20,7 @@ QUERIES = [
     "high_value_alerts_as_of",
     "high_value_outbox",
     "history_features",
+    "watchlist_active_alerts",
 ]
 
 

@@ -21,6 +21,7 @@ QUERIES = [
     "high_value_outbox",
     "history_features",
     "watchlist_active_alerts",
+    "merchant_activity_summary",
 ]
 
 

@@ -22,6 +22,7 @@ QUERIES = [
     "history_features",
     "watchlist_active_alerts",
     "merchant_activity_summary",
+    "notification_counts",
 ]
 
 

@@ -23,6 +23,7 @@ QUERIES = [
     "watchlist_active_alerts",
     "merchant_activity_summary",
     "notification_counts",
+    "rule_hit_counts",
 ]
 
 

@@ -24,6 +24,7 @@ QUERIES = [
     "merchant_activity_summary",
     "notification_counts",
     "rule_hit_counts",
+    "run_summary",
 ]
 
 

@@ -25,6 +25,7 @@ QUERIES = [
     "notification_counts",
     "rule_hit_counts",
     "run_summary",
+    "score_distribution_daily",
 ]
 
 

@@ -26,6 +26,7 @@ QUERIES = [
     "rule_hit_counts",
     "run_summary",
     "score_distribution_daily",
+    "spend_outside_preferred_range",
 ]
 
 

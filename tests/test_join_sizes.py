@@ -27,6 +27,7 @@ QUERIES = [
     "run_summary",
     "score_distribution_daily",
     "spend_outside_preferred_range",
+    "top_alerting_merchants",
 ]
 
 

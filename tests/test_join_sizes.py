@@ -28,6 +28,7 @@ QUERIES = [
     "score_distribution_daily",
     "spend_outside_preferred_range",
     "top_alerting_merchants",
+    "top_risky_customers",
 ]
 
 

@@ -29,6 +29,7 @@ QUERIES = [
     "spend_outside_preferred_range",
     "top_alerting_merchants",
     "top_risky_customers",
+    "watchlist_alerts",
 ]
 
 

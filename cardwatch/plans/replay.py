@@ -85,4 +85,5 @@ class MessageHistory:
         if end is not None:
             period += [at < F.lit(end), day <= utc_date(F.lit(end))]
         kept = self.spark.read.parquet(self.path).filter(reduce(and_, period)).drop("day")
-        return shifted(kept, days).orderBy("timestamp", "topic", "partition", "offset")
+        # Sorted before: to find its ranges, a sort computes all that lies below it twice.
+        return shifted(kept.orderBy("timestamp", "topic", "partition", "offset"), days)

@@ -58,3 +58,11 @@ def test_refining_a_replay_gives_the_old_rows_later(spark, data_dir):
     again, later = (df.drop("bronze_ingestion_timestamp", "silver_ingestion_timestamp") for df in (again, later))
     assert again.columns == later.columns
     assert normalized_rows(map(tuple, again.collect()), again.columns) == normalized_rows(map(tuple, later.collect()), later.columns)
+
+
+def test_messages_are_sorted_before_they_are_rewritten(spark, tmp_path):
+    """A sort computes all that lies below it twice."""
+    history = MessageHistory(spark, str(tmp_path / "history"))
+    history.keep(refine.land_messages(messages_df(spark, [payload()])))
+    plan = history.replay()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Sort")

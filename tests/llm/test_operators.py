@@ -171,3 +171,15 @@ def test_language_model_base_scores_match_plain_counts(spark):
 def test_language_model_tables_follow_the_text():
     sizes = [lm_scoring.slot_bits(n) for n in (0, 5_000, 1_000_000, 10 ** 12)]
     assert sizes == sorted(sizes) and sizes[0] == lm_scoring.SLOT_BITS[0] < sizes[2] < sizes[3] == lm_scoring.SLOT_BITS[1]
+
+
+def test_all_training_texts_set_the_first_weights(spark, monkeypatch):
+    learned = []
+
+    def weights(docs, shared, first):
+        learned.append(docs.count())
+        return first
+
+    monkeypatch.setattr(lm_scoring, "_mean_final_weights", weights)
+    lm_scoring.learn(documents(spark, [(i, f"text {i}") for i in range(700)]), np.empty(0, np.uint64))
+    assert sum(learned) == 700 and min(learned) > 0

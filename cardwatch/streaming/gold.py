@@ -143,7 +143,8 @@ def start_window_counts(spark: SparkSession, silver: DataFrame, table: str, chec
             F.col("window_start").alias("transaction_timestamp"), F.col("transaction_count").alias("n"))
 
     # A batch closes a few windows.
-    return start_settled(silver, _open_windows(spark, table, duration, partitions), table,
+    needed = silver.select("kafka_topic", "kafka_partition", "kafka_timestamp", "transaction_timestamp")
+    return start_settled(needed, _open_windows(spark, table, duration, partitions), table,
                          checkpoint, run, "counts_sliding" if slide else "counts_tumbling", waiting,
                          _closed_windows(duration, slide), files=1)
 

@@ -108,8 +108,8 @@ def _look_up(found: dict, key: Column, kind: str) -> Column:
 def start_fraud_scores(spark: SparkSession, silver: DataFrame, customers: FixedCustomers | DailyCustomers, table: str,
                        checkpoint: str, run: RunOptions = RunOptions(), partitions: int | None = None) -> StreamingQuery:
     """Score a silver stream into ``table``, one partition per batch, each row once."""
-    return start_settled(silver, _unscored(spark, customers, table, partitions), table, checkpoint, run,
-                         "fraud_scores", lambda batch: batch.select(*ROW_COLUMNS), customers.score, customers.limit)
+    return start_settled(silver.select(*ROW_COLUMNS), _unscored(spark, customers, table, partitions), table, checkpoint, run,
+                         "fraud_scores", lambda batch: batch, customers.score, customers.limit)
 
 
 def close_scores(spark: SparkSession, customers: FixedCustomers | DailyCustomers, table: str) -> None:

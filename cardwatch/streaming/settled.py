@@ -26,7 +26,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, Row, SparkSession
@@ -132,8 +131,8 @@ class SettledRows:
 
         # Rows that neither wait nor are looked back on later need not be stored.
         oldest = end - self.lookback if end is not None else None
-        kept, written = waiting(batch.filter(~self.late & ~missed & at.isNotNull())), Observation()
-        ((kept if oldest is None else kept.filter(at >= oldest))
+        kept, written = waiting(batch.filter(~self.late & (at.isNull() | ~missed))), Observation()
+        (kept.filter(at.isNotNull() if oldest is None else at >= oldest)
          .withColumn("slot", F.floor(at / SLOT)).withColumn("batch", F.lit(batch_id))
          .observe(written, F.collect_set("slot").alias("slots"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -144,12 +143,11 @@ class SettledRows:
                        **{total: sum(r[name] for r in stats) + (last[total] if last else 0)
                           for total, name in (("rows", "rows"), ("late_rows", "late"), ("missed_rows", "missed"))})
 
-        parts = []
         if end is not None:
-            parts = [kept.filter(at < end), self._stored(before, batch_id, settled, end, kept.schema)]
-        if any(r.undated for r in stats):
-            parts.append(waiting(batch.filter(~self.late & at.isNull())))
-        rows = reduce(DataFrame.unionByName, [p for p in parts if p is not None] or [kept.limit(0)])
+            rows, stored = kept.filter(at.isNull() | (at < end)), self._stored(before, batch_id, settled, end, kept.schema)
+            rows = rows if stored is None else rows.unionByName(stored)
+        else:
+            rows = kept.filter(at.isNull()) if any(r.undated for r in stats) else kept.limit(0)
         return Slice(rows, settled, end, progress)
 
     def _settled(self, reached: dict[str, int]) -> int | None:
@@ -189,7 +187,10 @@ class SettledRows:
 def start_settled(source: DataFrame, state: SettledRows, table: str, checkpoint: str, run: RunOptions, name: str,
                   waiting: Callable[[DataFrame], DataFrame], build: Callable[[Slice], DataFrame],
                   limit: Callable[[], int | None] = lambda: None, files: int | None = None) -> StreamingQuery:
-    """Write ``build`` of every settled slice to ``table``, one partition per batch."""
+    """Write ``build`` of every settled slice to ``table``, one partition per batch.
+
+    Each micro-batch is read several times, with all columns of ``source``: pass only those that the job needs.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         if state.progress(batch_id) is not None:
             return

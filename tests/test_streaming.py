@@ -246,6 +246,31 @@ def test_stream_stream_match_buffers_both_sides_and_drops_late_rows(spark, tmp_p
     assert dropped == [0, 0, 2]
 
 
+@pytest.mark.parametrize("job", ["counts", "scores"])
+def test_a_batch_reads_only_needed_columns_and_few_times(spark, tmp_path, monkeypatch, job):
+    """Rows without a time are in the same pass over the batch as the others."""
+    landing, table, chk = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk")
+    land(spark, [txn(1, 0), txn(2, 900), txn(3, None)], landing)
+    columns, scans, advance = [], [], SettledRows.advance
+
+    def noted(state, batch_id, batch, *rest):
+        piece = advance(state, batch_id, batch, *rest)
+        columns.append(set(batch.columns))
+        scans.append(piece.rows._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return piece
+
+    monkeypatch.setattr(SettledRows, "advance", noted)
+    if job == "counts":
+        run(gold.start_window_counts(spark, stream(spark, landing), table, chk))
+        needed = {"kafka_topic", "kafka_partition", "kafka_timestamp", "transaction_timestamp"}
+    else:
+        facts = stream_scoring.FixedCustomers(customers_df(spark, [customer("CUST1")]), merchants_df(spark, []))
+        run(stream_scoring.start_fraud_scores(spark, stream(spark, landing), facts, table, chk))
+        needed = set(stream_scoring.ROW_COLUMNS)
+        assert sorted(r.kafka_offset for r in gold.read_batch_table(spark, table).collect()) == [1, 3]
+    assert columns == [needed] and scans == [1]
+
+
 def test_ledger_remembers_finished_batches(spark, tmp_path):
     from cardwatch.streaming.common import BatchLedger
     ledger = BatchLedger(spark, str(tmp_path / "ledger"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, LongType, StringType, StructField, StructType, TimestampType,
@@ -101,12 +101,12 @@ class CustomerDimension:
         current_path = f"{self.store}/current/run={run}-{attempt}"
         silver_path = f"{self.store}/silver/run={run}-{attempt}"
         current.write.mode("errorifexists").parquet(current_path)
-        stored = self.spark.read.parquet(current_path)
+        opened, seen = F.col("account_open_date"), Observation()
+        stored = self.spark.read.parquet(current_path).observe(
+            seen, F.count_if(opened.isNotNull() & refine.parse_open_date(opened).isNull()).alias("unparsed"))
         (refine.clean_customers(stored)
          .write.mode("errorifexists").parquet(silver_path))
-        unparsed = stored.agg(F.count_if(F.col("account_open_date").isNotNull()
-                                         & refine.parse_open_date(F.col("account_open_date")).isNull())).first()[0]
-        self._record(run, day, cursor, current_path, silver_path, int(unparsed))
+        self._record(run, day, cursor, current_path, silver_path, seen.get["unparsed"])
 
     def silver(self) -> DataFrame:
         """The newest complete silver snapshot."""

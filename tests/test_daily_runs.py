@@ -53,6 +53,22 @@ def test_day_with_only_untimed_changes_publishes(spark, tmp_path, base):
     assert "NEW1" in {r.customer_id for r in dimension.silver().collect()}
 
 
+def test_unreadable_open_dates_are_counted_while_silver_is_written(spark, tmp_path, monkeypatch):
+    """Customers without an id are not counted; an empty source has none."""
+    source = customers_df(spark, [customer("C1", account_open_date="soon"), customer("C2", account_open_date=None),
+                                  customer("C3", account_open_date="2020-1-1"), customer(None, account_open_date="soon")])
+
+    def second_pass(*args):
+        raise AssertionError("the customers are read again")
+
+    for name, rows, unparsed in (("some", source, 2), ("none", source.limit(0), 0)):
+        dimension = CustomerDimension(spark, f"{tmp_path}/{name}")
+        with monkeypatch.context() as patch:
+            patch.setattr(type(source), "agg", second_pass)
+            dimension.initial_load(rows, DAY)
+        assert dimension.latest().unparsed_open_dates == unparsed
+
+
 def test_history_equals_all_versions_at_once(spark, tmp_path, base, updates, monkeypatch):
     expected = rows_of(changes.customer_versions(base, updates))
     history = CustomerHistory(spark, str(tmp_path), buckets=3)

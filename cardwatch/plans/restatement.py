Restate sliding counts from the counts of minutes

Symptom: late_data_restatement read all transactions again for the five-minute windows, and made five rows of each.
Evidence: both window counts were computed from silver on their own, though a sliding window is the sum of five one-minute counts.
Fix: sum the one-minute counts just published; without that table, count the minutes first and sum those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2707 -> 1803 s, shuffle 5.47 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 13.26 -> 8.71 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 10741 -> 9764 s, shuffle 40.11 -> 40.11 GB, spill 0.44 -> 0.44 GB, read 81.91 -> 51.79 GB, longest task 52 -> 55 s, peak JVM execution memory of a task 974 -> 974 MB; with hot keys, at 1 GB of input CPU 2106 -> 2195 s, shuffle 5.47 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 13.26 -> 8.71 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 361 -> 361 MB.

@@ -25,13 +25,20 @@ TABLES = {
 }
 
 
-def restated(name: str, silver: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """A live table as it would be had no transaction been late."""
+def restated(name: str, silver: DataFrame, customers: DataFrame, merchants: DataFrame,
+             minutes: DataFrame | None = None) -> DataFrame:
+    """A live table as it would be had no transaction been late.
+
+    ``minutes`` is the restated ``counts_tumbling``, where there is one: sliding windows
+    are sums of its counts, so the transactions need not be read for them again.
+    """
+    if name == "fraud_scores":
+        return scoring.fraud_scores(silver, customers, merchants)
+    if minutes is None:
+        minutes = metrics.count_by_window(silver, "1 minute")
     if name == "counts_tumbling":
-        return metrics.count_by_window(silver, "1 minute")
-    if name == "counts_sliding":
-        return metrics.count_by_window(silver, "5 minutes", "1 minute")
-    return scoring.fraud_scores(silver, customers, merchants)
+        return minutes
+    return metrics.sum_by_window(minutes, "transaction_count", "5 minutes", "1 minute", "window_start")
 
 
 def differences(before: DataFrame, after: DataFrame, key: list[str], time: str) -> DataFrame:
@@ -55,10 +62,13 @@ def restate(spark: SparkSession, store: str, live: dict[str, DataFrame], silver:
     ``live`` maps the names in ``TABLES`` to the streams' tables. A run that stopped
     midway is repeated as a whole: what it published is replaced by equal snapshots.
     """
-    reports = []
-    for name, before in live.items():
+    reports, minutes = [], None
+    for name in sorted(live, key=list(TABLES).index):  # the counts of minutes come first
         table = SnapshotTable(spark, f"{store.rstrip('/')}/{name}")
-        table.publish(restated(name, silver, customers, merchants))
-        reports.append(differences(before, table.read(), *TABLES[name]).select(
+        table.publish(restated(name, silver, customers, merchants, minutes))
+        after = table.read()
+        if name == "counts_tumbling":
+            minutes = after
+        reports.append(differences(live[name], after, *TABLES[name]).select(
             F.lit(name).alias("table_name"), "event_date", "rows_added", "rows_changed", "rows_unchanged"))
     return reduce(DataFrame.unionByName, reports)

@@ -31,6 +31,20 @@ def test_late_rows_change_later_scores_and_counts(spark, tmp_path):
     assert not any(r.rows_added or r.rows_changed for r in again)
 
 
+@pytest.mark.parametrize("names", [["counts_sliding", "counts_tumbling"], ["counts_sliding"]])
+def test_sliding_counts_are_sums_of_the_restated_minutes(spark, tmp_path, monkeypatch, names):
+    """Rows without a time, from before 1970, repeated and on the edges of windows."""
+    silver = silver_df(spark, [txn(1, 0), txn(1, 0), txn(2, 59.999999), txn(3, 60), txn(4, 299), txn(5, 86400), txn(6, None),
+                               txn(7, -3_000_000_000.5)])
+    expected = {tuple(r) for r in metrics.count_by_window(silver, "5 minutes", "1 minute").collect()}
+    counted, count = [], metrics.count_by_window
+    monkeypatch.setattr(metrics, "count_by_window", lambda rows, *a: counted.append(a) or count(rows, *a))
+    live = {name: count(silver, "1 minute") for name in names}
+    restatement.restate(spark, str(tmp_path), live, silver, customers_df(spark, []), merchants_df(spark, []))
+    assert {tuple(r) for r in restatement.SnapshotTable(spark, f"{tmp_path}/counts_sliding").read().collect()} == expected
+    assert counted == [("1 minute",)]  # the transactions were read once
+
+
 @pytest.mark.parametrize("copies", [1, 3])
 def test_merchants_where_cards_were_used_before_their_listing(spark, copies):
     """Letters stand for made-up card numbers."""
